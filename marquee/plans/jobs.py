@@ -8,8 +8,9 @@ write it under the session's shared folder and return a scan of it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marquee.operators import catalog, features, history, profiles, similarity
+from marquee.operators import candidates, catalog, features, history, profiles, recommend, similarity
 from marquee.session import run_folder
 from marquee.sources import requests as R
 from marquee.sources.tables import Tables, write_snapshot
@@ -189,3 +190,78 @@ def refresh_recommendations(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     table = similarity.similarity_table(_neighbours(spark, root, similarity.TOP_N))
     return similarity.refresh_recommendations(table, t.movies)
+
+
+# Recommendations ---------------------------------------------------------
+
+def franchise_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    sig = candidates.user_signals(t.user_preferences, t.genres).filter(F.size("franchises") > 0)
+    return candidates.franchise_candidates(sig, t.franchises, t.movies)
+
+
+def preference_match_score(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return candidates.preference_match_score(t.user_preferences, t.genres, t.movies, t.movie_genres)
+
+
+def _table(spark: SparkSession, root: str, depth: int = similarity.TABLE_DEPTH) -> DataFrame:
+    return similarity.similarity_table(_neighbours(spark, root, depth))
+
+
+def recommend_from_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    cohorts = history.recommendation_cohorts(t.users, t.watch_history, t.movies, t.user_preferences)
+    users = cohorts.filter(F.col("recommendation_type") == "collaborative").select("user_id")
+    top = recommend.recommend_from_history(users, t.watch_history, t.movies, t.ratings,
+                                           _table(spark, root, 10), _model(spark, root).features)
+    return top.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id",
+                      "similarity_score", "source", "weight")
+
+
+def _cohort(t: Tables, kind: str) -> DataFrame:
+    cohorts = history.recommendation_cohorts(t.users, t.watch_history, t.movies, t.user_preferences)
+    return cohorts.filter(F.col("recommendation_type") == kind).select("user_id")
+
+
+def recommend_cold_start(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    cat = recommend.Catalog(t.movies, t.movie_genres, t.genres, t.franchises)
+    sig = candidates.user_signals(t.user_preferences, t.genres).join(
+        _cohort(t, "preference_based"), "user_id", "left_semi")
+    return recommend.recommend_cold_start(sig, cat)
+
+
+def recommend_hybrid(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    cat = recommend.Catalog(t.movies, t.movie_genres, t.genres, t.franchises)
+    sig = candidates.user_signals(t.user_preferences, t.genres)
+    out = recommend.recommend_hybrid(_cohort(t, "preference_collaborative"), sig, t.watch_history,
+                                     t.movies, t.ratings, _table(spark, root), cat)
+    return out.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "similarity_score",
+                      "source", "weight")
+
+
+def recommend_for_users(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly job: refresh the neighbour table, then write one ranked
+    list for every registered user."""
+    t = _t(spark, root)
+    out = run_folder(spark, "recommendations")
+    model = build_model_tables(spark, root, out=f"{out}/model")
+    recs = recommend.recommend_for_users(
+        t.users, t.watch_history, t.ratings, t.movies, t.movie_genres, t.genres, t.franchises,
+        t.user_preferences, model["neighbours"], _model(spark, root).features,
+    )
+    return write_snapshot(recs, f"{out}/user_recommendations")
+
+
+def resolve_guest_genres(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return recommend.resolve_guest_genres(t.api_requests, t.genres)
+
+
+def recommend_for_guests(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    cat = recommend.Catalog(t.movies, t.movie_genres, t.genres, t.franchises)
+    reqs = R.guest_recommend_requests(t.api_requests).filter("problem IS NULL")
+    return recommend.recommend_for_guests(reqs, cat, t.genres)
