@@ -104,3 +104,18 @@ def group_position(
         .withColumn(name, (F.col("_grp_rank") - F.col("_grp_start") + 1).cast("int"))
         .drop("_grp_rank", "_grp_start")
     )
+
+
+def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate (such as a table's largest id)
+    to every row of ``df``.  The broadcast side has exactly one row."""
+    return (
+        df.withColumn("_scalar_key", F.lit(1))
+        .join(F.broadcast(one_row.withColumn("_scalar_key", F.lit(1))), "_scalar_key")
+        .drop("_scalar_key")
+    )
+
+
+def largest(df: DataFrame, column: str, name: str) -> DataFrame:
+    """One row: the largest value of ``column``, 0 for an empty table."""
+    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("long").alias(name))

@@ -83,7 +83,10 @@ def _kernel(k: int | None, threshold: float | None, symmetric: bool):
         L = _dense(lid, left["idx"], left["w"], cols)
         Rm = _dense(rid, right["idx"], right["w"], cols)
         S = L @ Rm.T
-        mask = lid[:, None] == rid[None, :]
+        if symmetric:
+            mask = lid[:, None] == rid[None, :]
+        else:
+            mask = np.zeros((lid.size, rid.size), dtype=bool)
         if "grp" in pdf.columns:
             codes, _ = pd.factorize(pd.concat([left["grp"], right["grp"]], ignore_index=True))
             lg, rg = codes[: len(lid)], codes[len(lid):]
@@ -171,3 +174,27 @@ def unit_dense(vector_col: str) -> tuple:
     idx = F.sequence(F.lit(0), F.size(v) - 1)
     w = F.transform(v, lambda x: x / norm)
     return idx, w
+
+
+def partitioned_pairs(left: DataFrame, right: DataFrame, partition: str, k: int,
+                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Each left row's best ``k`` right rows with the same ``partition`` value.
+
+    Rows are blocked inside each partition value, so one value holding a
+    large share of the rows still spreads over many bounded tasks.
+    """
+    biggest = max(
+        (left.groupBy(partition).count().agg(F.max("count")).first()[0] or 0),
+        (right.groupBy(partition).count().agg(F.max("count")).first()[0] or 0),
+    )
+    nb = max(1, math.ceil(biggest / block_rows))
+    lrows = left.select(F.col("id").cast("long").alias("id"), F.col("idx").cast("array<int>").alias("idx"),
+                        F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"))
+    rrows = right.select(F.col("id").cast("long").alias("id"), F.col("idx").cast("array<int>").alias("idx"),
+                         F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"))
+    lrep = (lrows.withColumn("bi", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
+            .withColumn("bj", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).withColumn("side", F.lit(0)))
+    rrep = (rrows.withColumn("bj", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
+            .withColumn("bi", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).withColumn("side", F.lit(1)))
+    both = lrep.unionByName(rrep).withColumn("block", F.lit(0))
+    return both.groupBy("part", "bi", "bj").applyInPandas(_kernel(k, None, symmetric=False), OUT_SCHEMA)

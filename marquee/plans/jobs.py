@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import candidates, catalog, features, history, profiles, recommend, similarity
+from marquee.operators import (
+    candidates, catalog, chat, constraints, context, features, history, maintenance, profiles, recommend,
+    similarity, vectors,
+)
 from marquee.session import run_folder
 from marquee.sources import requests as R
 from marquee.sources.tables import Tables, write_snapshot
@@ -265,3 +268,234 @@ def recommend_for_guests(spark: SparkSession, root: str) -> DataFrame:
     cat = recommend.Catalog(t.movies, t.movie_genres, t.genres, t.franchises)
     reqs = R.guest_recommend_requests(t.api_requests).filter("problem IS NULL")
     return recommend.recommend_for_guests(reqs, cat, t.genres)
+
+
+# Table maintenance -------------------------------------------------------
+
+def append_watch_events(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    watches = R.watch_requests(t.api_requests).filter("problem IS NULL")
+    nxt = maintenance.append_watch_events(t.watch_history, watches)
+    return write_snapshot(nxt, run_folder(spark, "watch_history") + "/watch_history")
+
+
+def upsert_ratings(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    subs = R.rating_requests(t.api_requests).filter("problem IS NULL")
+    nxt = maintenance.upsert_ratings(t.ratings, subs)
+    return write_snapshot(nxt, run_folder(spark, "ratings") + "/ratings")
+
+
+def apply_preference_requests(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    reqs = R.preference_requests(t.api_requests).filter("problem IS NULL")
+    nxt = maintenance.apply_preference_requests(t.user_preferences, reqs)
+    return write_snapshot(nxt, run_folder(spark, "user_preferences") + "/user_preferences")
+
+
+def erase_user_data(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the requested users' rows; the three snapshots are written under
+    one run folder and published together, then audited."""
+    t = _t(spark, root)
+    ids = R.erase_requests(t.api_requests).filter("problem IS NULL").select("user_id")
+    nxt, audit = maintenance.erase_user_data(t.user_preferences, t.watch_history, t.ratings, ids)
+    out = run_folder(spark, "erasure")
+    written = {name: write_snapshot(df, f"{out}/{name}") for name, df in nxt.items()}
+    return maintenance.audit_counts(audit, written)
+
+
+def admit_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    signups = R.register_requests(t.api_requests).filter("problem IS NULL")
+    admitted = write_snapshot(maintenance.admit_users(t.users, signups), run_folder(spark, "signups") + "/admitted")
+    return admitted
+
+
+def cascade_orphans(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    names = ["movies", "genres", "users", "movie_genres", "franchises", "ratings", "watch_history",
+             "movie_streaming", "user_preferences"]
+    cleaned, summary = maintenance.cascade_orphans({n: getattr(t, n) for n in names})
+    out = run_folder(spark, "cascade")
+    for name, df in cleaned.items():
+        write_snapshot(df, f"{out}/{name}")
+    return summary
+
+
+def validate_constraints(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    names = ["movies", "genres", "movie_genres", "franchises", "users", "user_preferences", "ratings",
+             "watch_history", "movie_streaming"]
+    return constraints.validate_constraints({n: getattr(t, n) for n in names})
+
+
+# Chat log ----------------------------------------------------------------
+
+def append_chat_messages(spark: SparkSession, root: str) -> DataFrame:
+    nxt = chat.append_chat_messages(_t(spark, root).chat_messages)
+    return write_snapshot(nxt, run_folder(spark, "chat") + "/chat_messages")
+
+
+def delete_chat_sessions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    dels = R.session_delete_requests(t.api_requests).filter("problem IS NULL")
+    nxt, report = chat.delete_chat_sessions(t.chat_messages, dels)
+    write_snapshot(nxt, run_folder(spark, "chat") + "/chat_messages")
+    return report
+
+
+def session_summaries(spark: SparkSession, root: str) -> DataFrame:
+    return chat.session_summaries(_t(spark, root).chat_messages)
+
+
+def latest_user_messages(spark: SparkSession, root: str) -> DataFrame:
+    return chat.latest_user_messages(_t(spark, root).chat_messages)
+
+
+def session_head(spark: SparkSession, root: str) -> DataFrame:
+    return chat.session_head(_t(spark, root).chat_messages)
+
+
+def session_tail(spark: SparkSession, root: str) -> DataFrame:
+    return chat.session_tail(_t(spark, root).chat_messages)
+
+
+# Vectors and retrieval ---------------------------------------------------
+
+def current_vectors(spark: SparkSession, root: str) -> DataFrame:
+    return vectors.current_vectors(_t(spark, root).vectors)
+
+
+def _questions(t: Tables) -> DataFrame:
+    return R.ask_requests(t.api_requests)
+
+
+def semantic_search(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return vectors.semantic_search(_questions(t), vectors.current_vectors(t.vectors))
+
+
+def recall_memories(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return vectors.recall_memories(_questions(t), vectors.current_vectors(t.vectors), t.chat_messages)
+
+
+def hydrate_matches(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    search = vectors.semantic_search(_questions(t), vectors.current_vectors(t.vectors))
+    return vectors.hydrate_matches(search, t.movies, t.movie_genres, t.genres)
+
+
+def build_memory_records(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return vectors.build_memory_records(t.chat_messages, vectors.current_vectors(t.vectors))
+
+
+# Language-model context and answers --------------------------------------
+
+def parse_predictions(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    signed = R.predict_requests(t.api_requests).filter("problem IS NULL").select(
+        "request_id", "movie_id", "model_output")
+    guests = R.guest_predict_requests(t.api_requests).filter("problem IS NULL").select(
+        "request_id", "movie_id", "model_output")
+    return context.parse_predictions(signed.unionByName(guests), t.movies)
+
+
+def ground_selections(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    q = _questions(t)
+    search = vectors.semantic_search(q, vectors.current_vectors(t.vectors))
+    matches = vectors.hydrate_matches(search, t.movies, t.movie_genres, t.genres)
+    answers = q.join(search.select("request_id").distinct(), "request_id", "left_semi").select(
+        "request_id", "model_output")
+    return context.ground_selections(answers, matches, search)
+
+
+def _taste(t: Tables) -> DataFrame:
+    return profiles.taste_profile(t.users, t.user_preferences, t.genres, t.watch_history, t.movies,
+                                  t.movie_genres, t.ratings)
+
+
+def prediction_context(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    reqs = R.predict_requests(t.api_requests).filter("problem IS NULL")
+    facts = catalog.movie_context(t.movies, t.movie_genres, t.genres, t.franchises)
+    return context.prediction_context(reqs, _taste(t), facts)
+
+
+def guest_prediction_context(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    reqs = R.guest_predict_requests(t.api_requests).filter("problem IS NULL")
+    facts = catalog.movie_context(t.movies, t.movie_genres, t.genres, t.franchises)
+    return context.guest_prediction_context(reqs, facts)
+
+
+def movie_chat_context(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    reqs = R.movie_chat_requests(t.api_requests).filter("problem IS NULL")
+    latest = history.latest_watches(t.watch_history, t.movies, t.movie_genres, t.genres, t.ratings)
+    return context.movie_chat_context(reqs, _taste(t), t.movies, t.franchises, latest)
+
+
+def _retrieval(t: Tables):
+    q = _questions(t)
+    cur = vectors.current_vectors(t.vectors)
+    search = vectors.semantic_search(q, cur)
+    matches = vectors.hydrate_matches(search, t.movies, t.movie_genres, t.genres)
+    recalled = vectors.recall_memories(q, cur, t.chat_messages, threshold=vectors.RECALL_THRESHOLD)
+    memory_text = vectors.build_memory_records(t.chat_messages, cur).select("chat_id", "excerpt")
+    profiles_ = profiles.first_row_profile(t.user_preferences, t.genres)
+    head = chat.session_head(t.chat_messages, limit=context.CONTEXT_MESSAGES)
+    tail = chat.session_tail(t.chat_messages, limit=context.CONTEXT_MESSAGES)
+    signed = q.filter(F.col("user_id").isNotNull()).select("request_id", "user_id", "session_id").join(
+        head, ["user_id", "session_id"])
+    guest = q.filter(F.col("user_id").isNull()).select("request_id", "session_id").join(tail, "session_id")
+    msgs = signed.select("request_id", "pos", "role", "message").unionByName(
+        guest.select("request_id", "pos", "role", "message"))
+    history_ = msgs.groupBy("request_id").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("pos", "role", "message"))),
+        lambda s: F.struct(s["role"].alias("role"), s["message"].alias("message"))).alias("messages"))
+    ctx = context.retrieval_context(q.join(search.select("request_id").distinct(), "request_id", "left_semi"),
+                                    matches, profiles_, history_, recalled, memory_text)
+    return q, cur, search, matches, ctx
+
+
+def retrieval_context(spark: SparkSession, root: str) -> DataFrame:
+    return _retrieval(_t(spark, root))[4]
+
+
+def answer_assistant_questions(spark: SparkSession, root: str) -> DataFrame:
+    """The assistant's batch path: retrieval context, stored model answers,
+    grounded selections; replies are appended to the chat log and the
+    questions become memory records."""
+    t = _t(spark, root)
+    q, cur, search, matches, ctx = _retrieval(t)
+    answered = q.join(ctx.select("request_id"), "request_id", "left_semi")
+    grounded = context.ground_selections(answered.select("request_id", "model_output"), matches, search)
+    picks = grounded.groupBy("request_id").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("rank", "movie_id"))), lambda s: s["movie_id"]).alias("movie_ids"))
+    replies = context.reply_messages(answered.select("request_id", "model_output"))
+    base = chat.append_chat_messages(t.chat_messages)
+    start = base.agg(F.coalesce(F.max("chat_id"), F.lit(0)).alias("_base"))
+    from marquee.functions.ordering import attach_scalars, global_rank
+    ranked = global_rank(answered.select("request_id", "received_at", "user_id", "session_id", "query"),
+                         [F.col("received_at"), F.col("request_id")], name="n")
+    new = attach_scalars(ranked, start).join(replies, "request_id").join(picks, "request_id", "left")
+    question_rows = new.select((F.col("_base") + 2 * F.col("n") - 1).alias("chat_id"), "user_id", "session_id",
+                               F.lit("user").alias("role"), F.col("query").alias("message"),
+                               F.array().cast("array<bigint>").alias("movie_ids"),
+                               F.col("received_at").alias("created_at"), "request_id")
+    reply_rows = new.select((F.col("_base") + 2 * F.col("n")).alias("chat_id"), "user_id", "session_id",
+                            F.lit("assistant").alias("role"), F.col("reply").alias("message"),
+                            F.coalesce("movie_ids", F.array().cast("array<bigint>")).alias("movie_ids"),
+                            F.col("received_at").alias("created_at"), "request_id")
+    added = question_rows.unionByName(reply_rows)
+    out = run_folder(spark, "assistant")
+    write_snapshot(chat.append_chat_messages(base, added.drop("request_id")), f"{out}/chat_messages")
+    qvec = cur.filter(F.col("namespace") == "queries").select(F.col("ref_id").alias("request_id"), "embedding")
+    asked = question_rows.join(qvec, "request_id")
+    mem = vectors.memory_records(asked.drop("request_id", "movie_ids", "embedding"),
+                                 asked.select("chat_id", "embedding"))
+    write_snapshot(mem, f"{out}/memory_records")
+    return added
