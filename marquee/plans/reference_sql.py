@@ -1,0 +1,8 @@
+"""DuckDB SQL that states the result of some queries, used to test them.
+
+Each statement runs over views named after the stored tables.
+"""
+
+from __future__ import annotations
+
+ORACLES: dict[str, str] = {}
