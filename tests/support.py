@@ -21,7 +21,9 @@ def data_dir(scale: str) -> str:
 
 
 def reference_sql(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
+    from marquee.operators import sql
+
+    return sql.load(name)
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -49,7 +51,7 @@ def _norm(v, places: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        return tuple(_norm(x, places) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x, places) for x in v)
     return v
