@@ -1,0 +1,35 @@
+"""Every query that has reference SQL returns the same rows as that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+import support
+from marquee.operators import sql
+from marquee.plans import jobs
+
+SMALL_SCALE = "sf0.001"
+# Tables with nulls, exact repeats and repeated keys.
+ODD = "odd"
+ODD_QUERIES = ["catalog_with_genres", "user_history", "session_summaries", "latest_user_messages",
+               "current_vectors", "upsert_ratings", "apply_preference_requests", "admit_users",
+               "similar_movies", "semantic_search", "parse_predictions", "ground_selections",
+               "recommend_from_history", "franchise_candidates", "search_titles"]
+
+
+def _check(spark, scale, name):
+    folder = support.data_dir(scale)
+    got = support.spark_rows(getattr(jobs, name)(spark, folder))
+    want = support.duck_rows(folder, sql.load(name))
+    problem = support.diff(got, want)
+    assert problem is None, f"{name} at {scale}: {problem}"
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_matches_reference_sql(spark, name):
+    _check(spark, SMALL_SCALE, name)
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    _check(spark, ODD, name)
