@@ -57,3 +57,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/marquee/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared folder, for results that several later steps read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
