@@ -177,7 +177,7 @@ def unit_dense(vector_col: str) -> tuple:
 
 
 def partitioned_pairs(left: DataFrame, right: DataFrame, partition: str, k: int,
-                      block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                      block_rows: int = DEFAULT_BLOCK_ROWS, threshold: float | None = None) -> DataFrame:
     """Each left row's best ``k`` right rows with the same ``partition`` value.
 
     Rows are blocked inside each partition value, so one value holding a
@@ -188,13 +188,15 @@ def partitioned_pairs(left: DataFrame, right: DataFrame, partition: str, k: int,
         (right.groupBy(partition).count().agg(F.max("count")).first()[0] or 0),
     )
     nb = max(1, math.ceil(biggest / block_rows))
+    has_group = "group" in left.columns and "group" in right.columns
+    extra = [F.col("group").cast("string").alias("grp")] if has_group else []
     lrows = left.select(F.col("id").cast("long").alias("id"), F.col("idx").cast("array<int>").alias("idx"),
-                        F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"))
+                        F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"), *extra)
     rrows = right.select(F.col("id").cast("long").alias("id"), F.col("idx").cast("array<int>").alias("idx"),
-                         F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"))
+                         F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"), *extra)
     lrep = (lrows.withColumn("bi", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
             .withColumn("bj", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).withColumn("side", F.lit(0)))
     rrep = (rrows.withColumn("bj", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
             .withColumn("bi", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).withColumn("side", F.lit(1)))
     both = lrep.unionByName(rrep).withColumn("block", F.lit(0))
-    return both.groupBy("part", "bi", "bj").applyInPandas(_kernel(k, None, symmetric=False), OUT_SCHEMA)
+    return both.groupBy("part", "bi", "bj").applyInPandas(_kernel(k, threshold, symmetric=False), OUT_SCHEMA)

@@ -106,3 +106,19 @@ def memory_records(messages: DataFrame, embeddings: DataFrame) -> DataFrame:
         "chat_id", "user_id", "session_id", "role", "created_at",
         F.substring(F.coalesce("message", F.lit("")), 1, EXCERPT_CHARS).alias("excerpt"), "embedding",
     )
+
+
+def semantic_search_approx(questions: DataFrame, current: DataFrame, k: int = SEARCH_K,
+                           probe_fraction: float = 0.3) -> DataFrame:
+    """Approximate ``k`` nearest movie vectors per question: exact cosine
+    against the movies of the question's nearest k-means clusters only."""
+    from marquee.operators import approx
+    from marquee.session import materialize
+
+    q = materialize(unit_vectors(current, "queries").join(
+        questions.select(F.col("request_id").alias("id")).distinct(), "id", "left_semi"))
+    m = materialize(unit_vectors(current, "movies"))
+    n = m.count()
+    top = approx.approx_top_k(q, m, approx.dense_of(q), approx.dense_of(m), k, n, probe_fraction)
+    return top.select(F.col("left_id").alias("request_id"), F.col("rank").cast("int").alias("rank"),
+                      F.col("right_id").alias("movie_id"), "score")

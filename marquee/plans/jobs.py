@@ -499,3 +499,16 @@ def answer_assistant_questions(spark: SparkSession, root: str) -> DataFrame:
                                  asked.select("chat_id", "embedding"))
     write_snapshot(mem, f"{out}/memory_records")
     return added
+
+
+# Approximate search ------------------------------------------------------
+
+def semantic_search_approx(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return vectors.semantic_search_approx(_questions(t), vectors.current_vectors(t.vectors))
+
+
+def similar_movies_approx(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    m = _model(spark, root)
+    return similarity.similar_movies_approx(m.weights, m.vocabulary, m.features, t.movies, n_movies=m.n_documents)
