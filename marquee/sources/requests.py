@@ -26,6 +26,7 @@ GUEST_RECOMMEND = "POST /recommendations/demo"
 PREDICT = "GET /ai/predict"
 GUEST_PREDICT = "POST /ai/demo-predict"
 MOVIE_CHAT = "POST /ai/chat"
+MOVIE_CHAT_CLEAR = "DELETE /ai/chat"
 ASK = "POST /assistant/ask"
 SESSION_DELETE = "DELETE /assistant/session"
 
@@ -152,6 +153,15 @@ def movie_chat_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
     return _typed(requests_on(log, MOVIE_CHAT, ok_only), fields, checks)
 
 
+def movie_chat_clear_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+    """Requests that end a movie chat (body with integer user_id and movie_id)."""
+    v = F.col("v")
+    fields = {"user_id": J.integer(v, "user_id"), "movie_id": J.integer(v, "movie_id")}
+    checks = [(fields["user_id"].isNotNull(), "user_id is not an integer"),
+              (fields["movie_id"].isNotNull(), "movie_id is not an integer")]
+    return _typed(requests_on(log, MOVIE_CHAT_CLEAR, ok_only), fields, checks)
+
+
 def ask_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"query": J.string(v, "query"), "user_id": J.integer(v, "userId"),

@@ -42,3 +42,14 @@ def stream_memory_records(spark: SparkSession, root: str) -> DataFrame:
 def stream_request_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_request_quarantine(read_stream(spark, root, "api_requests"),
                                              run_folder(spark, "stream_request_quarantine"))
+
+
+def stream_movie_chat_state(spark: SparkSession, root: str) -> DataFrame:
+    from marquee.operators import catalog, profiles
+
+    t = Tables(spark, root)
+    taste = profiles.taste_profile(t.users, t.user_preferences, t.genres, t.watch_history, t.movies,
+                                   t.movie_genres, t.ratings)
+    facts = catalog.movie_context(t.movies, t.movie_genres, t.genres, t.franchises)
+    return streams.stream_movie_chat_state(read_stream(spark, root, "api_requests"), taste, facts,
+                                           run_folder(spark, "stream_movie_chat_state"))

@@ -53,3 +53,61 @@ def guest_context_handler(keep: int, idle_timeout: str):
         })
 
     return handle
+
+
+CHAT_STATE = (
+    "context string, request_ids array<bigint>, times array<timestamp_ntz>, messages array<string>, "
+    "replies array<string>, version bigint"
+)
+CHAT_OUTPUT = (
+    "user_id bigint, movie_id bigint, version bigint, cleared boolean, context string, "
+    "turns array<struct<request_id:bigint,received_at:timestamp_ntz,message:string,reply:string>>"
+)
+
+
+def movie_chat_handler(idle_timeout: str):
+    """Conversation state of one (user, movie): the context of the first
+    message, then every turn in log order; a clear event drops it."""
+    timeout = _timeout_ms(idle_timeout)
+
+    def emit(user_id, movie_id, version, cleared, context, turns):
+        return pd.DataFrame({
+            "user_id": [user_id], "movie_id": [movie_id], "version": [version], "cleared": [cleared],
+            "context": [context], "turns": [turns],
+        })
+
+    def handle(key, batches, state):
+        user_id, movie_id = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        events = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "request_id"])
+        if state.exists:
+            context, ids, times, msgs, replies, version = state.get
+            turns = [{"request_id": int(i), "received_at": t, "message": m, "reply": r}
+                     for i, t, m, r in zip(ids, times, msgs, replies)]
+        else:
+            context, turns, version = None, [], 0
+        cleared = False
+        for ev in events.itertuples(index=False):
+            if ev.kind == "clear":
+                context, turns, cleared = None, [], True
+                continue
+            if context is None:
+                context = ev.context
+            if all(t["request_id"] != ev.request_id for t in turns):
+                turns.append({"request_id": int(ev.request_id), "received_at": ev.received_at,
+                              "message": ev.message, "reply": ev.reply})
+        turns.sort(key=lambda t: (t["received_at"], t["request_id"]))
+        version = int(version) + 1
+        if context is None:
+            state.remove()
+            yield emit(user_id, movie_id, version, True, None, [])
+            return
+        state.update((context, [t["request_id"] for t in turns], [t["received_at"] for t in turns],
+                      [t["message"] for t in turns], [t["reply"] for t in turns], version))
+        newest = pd.Timestamp(max(t["received_at"] for t in turns))
+        state.setTimeoutTimestamp(int(newest.timestamp() * 1000) + timeout)
+        yield emit(user_id, movie_id, version, cleared and not turns, context, turns)
+
+    return handle

@@ -203,3 +203,44 @@ def stream_guest_session_context(chats: DataFrame, out: str, keep: int = 10,
 
 def batch_guest_session_context(chats: DataFrame, keep: int = 10) -> DataFrame:
     return chat.session_tail(chats, keep)
+
+
+def stream_movie_chat_state(requests: DataFrame, taste: DataFrame, movie_facts: DataFrame, out: str,
+                            idle_timeout: str = "30 days") -> DataFrame:
+    """Per (user, movie) movie-chat state: the context (profile and movie
+    facts) fixed at the first message, every turn appended in log order,
+    and the state dropped by a clear event (``DELETE /ai/chat``).  Idle
+    conversations leave the state after ``idle_timeout`` of event time."""
+    from marquee.sources import requests as R
+    from marquee.streaming.state import CHAT_OUTPUT, CHAT_STATE, movie_chat_handler
+
+    chats = R.movie_chat_requests(requests).filter("problem IS NULL").select(
+        "request_id", "received_at", "user_id", "movie_id", "message", F.col("model_output").alias("reply"),
+        F.lit("turn").alias("kind"))
+    clears = R.movie_chat_clear_requests(requests).filter("problem IS NULL").select(
+        "request_id", "received_at", "user_id", "movie_id", F.lit(None).cast("string").alias("message"),
+        F.lit(None).cast("string").alias("reply"), F.lit("clear").alias("kind"))
+    profile = taste.select("user_id", F.struct("username", "preferences", "history_count").alias("p"))
+    facts = movie_facts.select("movie_id", F.struct(*[c for c in movie_facts.columns if c != "movie_id"]).alias("f"))
+    events = (
+        chats.unionByName(clears)
+        .join(profile, "user_id", "left").join(facts, "movie_id", "left")
+        .withColumn("context", F.to_json(F.struct(F.col("p").alias("profile"), F.col("f").alias("movie"))))
+        .drop("p", "f")
+        .withColumn("event_time", F.col("received_at").cast("timestamp"))
+        .withWatermark("event_time", idle_timeout)
+    )
+    updates = events.groupBy("user_id", "movie_id").applyInPandasWithState(
+        movie_chat_handler(idle_timeout), CHAT_OUTPUT, CHAT_STATE, "update", "EventTimeTimeout")
+    path = f"{out}/updates"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+
+    run_available(updates.writeStream.outputMode("update").foreachBatch(each), f"{out}/checkpoint")
+    spark = requests.sparkSession
+    rows = read_batches(spark, path, CHAT_OUTPUT)
+    last = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("batch_id", "version")).alias("v"))
+    return rows.join(last, ["user_id", "movie_id"]).filter(
+        (F.col("batch_id") == F.col("v.batch_id")) & (F.col("version") == F.col("v.version")) & ~F.col("cleared")
+    ).select("user_id", "movie_id", "context", "turns", F.size("turns").alias("turn_count"))

@@ -94,3 +94,28 @@ def test_memory_stream_equals_batch(spark):
     got = streams.stream_memory_records(read_folder_stream(spark, csrc, "chat_messages", 1),
                                         read_folder_stream(spark, vsrc, "vectors", 1), out)
     _same(got, vectors.build_memory_records(t.chat_messages, vectors.current_vectors(t.vectors)))
+
+
+def test_movie_chat_state_is_dropped_by_a_clear(spark):
+    """Made-up request log: two turns, a clear, then one more turn."""
+    import datetime as dt
+
+    from marquee.sources.tables import SCHEMAS
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [
+        (1, t0, "POST /ai/chat", 5, 200, '{"user_id": 5, "movie_id": 9, "message": "hi"}', "hello"),
+        (2, t0 + dt.timedelta(minutes=1), "POST /ai/chat", 5, 200, '{"user_id": 5, "movie_id": 9, "message": "more"}', "sure"),
+        (3, t0 + dt.timedelta(minutes=2), "DELETE /ai/chat", 5, 200, '{"user_id": 5, "movie_id": 9}', None),
+        (4, t0 + dt.timedelta(minutes=3), "POST /ai/chat", 5, 200, '{"user_id": 5, "movie_id": 9, "message": "again"}', "yes"),
+        (5, t0, "POST /ai/chat", 6, 200, '{"user_id": 6, "movie_id": 9, "message": "x"}', "y"),
+    ]
+    src = tempfile.mkdtemp(prefix="marquee-src-")
+    spark.createDataFrame(rows, SCHEMAS["api_requests"]).coalesce(1).write.mode("overwrite").parquet(src + "/log")
+    taste = spark.createDataFrame([(5, "a", None, 0), (6, "b", None, 0)],
+                                  "user_id long, username string, preferences string, history_count int")
+    facts = spark.createDataFrame([(9, "Nine")], "movie_id long, title string")
+    out = tempfile.mkdtemp(prefix="marquee-out-")
+    got = streams.stream_movie_chat_state(read_folder_stream(spark, src + "/log", "api_requests"), taste, facts, out)
+    state = {(r.user_id, r.movie_id): [t.message for t in r.turns] for r in got.collect()}
+    assert state == {(5, 9): ["again"], (6, 9): ["x"]}
