@@ -14,7 +14,7 @@ from marquee.operators import (
     candidates, catalog, chat, constraints, context, features, history, maintenance, profiles, recommend,
     similarity, vectors,
 )
-from marquee.session import run_folder
+from marquee.session import materialize, run_folder
 from marquee.sources import requests as R
 from marquee.sources.tables import Tables, write_snapshot
 
@@ -209,13 +209,14 @@ def preference_match_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, root: str, depth: int = similarity.TABLE_DEPTH) -> DataFrame:
-    return similarity.similarity_table(_neighbours(spark, root, depth))
+    """The neighbour table, computed once: several joins of a job read it."""
+    return materialize(similarity.similarity_table(_neighbours(spark, root, depth)))
 
 
 def recommend_from_history(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     cohorts = history.recommendation_cohorts(t.users, t.watch_history, t.movies, t.user_preferences)
-    users = cohorts.filter(F.col("recommendation_type") == "collaborative").select("user_id")
+    users = materialize(cohorts.filter(F.col("recommendation_type") == "collaborative").select("user_id"))
     top = recommend.recommend_from_history(users, t.watch_history, t.movies, t.ratings,
                                            _table(spark, root, 10), _model(spark, root).features)
     return top.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id",
@@ -239,7 +240,8 @@ def recommend_hybrid(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     cat = recommend.Catalog(t.movies, t.movie_genres, t.genres, t.franchises)
     sig = candidates.user_signals(t.user_preferences, t.genres)
-    out = recommend.recommend_hybrid(_cohort(t, "preference_collaborative"), sig, t.watch_history,
+    out = recommend.recommend_hybrid(materialize(_cohort(t, "preference_collaborative")), materialize(sig),
+                                     t.watch_history,
                                      t.movies, t.ratings, _table(spark, root), cat)
     return out.select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id", "similarity_score",
                       "source", "weight")
