@@ -309,7 +309,10 @@ def erase_user_data(spark: SparkSession, root: str) -> DataFrame:
 def admit_users(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     signups = R.register_requests(t.api_requests).filter("problem IS NULL")
-    admitted = write_snapshot(maintenance.admit_users(t.users, signups), run_folder(spark, "signups") + "/admitted")
+    out = run_folder(spark, "signups")
+    admitted = write_snapshot(maintenance.admit_users(t.users, signups), f"{out}/admitted")
+    # The next users snapshot: stored accounts plus the admitted sign-ups.
+    write_snapshot(t.users.unionByName(admitted.drop("request_id")), f"{out}/users")
     return admitted
 
 
