@@ -31,13 +31,19 @@ ASK = "POST /assistant/ask"
 SESSION_DELETE = "DELETE /assistant/session"
 
 
-def requests_on(log: DataFrame, routes: str | list[str], ok_only: bool = True) -> DataFrame:
-    """Distinct requests of the given routes, with the body parsed as ``v``."""
+def requests_on(log: DataFrame, routes: str | list[str], ok_only: bool = True, dedup: bool = True) -> DataFrame:
+    """Distinct requests of the given routes, with the body parsed as ``v``.
+
+    With ``dedup=False`` the log is taken as already holding one row per
+    request_id.
+    """
     routes = [routes] if isinstance(routes, str) else routes
     rows = log.filter(F.col("route").isin(*routes))
     if ok_only:
         rows = rows.filter(F.col("status") == 200)
-    return rows.dropDuplicates(["request_id"]).withColumn("v", J.parse("body"))
+    if dedup:
+        rows = rows.dropDuplicates(["request_id"])
+    return rows.withColumn("v", J.parse("body"))
 
 
 def _problem(checks: list[tuple[Column, str]]) -> Column:
@@ -60,15 +66,15 @@ def _typed(rows: DataFrame, fields: dict[str, Column], checks: list[tuple[Column
     return rows.select(*base, *[c.alias(n) for n, c in fields.items()], problem.alias("problem"))
 
 
-def watch_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def watch_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"user_id": J.integer(v, "User_id"), "movie_id": J.integer(v, "Movie_id")}
     checks = [(fields["user_id"].isNotNull(), "User_id is not an integer"),
               (fields["movie_id"].isNotNull(), "Movie_id is not an integer")]
-    return _typed(requests_on(log, WATCH, ok_only), fields, checks)
+    return _typed(requests_on(log, WATCH, ok_only, dedup), fields, checks)
 
 
-def rating_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def rating_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     score = J.integer_or_text(v, "Score")
     fields = {
@@ -80,10 +86,10 @@ def rating_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
               (fields["movie_id"].isNotNull(), "Movie_id is not an integer"),
               (score.isNotNull(), "Score is not an integer"),
               (score.between(1, 10), "Score is outside 1 to 10")]
-    return _typed(requests_on(log, RATING, ok_only), fields, checks)
+    return _typed(requests_on(log, RATING, ok_only, dedup), fields, checks)
 
 
-def preference_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def preference_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     """Additions and clears together; ``action`` is ``add`` or ``clear``."""
     v = F.col("v")
     is_add = F.col("route") == PREFERENCE_ADD
@@ -102,72 +108,72 @@ def preference_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
         "preferred_franchise": J.string(v, "Preferred_Franchise"),
     }
     checks = [(user.isNotNull(), "user id is not an integer")]
-    return _typed(requests_on(log, [PREFERENCE_ADD, PREFERENCE_CLEAR], ok_only), fields, checks)
+    return _typed(requests_on(log, [PREFERENCE_ADD, PREFERENCE_CLEAR], ok_only, dedup), fields, checks)
 
 
-def register_requests(log: DataFrame, ok_only: bool = False) -> DataFrame:
+def register_requests(log: DataFrame, ok_only: bool = False, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"username": J.string(v, "Username"), "email": J.string(v, "Email")}
     checks = [(fields["username"].isNotNull(), "Username is not a string"),
               (fields["email"].isNotNull(), "Email is not a string")]
-    return _typed(requests_on(log, REGISTER, ok_only), fields, checks)
+    return _typed(requests_on(log, REGISTER, ok_only, dedup), fields, checks)
 
 
-def erase_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def erase_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"user_id": J.integer(v, "user_id")}
-    return _typed(requests_on(log, ERASE, ok_only), fields,
+    return _typed(requests_on(log, ERASE, ok_only, dedup), fields,
                   [(fields["user_id"].isNotNull(), "user_id is not an integer")])
 
 
-def search_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def search_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"query": J.string(v, "query")}
-    return _typed(requests_on(log, SEARCH, ok_only), fields,
+    return _typed(requests_on(log, SEARCH, ok_only, dedup), fields,
                   [(fields["query"].isNotNull(), "query is not a string")])
 
 
-def session_delete_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def session_delete_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"user_id": J.integer(v, "user_id"), "session_id": J.string(v, "session_id")}
     checks = [(fields["user_id"].isNotNull(), "user_id is not an integer"),
               (fields["session_id"].isNotNull(), "session_id is not a string")]
-    return _typed(requests_on(log, SESSION_DELETE, ok_only), fields, checks)
+    return _typed(requests_on(log, SESSION_DELETE, ok_only, dedup), fields, checks)
 
 
-def predict_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def predict_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"user_id": J.integer(v, "user_id"), "movie_id": J.integer(v, "movie_id"),
               "model_output": F.col("model_output")}
     checks = [(fields["user_id"].isNotNull(), "user_id is not an integer"),
               (fields["movie_id"].isNotNull(), "movie_id is not an integer")]
-    return _typed(requests_on(log, PREDICT, ok_only), fields, checks)
+    return _typed(requests_on(log, PREDICT, ok_only, dedup), fields, checks)
 
 
-def movie_chat_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def movie_chat_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"user_id": J.integer(v, "user_id"), "movie_id": J.integer(v, "movie_id"),
               "message": J.string(v, "message"), "model_output": F.col("model_output")}
     checks = [(fields["user_id"].isNotNull(), "user_id is not an integer"),
               (fields["movie_id"].isNotNull(), "movie_id is not an integer")]
-    return _typed(requests_on(log, MOVIE_CHAT, ok_only), fields, checks)
+    return _typed(requests_on(log, MOVIE_CHAT, ok_only, dedup), fields, checks)
 
 
-def movie_chat_clear_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def movie_chat_clear_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     """Requests that end a movie chat (body with integer user_id and movie_id)."""
     v = F.col("v")
     fields = {"user_id": J.integer(v, "user_id"), "movie_id": J.integer(v, "movie_id")}
     checks = [(fields["user_id"].isNotNull(), "user_id is not an integer"),
               (fields["movie_id"].isNotNull(), "movie_id is not an integer")]
-    return _typed(requests_on(log, MOVIE_CHAT_CLEAR, ok_only), fields, checks)
+    return _typed(requests_on(log, MOVIE_CHAT_CLEAR, ok_only, dedup), fields, checks)
 
 
-def ask_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def ask_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     fields = {"query": J.string(v, "query"), "user_id": J.integer(v, "userId"),
               "is_guest": F.coalesce(J.boolean(v, "isDemo"), F.col("user_id").isNull()),
               "session_id": J.string(v, "sessionId"), "model_output": F.col("model_output")}
-    return _typed(requests_on(log, ASK, ok_only), fields,
+    return _typed(requests_on(log, ASK, ok_only, dedup), fields,
                   [(fields["query"].isNotNull(), "query is not a string")])
 
 
@@ -190,18 +196,18 @@ def _guest_preferences(p: Column) -> dict[str, Column]:
     }
 
 
-def guest_recommend_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def guest_recommend_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     fields = _guest_preferences(F.col("v"))
-    return _typed(requests_on(log, GUEST_RECOMMEND, ok_only), fields, [])
+    return _typed(requests_on(log, GUEST_RECOMMEND, ok_only, dedup), fields, [])
 
 
-def guest_predict_requests(log: DataFrame, ok_only: bool = True) -> DataFrame:
+def guest_predict_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
     prefs = J.value(v, "preferences")
     fields = {"guest_id": J.string(v, "demoUserId"), "movie_id": J.integer(v, "movieId"),
               **_guest_preferences(prefs), "model_output": F.col("model_output")}
     checks = [(fields["movie_id"].isNotNull(), "movieId is not an integer")]
-    return _typed(requests_on(log, GUEST_PREDICT, ok_only), fields, checks)
+    return _typed(requests_on(log, GUEST_PREDICT, ok_only, dedup), fields, checks)
 
 
 # Route -> parser, for splitting the whole log.
@@ -216,6 +222,7 @@ PARSERS: dict[str, Callable[..., DataFrame]] = {
     PREDICT: predict_requests,
     GUEST_PREDICT: guest_predict_requests,
     MOVIE_CHAT: movie_chat_requests,
+    MOVIE_CHAT_CLEAR: movie_chat_clear_requests,
     ASK: ask_requests,
     SESSION_DELETE: session_delete_requests,
 }
@@ -229,9 +236,11 @@ def parse_api_requests(log: DataFrame) -> DataFrame:
     the service does not know, or whose body is not a usable object, are
     the quarantine (``valid`` false).
     """
+    # One shuffle: every route parser reads the same de-duplicated log.
+    unique = log.dropDuplicates(["request_id"])
     parts = []
     for route, parser in PARSERS.items():
-        typed = parser(log, ok_only=False)
+        typed = parser(unique, ok_only=False, dedup=False)
         extra = [c for c in typed.columns
                  if c not in ("request_id", "received_at", "route", "status", "signed_in_user_id", "problem")]
         parts.append(typed.select(
@@ -241,7 +250,7 @@ def parse_api_requests(log: DataFrame) -> DataFrame:
         ))
     known = list(PARSERS) + [PREFERENCE_CLEAR]
     unknown = (
-        log.filter(~F.col("route").isin(*known)).dropDuplicates(["request_id"])
+        unique.filter(~F.col("route").isin(*known))
         .select("request_id", "received_at", "route", "status",
                 F.col("user_id").alias("signed_in_user_id"), F.lit(False).alias("valid"),
                 F.lit("unknown route").alias("problem"), F.lit(None).cast("string").alias("record"))
