@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators import chat, maintenance, vectors
+from marquee.operators import maintenance, vectors
 from marquee.sources import requests as R
 from marquee.streaming.sinks import read_batches, run_available, write_batch
 
@@ -201,10 +201,6 @@ def stream_guest_session_context(chats: DataFrame, out: str, keep: int = 10,
     ).filter(F.col("pos") > 0).select("session_id", "pos", "chat_id", "role", "message", "created_at")
 
 
-def batch_guest_session_context(chats: DataFrame, keep: int = 10) -> DataFrame:
-    return chat.session_tail(chats, keep)
-
-
 def stream_movie_chat_state(requests: DataFrame, taste: DataFrame, movie_facts: DataFrame, out: str,
                             idle_timeout: str = "30 days") -> DataFrame:
     """Per (user, movie) movie-chat state: the context (profile and movie
