@@ -27,6 +27,13 @@ by_value(__name__)
 
 OUT_SCHEMA = "left_id long, right_id long, score double"
 DEFAULT_BLOCK_ROWS = 1024
+# Largest score matrix (cells) a task holds at once: 32 MB of doubles.
+SCORE_CELLS = 1 << 22
+
+
+def dense_block_rows(dims: int, budget_bytes: int = 64 << 20, cap: int = 16384) -> int:
+    """Rows per block for dense ``dims``-long vectors within a memory budget."""
+    return max(DEFAULT_BLOCK_ROWS, min(cap, budget_bytes // (8 * max(dims, 1))))
 
 
 def block_count(n_rows: int, parallelism: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> int:
@@ -82,32 +89,46 @@ def _kernel(k: int | None, threshold: float | None, symmetric: bool):
         rid = right["id"].to_numpy(np.int64)
         L = _dense(lid, left["idx"], left["w"], cols)
         Rm = _dense(rid, right["idx"], right["w"], cols)
-        S = L @ Rm.T
-        if symmetric:
-            mask = lid[:, None] == rid[None, :]
-        else:
-            mask = np.zeros((lid.size, rid.size), dtype=bool)
+        lgrp = rgrp = None
         if "grp" in pdf.columns:
             codes, _ = pd.factorize(pd.concat([left["grp"], right["grp"]], ignore_index=True))
-            lg, rg = codes[: len(lid)], codes[len(lid):]
-            lnull = left["grp"].isna().to_numpy()
-            rnull = right["grp"].isna().to_numpy()
-            same = (lg[:, None] == rg[None, :]) & ~lnull[:, None] & ~rnull[None, :]
-            mask |= same
-        if threshold is not None:
-            mask |= S < threshold
-        S = np.where(mask, -np.inf, S)
+            lgrp = np.where(left["grp"].isna().to_numpy(), -1, codes[: len(lid)])
+            rgrp = np.where(right["grp"].isna().to_numpy(), -2, codes[len(lid):])
         outs_l, outs_r, outs_s = [], [], []
         both = symmetric and bi != bj
-        if k is None:
-            r, c = np.nonzero(S > -np.inf)
-            outs_l.append(lid[r]); outs_r.append(rid[c]); outs_s.append(S[r, c])
-            if both:
-                outs_l.append(rid[c]); outs_r.append(lid[r]); outs_s.append(S[r, c])
-        else:
-            _top_rows(S, lid, rid, k, outs_l, outs_r, outs_s)
-            if both:
-                _top_rows(S.T, rid, lid, k, outs_l, outs_r, outs_s)
+        # Score in chunks of left rows so the score matrix stays small even
+        # for large blocks of low-dimensional vectors.
+        chunk = max(1, SCORE_CELLS // max(1, rid.size))
+        for start in range(0, lid.size, chunk):
+            sl = slice(start, start + chunk)
+            S = L[sl] @ Rm.T
+            mask = np.zeros(S.shape, dtype=bool)
+            if symmetric:
+                mask |= lid[sl, None] == rid[None, :]
+            if lgrp is not None:
+                mask |= lgrp[sl, None] == rgrp[None, :]
+            if threshold is not None:
+                mask |= S < threshold
+            S = np.where(mask, -np.inf, S)
+            if k is None:
+                r, c = np.nonzero(S > -np.inf)
+                outs_l.append(lid[sl][r]); outs_r.append(rid[c]); outs_s.append(S[r, c])
+                if both:
+                    outs_l.append(rid[c]); outs_r.append(lid[sl][r]); outs_s.append(S[r, c])
+            else:
+                _top_rows(S, lid[sl], rid, k, outs_l, outs_r, outs_s)
+        if k is not None and both:
+            chunk_r = max(1, SCORE_CELLS // max(1, lid.size))
+            for start in range(0, rid.size, chunk_r):
+                sl = slice(start, start + chunk_r)
+                S = Rm[sl] @ L.T
+                mask = rid[sl, None] == lid[None, :]
+                if lgrp is not None:
+                    mask |= rgrp[sl, None] == lgrp[None, :]
+                if threshold is not None:
+                    mask |= S < threshold
+                S = np.where(mask, -np.inf, S)
+                _top_rows(S, rid[sl], lid, k, outs_l, outs_r, outs_s)
         if not outs_l:
             return pd.DataFrame({"left_id": [], "right_id": [], "score": []})
         return pd.DataFrame({

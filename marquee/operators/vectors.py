@@ -50,7 +50,7 @@ def semantic_search(questions: DataFrame, current: DataFrame, k: int = SEARCH_K)
     q = unit_vectors(current, "queries").join(
         questions.select(F.col("request_id").alias("id")).distinct(), "id", "left_semi")
     m = unit_vectors(current, "movies")
-    local = blocked.cross_pairs(q, m, k)
+    local = blocked.cross_pairs(q, m, k, block_rows=blocked.dense_block_rows(DIMENSIONS))
     top = top_per_group(local, ["left_id"], [F.round("score", 10).desc(), F.col("right_id").asc()], k,
                         name="rank")
     return top.select(F.col("left_id").alias("request_id"), F.col("rank").cast("int").alias("rank"),
@@ -72,7 +72,7 @@ def recall_memories(questions: DataFrame, current: DataFrame, chats: DataFrame,
     q = unit_vectors(current, "queries").join(
         questions.filter(F.col("user_id").isNotNull()).select(F.col("request_id").alias("id"), "user_id"), "id")
     # Per-user blocked scoring: the group column keeps users apart.
-    local = blocked.partitioned_pairs(q, mem, "user_id", k)
+    local = blocked.partitioned_pairs(q, mem, "user_id", k, block_rows=blocked.dense_block_rows(DIMENSIONS))
     top = top_per_group(local, ["left_id"], [F.round("score", 10).desc(), F.col("right_id").asc()], k,
                         name="rank")
     return top.filter(F.col("score") > threshold).select(
@@ -119,6 +119,6 @@ def semantic_search_approx(questions: DataFrame, current: DataFrame, k: int = SE
         questions.select(F.col("request_id").alias("id")).distinct(), "id", "left_semi"))
     m = materialize(unit_vectors(current, "movies"))
     n = m.count()
-    top = approx.approx_top_k(q, m, approx.dense_of(q), approx.dense_of(m), k, n, probe_fraction)
+    top = approx.approx_top_k(q, m, approx.dense_of(q), approx.dense_of(m), k, n, probe_fraction, dense=True)
     return top.select(F.col("left_id").alias("request_id"), F.col("rank").cast("int").alias("rank"),
                       F.col("right_id").alias("movie_id"), "score")
