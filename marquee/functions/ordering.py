@@ -115,15 +115,27 @@ def group_position(
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate (such as a table's largest id)
-    to every row of ``df``.  The broadcast side has exactly one row."""
-    return (
-        df.withColumn("_scalar_key", F.lit(1))
-        .join(F.broadcast(one_row.withColumn("_scalar_key", F.lit(1))), "_scalar_key")
-        .drop("_scalar_key")
-    )
+    """Add the values of a one-row aggregate (such as a table's largest id)
+    to every row of ``df`` as literals.  Only that single row is fetched."""
+    row = one_row.first()
+    for name in one_row.columns:
+        df = df.withColumn(name, F.lit(row[name] if row is not None else None))
+    return df
 
 
 def largest(df: DataFrame, column: str, name: str) -> DataFrame:
     """One row: the largest value of ``column``, 0 for an empty table."""
     return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("long").alias(name))
+
+
+def with_rows(df: DataFrame, rows: DataFrame, name: str = "_row") -> DataFrame:
+    """Every row of ``df`` paired with each row of a small ranked list
+    (such as the 10 most popular movies), without a join: the list is
+    fetched once and added as a literal array that is exploded."""
+    items = rows.collect()
+    if not items:
+        return df.limit(0).select(*df.columns, *[F.lit(None).alias(c) for c in rows.columns])
+    fields = rows.columns
+    structs = [F.struct(*[F.lit(r[c]).cast(rows.schema[c].dataType).alias(c) for c in fields]) for r in items]
+    return df.withColumn(name, F.explode(F.array(*structs))).select(
+        *df.columns, *[F.col(f"{name}.{c}").alias(c) for c in fields])
