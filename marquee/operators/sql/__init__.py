@@ -2,7 +2,8 @@
 
 ``load(name)`` returns the statement for ``name``.  A file may begin with
 ``-- include: other`` lines, whose common table expressions are placed in
-front of it, and may use ``{stop_words}`` for the stop-word list.
+front of it, and may use ``{stop_words}`` for the stop-word list.  A file
+holding only ``-- same as: other`` states the same result as ``other``.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
+    first = text.strip().splitlines()[0] if text.strip() else ""
+    if first.startswith("-- same as:"):
+        # A continuous job whose final table equals a batch query's result.
+        return load(first.split(":", 1)[1].strip())
     prefix = []
     body = []
     for line in text.splitlines():

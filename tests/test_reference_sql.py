@@ -7,6 +7,7 @@ import pytest
 import support
 from marquee.operators import sql
 from marquee.plans import jobs
+from marquee.streaming import jobs as stream_jobs
 
 SMALL_SCALE = "sf0.001"
 # Tables with nulls, exact repeats and repeated keys.
@@ -19,7 +20,8 @@ ODD_QUERIES = ["catalog_with_genres", "user_history", "session_summaries", "late
 
 def _check(spark, scale, name):
     folder = support.data_dir(scale)
-    got = support.spark_rows(getattr(jobs, name)(spark, folder))
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    got = support.spark_rows(job(spark, folder))
     want = support.duck_rows(folder, sql.load(name))
     problem = support.diff(got, want)
     assert problem is None, f"{name} at {scale}: {problem}"
