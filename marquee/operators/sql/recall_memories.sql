@@ -5,11 +5,15 @@ WITH cur AS (
   GROUP BY ALL
 ),
 asks AS (
-  SELECT DISTINCT request_id, json_extract(body, '$.userId')::BIGINT AS user_id FROM api_requests
-  WHERE route = 'POST /assistant/ask' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-    AND json_type(body, '$.userId') IN ('BIGINT', 'UBIGINT')
+  SELECT DISTINCT request_id,
+         coalesce(user_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                                 AND json_type(body, '$.userId') IN ('BIGINT', 'UBIGINT')
+                                THEN json_extract(body, '$.userId')::BIGINT END) AS user_id
+  FROM api_requests
+  WHERE route = 'POST /assistant/ask' AND status = 200
 ),
-q AS (SELECT a.request_id, a.user_id, c.e FROM asks a JOIN cur c ON c.namespace = 'queries' AND c.ref_id = a.request_id),
+q AS (SELECT a.request_id, a.user_id, c.e FROM asks a JOIN cur c ON c.namespace = 'queries' AND c.ref_id = a.request_id
+       WHERE a.user_id IS NOT NULL),
 mem AS (
   SELECT c.ref_id AS chat_id, o.user_id, c.e FROM cur c
   JOIN (SELECT DISTINCT chat_id, user_id FROM chat_messages WHERE user_id IS NOT NULL) o ON o.chat_id = c.ref_id
