@@ -14,14 +14,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Target shuffle partitions of about 128 MB after coalescing, and split
-    # a join partition once it is five times the median and above 256 MB.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Split a join partition once it is five times the median and above
+    # 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "128m",
-    # Arrow batches for the blocked kernels and keyed-state handlers.
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
