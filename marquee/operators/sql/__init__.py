@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""SQL statements (DuckDB dialect) of what some queries return.
 
 ``load(name)`` returns the statement for ``name``.  A file may begin with
 ``-- include: other`` lines, whose common table expressions are placed in

@@ -1,4 +1,4 @@
-"""Helpers for comparing a query's rows with its reference SQL in DuckDB."""
+"""Helpers for comparing a query's rows with its SQL statement run in DuckDB."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     from marquee.operators import sql
 
     return sql.load(name)

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL."""
+"""Every query with an SQL statement of its result returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -28,10 +28,10 @@ def _check(spark, scale, name):
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_matches_reference_sql(spark, name):
+def test_matches_sql_statement(spark, name):
     _check(spark, SMALL_SCALE, name)
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_sql_statement_on_odd_rows(spark, name):
     _check(spark, ODD, name)
