@@ -196,3 +196,24 @@ def cascade_orphans(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame],
     summary = summary.select("table_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
                                              for c in ("removed", "kept")])
     return cleaned, summary
+
+
+def cascade_delete(tables: dict[str, DataFrame], parent: str, keys: DataFrame) -> dict[str, DataFrame]:
+    """Delete parent rows (``keys`` holds the parent's key column) and every
+    child row that referenced them, as cascading foreign keys would.
+
+    Deleting a genre that a preference row still names is refused for that
+    genre (the preference's reference does not cascade), so such genres stay.
+    """
+    key = PARENT_KEYS[parent]
+    doomed = keys.select(key).distinct()
+    if parent == "genres":
+        named = tables["user_preferences"].select(F.col("preferred_genre_id").alias(key)).distinct()
+        doomed = doomed.join(named, key, "left_anti")
+    nxt = dict(tables)
+    nxt[parent] = tables[parent].join(doomed, key, "left_anti")
+    for child, refs in CASCADES.items():
+        for col, ref_parent in refs:
+            if ref_parent == parent and child in nxt:
+                nxt[child] = nxt[child].join(doomed.withColumnRenamed(key, col), col, "left_anti")
+    return nxt

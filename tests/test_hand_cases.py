@@ -237,3 +237,15 @@ def test_numbering_splits_a_hot_group(spark):
     assert got == expect
     ranks = [r.rank for r in global_rank(df, [F.col("id")], partitions=5).orderBy("id").collect()]
     assert ranks == list(range(1, 3001))
+
+
+def test_cascade_delete_keeps_genres_named_by_preferences(spark):
+    genres = spark.createDataFrame([(1, "Drama"), (2, "War")], SCHEMAS["genres"])
+    links = spark.createDataFrame([(10, 1), (10, 2), (11, 2)], SCHEMAS["movie_genres"])
+    prefs = spark.createDataFrame([(1, 5, 1, None, None, None, None, None, None, ts(0), None)],
+                                  SCHEMAS["user_preferences"])
+    tables = {"genres": genres, "movie_genres": links, "user_preferences": prefs}
+    keys = spark.createDataFrame([(1,), (2,)], "genre_id long")
+    nxt = maintenance.cascade_delete(tables, "genres", keys)
+    assert [r.genre_id for r in nxt["genres"].collect()] == [1]
+    assert sorted((r.movie_id, r.genre_id) for r in nxt["movie_genres"].collect()) == [(10, 1)]
