@@ -29,3 +29,11 @@ def test_scans_are_pruned(spark):
     plan = _plan(jobs.user_ratings(spark, support.data_dir("sf0.001")))
     assert "movie_id:bigint,title:string,poster_url:string>" in plan
     assert "overview" not in plan
+
+
+@pytest.mark.parametrize("name", ["seed_movies", "session_summaries", "similar_movies"])
+def test_top_k_is_limited_before_the_shuffle(spark, name):
+    df = getattr(jobs, name)(spark, support.data_dir("sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
