@@ -15,7 +15,9 @@ ODD = "odd"
 ODD_QUERIES = ["catalog_with_genres", "user_history", "session_summaries", "latest_user_messages",
                "current_vectors", "upsert_ratings", "apply_preference_requests", "admit_users",
                "similar_movies", "semantic_search", "parse_predictions", "ground_selections",
-               "recommend_from_history", "franchise_candidates", "search_titles"]
+               "recommend_from_history", "franchise_candidates", "search_titles", "cascade_orphans",
+               "append_watch_events", "delete_chat_sessions", "session_tail", "preference_match_score",
+               "build_memory_records", "movie_features", "load_catalog"]
 
 
 def _check(spark, scale, name):
