@@ -14,9 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marquee.llm.tables import words
+from marquee.llm.tables import SPACES, words
 
-SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5  # words in a window that counts as repeated
 
@@ -53,20 +52,22 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_dup_lines`` counts lines with a word that equal an earlier line.
     """
     value = F.coalesce(F.col(text), F.lit(""))
-    kept = docs.columns
+    kept = [F.col(f"`{name}`") for name in docs.columns]
     found = docs.select(
-        *(F.col(f"`{name}`") for name in kept),
+        *kept,
         words(F.col(text)).alias("_words"),
         F.filter(F.split(value, "\n"), lambda line: line.rlike(f"[^{SPACES}]")).alias("_lines"),
-        F.length(F.translate(value, SPACES, "")).alias("_word_chars"),
         (F.size(F.split(value, SYMBOLS)) - 1).alias("_symbols"),
     )
     size = F.size("_words")
-    windows = F.transform(
-        F.when(size >= WINDOW, F.sequence(F.lit(1), size - (WINDOW - 1))).otherwise(F.array().cast("array<int>")),
-        lambda at: F.xxhash64(*(F.element_at("_words", at + step) for step in range(WINDOW))),
-    )
-    hashed = found.withColumn("_windows", windows)
+    # A window's hash is put together from its words in three steps: pairs,
+    # pairs of pairs, and the fifth word.
+    hashed = found.withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
+    for near, far, step in (("_hashes", "_hashes", 1), ("_pairs", "_pairs", 2), ("_fours", "_hashes", 4)):
+        name = {1: "_pairs", 2: "_fours", 4: "_windows"}[step]
+        joined = F.zip_with(near, F.slice(far, step + 1, F.greatest(size - step, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+        hashed = hashed.withColumn(name, joined)
+    hashed = hashed.withColumn("_windows", F.slice("_windows", 1, F.greatest(size - (WINDOW - 1), F.lit(0))))
     repeated = F.size("_windows") > F.size(F.array_distinct("_windows"))
     ordered = hashed.withColumn(
         "_ordered",
@@ -83,10 +84,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda total, step: total + step,
     )
     return placed.select(
-        *(F.col(f"`{name}`") for name in kept),
+        *kept,
         F.struct(
             size.cast("long").alias("n_words"),
-            F.col("_word_chars").cast("long").alias("word_chars"),
+            F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
             F.col("_symbols").cast("long").alias("n_symbols"),
             (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
             F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.session import run_folder
 
-# A word is a run of characters other than space, tab, line feed, vertical
-# tab, form feed and carriage return.
-WORD = r"[^\x20\x09-\x0D]+"
+# Words are separated by spaces, tabs, line feeds, vertical tabs, form feeds
+# and carriage returns.
+SPACES = " \t\n\x0b\f\r"
 
 # Largest stored table that a join may copy to every executor.
 BROADCAST_ROWS = 100_000
@@ -21,7 +21,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The words of ``text`` in order; none for null."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    trimmed = F.btrim(text, F.lit(SPACES))
+    return F.when(trimmed != "", F.split(trimmed, f"[{SPACES}]+")).otherwise(F.array().cast("array<string>"))
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
