@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 LENGTHS = (1, 2, 3)
 PROFILE = 400  # n-grams in a language's profile
@@ -84,9 +84,9 @@ def learn(rows: DataFrame, text: str = "text", language: str = "lang", size: int
                 yield pd.DataFrame({"lang": name, "gram": numbers, "n": n})
 
     counts = chosen.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    # The most frequent n-grams of each language, as one sorted short list.
-    top = counts.groupBy("lang").agg(F.expr(f"max_by(gram, struct(n, -gram), {size})").alias("grams"))
-    return {row.lang: np.array(row.grams, np.int64) for row in top.orderBy("lang").collect()}
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    top = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= size).orderBy("lang", "place").collect()
+    return {name: np.array([row.gram for row in top if row.lang == name], np.int64) for name in sorted(sizes) if any(row.lang == name for row in top)}
 
 
 def distances(text: str | None, known: np.ndarray, ranks: np.ndarray, size: int, text_size: int = TEXT_PROFILE) -> np.ndarray | None:

@@ -14,10 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marquee.llm.tables import SPACES, words
+from marquee.llm.tables import SPACES, WINDOW, with_window_hashes, words
 
 SYMBOLS = "[#*$%&|<>]"
-WINDOW = 5  # words in a window that counts as repeated
 
 # A document fails a rule if the condition over its measurements holds.  The
 # position in this list is the rule's bit, so new rules go to the end.
@@ -60,14 +59,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.size(F.split(value, SYMBOLS)) - 1).alias("_symbols"),
     )
     size = F.size("_words")
-    # A window's hash is put together from its words in three steps: pairs,
-    # pairs of pairs, and the fifth word.
-    hashed = found.withColumn("_hashes", F.transform("_words", lambda word: F.xxhash64(word)))
-    for near, far, step in (("_hashes", "_hashes", 1), ("_pairs", "_pairs", 2), ("_fours", "_hashes", 4)):
-        name = {1: "_pairs", 2: "_fours", 4: "_windows"}[step]
-        joined = F.zip_with(near, F.slice(far, step + 1, F.greatest(size - step, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-        hashed = hashed.withColumn(name, joined)
-    hashed = hashed.withColumn("_windows", F.slice("_windows", 1, F.greatest(size - (WINDOW - 1), F.lit(0))))
+    hashed = with_window_hashes(found, "_words", "_windows")
     repeated = F.size("_windows") > F.size(F.array_distinct("_windows"))
     ordered = hashed.withColumn(
         "_ordered",

@@ -10,6 +10,8 @@ from marquee.session import run_folder
 # and carriage returns.
 SPACES = " \t\n\x0b\f\r"
 
+WINDOW = 5  # words in a shingle
+
 # Largest stored table that a join may copy to every executor.
 BROADCAST_ROWS = 100_000
 
@@ -25,6 +27,24 @@ def words(text: Column) -> Column:
     return F.when(trimmed != "", F.split(trimmed, f"[{SPACES}]+")).otherwise(F.array().cast("array<string>"))
 
 
+def with_window_hashes(df: DataFrame, words: str, name: str) -> DataFrame:
+    """Add the 64-bit hashes of every run of five words of array ``words``.
+
+    A run's hash is put together in three steps: pairs of words, pairs of
+    pairs, and the fifth word.  That reads each word's text once.
+    """
+    size = F.size(words)
+
+    def beside(left: str, right: str, step: int) -> Column:
+        return F.zip_with(left, F.slice(right, step + 1, F.greatest(size - step, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+
+    hashed = df.withColumn("_hashes", F.transform(words, lambda word: F.xxhash64(word)))
+    hashed = hashed.withColumn("_pairs", beside("_hashes", "_hashes", 1))
+    hashed = hashed.withColumn("_fours", beside("_pairs", "_pairs", 2))
+    hashed = hashed.withColumn(name, F.slice(beside("_fours", "_hashes", 4), 1, F.greatest(size - (WINDOW - 1), F.lit(0))))
+    return hashed.drop("_hashes", "_pairs", "_fours")
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to a new folder in the shared checkpoint folder and
     read it back, so that later steps survive lost executors without
