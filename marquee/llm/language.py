@@ -80,8 +80,10 @@ def learn(rows: DataFrame, text: str = "text", language: str = "lang", size: int
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, texts in batch.groupby("lang")["text"]:
-                numbers, n = np.unique(np.concatenate([grams(value) for value in texts]), return_counts=True)
-                yield pd.DataFrame({"lang": name, "gram": numbers, "n": n})
+                # About a million characters at a time.
+                for _, part in texts.groupby(texts.str.len().cumsum() // 1_000_000):
+                    numbers, n = np.unique(np.concatenate([grams(value) for value in part]), return_counts=True)
+                    yield pd.DataFrame({"lang": name, "gram": numbers, "n": n})
 
     counts = chosen.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
