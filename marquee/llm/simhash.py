@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marquee.llm.components import components
-from marquee.llm.tables import stored
+from marquee.llm.tables import stored, whole_groups
 
 SHINGLE = 3
 MAX_BITS = 3
@@ -96,26 +96,13 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     keyed = placed.select("blocks", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("value"), "fingerprint")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        for rows in whole_groups(batches, ["blocks", "value"]):
             keys = rows[["blocks", "value"]].to_numpy()
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             starts, ends = np.r_[0, cuts], np.r_[cuts, len(rows)]
             prints = rows["fingerprint"].to_numpy()
             found = [pair for at in np.flatnonzero(ends - starts > 1) for pair in spanning_links(prints[starts[at] : ends[at]], max_bits)]
-            return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-        held: list[pd.DataFrame] = []  # rows of the group that the last batch may have cut
-        for batch in batches:
-            if not len(batch):
-                continue
-            last = (batch["blocks"] == batch["blocks"].iloc[-1]) & (batch["value"] == batch["value"].iloc[-1])
-            if last.all() and held and (held[-1][["blocks", "value"]].iloc[-1] == batch[["blocks", "value"]].iloc[0]).all():
-                held.append(batch)
-                continue
-            yield pairs(pd.concat([*held, batch[~last]]))
-            held = [batch[last]]
-        if held:
-            yield pairs(pd.concat(held))
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     ordered = keyed.repartition("blocks", "value").sortWithinPartitions("blocks", "value")
     return ordered.mapInPandas(link, "a long, b long")

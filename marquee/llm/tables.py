@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.session import run_folder
@@ -58,3 +61,22 @@ def small_side(df: DataFrame, row_limit: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for a broadcast join if it has at most
     ``row_limit`` rows; a larger one joins by a shuffle."""
     return F.broadcast(df) if df.count() <= row_limit else df
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str], least: int = 1) -> Iterator[pd.DataFrame]:
+    """Regroup batches that are sorted by ``keys``, so that rows with equal
+    keys come together and, but for the last, at least ``least`` at a time."""
+    held, size, wanted = [], 0, least
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size < max(wanted, 1):
+            continue
+        rows = pd.concat(held, ignore_index=True)
+        last = (rows[keys] == rows[keys].iloc[-1]).all(axis=1)
+        if not last.all():
+            yield rows[~last]
+        held, size = [rows[last]], int(last.sum())
+        wanted = max(least, 2 * size)
+    if size:
+        yield pd.concat(held, ignore_index=True)
