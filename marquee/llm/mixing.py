@@ -2,8 +2,8 @@
 
 Every source gets a target of words.  The documents of a source are dealt into
 blocks by a hash; a mix takes whole passes over a source and then as many of
-its blocks, in order, as the rest of the target needs, cutting the last block
-between two documents.  The blocks are then shared out among the output shards
+its blocks, in order, as the rest of the target needs, with a part of the last
+one.  The blocks are then shared out among the output shards
 by a tree: each node draws, by a multivariate hypergeometric distribution, how
 many of its blocks of every source go to its left half, so the quotas are exact
 and every shard is a fair sample.  A shard takes its quota from a permutation
@@ -46,6 +46,7 @@ class Share:
     passes: int  # whole passes over the source
     cut_block: int  # blocks before this one are taken once more
     cut_draw: int | None  # and this block's documents up to this draw
+    last_draw: int | None  # and the one that fills what is left best
 
 
 def targets(sizes: list[int], weights: list[float], total: float, most: float = MOST_PASSES) -> list[float]:
@@ -113,14 +114,19 @@ def plan_mix(
         .agg(F.min("block").alias("block"), F.min_by(F.col("until") - F.col("size"), "block").alias("before"))
         .collect()
     }
-    # Within it, the last document of which more than half still fits.
+    # Within it, the documents that fit, and of the others the one that comes
+    # nearest to what is left.
     at_cut = F.col("block") == _by_source(source, {name: F.lit(cut[0]).cast("long") for name, cut in cuts.items()}, nothing)
     order = Window.partitionBy("source").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0)
     before = _by_source(source, {name: F.lit(cut[1]).cast("double") for name, cut in cuts.items()}, nothing)
-    fits = dealt.where(at_cut & (F.col("size") > 0)).withColumn("until", F.sum("size").over(order)).where(before + F.col("until") - F.col("size") / 2 <= rest)
-    draws = {row.source: row.draw for row in fits.groupBy("source").agg(F.max("draw").alias("draw")).collect()}
+    inner = dealt.where(at_cut & (F.col("size") > 0)).withColumn("left", rest - before - F.sum("size").over(order))
+    draws = {row.source: row for row in inner.where("left >= 0").groupBy("source").agg(F.max("draw").alias("draw"), F.min("left").alias("left")).collect()}
+    lefts = {name: draws[name].left if name in draws else rests[name] - cut[1] for name, cut in cuts.items()}
+    left = _by_source(source, literal(lefts, "double"), nothing)
+    others = inner.where((F.col("left") < 0) & (F.abs(F.col("size") - left) < left))
+    lasts = {row.source: row.draw for row in others.groupBy("source").agg(F.min_by("draw", F.struct(F.abs(F.col("size") - left), "draw")).alias("draw")).collect()}
     return [
-        Share(row.source, row["size"], target, blocks[row.source], passes[row.source], cuts.get(row.source, (blocks[row.source],))[0], draws.get(row.source))
+        Share(row.source, row["size"], target, blocks[row.source], passes[row.source], cuts.get(row.source, (blocks[row.source],))[0], draws[row.source].draw if row.source in draws else None, lasts.get(row.source))
         for row, target in zip(rows, given)
     ]
 
@@ -177,6 +183,7 @@ def mix(
             F.lit(share.passes).alias("passes"),
             F.lit(share.cut_block).cast("long").alias("cut_block"),
             F.lit(share.cut_draw).cast("long").alias("cut_draw"),
+            F.lit(share.last_draw).cast("long").alias("last_draw"),
             F.lit(units[at]).cast("long").alias("units"),
             F.lit(step).cast("long").alias("step"),
             F.lit(shift).cast("long").alias("shift"),
@@ -186,7 +193,8 @@ def mix(
     share = F.col("_share")
     rows = docs.select(*kept, _draw(id_column, seed).alias("_draw"), _by_source(F.col(source), settings, F.lit(None)).alias("_share"))
     rows = rows.withColumn("_block", _block(F.col("_draw"), share.blocks))
-    once_more = (F.col("_block") < share.cut_block) | ((F.col("_block") == share.cut_block) & F.coalesce(F.col("_draw") <= share.cut_draw, F.lit(False)))
+    fits = F.coalesce(F.col("_draw") <= share.cut_draw, F.lit(False)) | F.col("_draw").eqNullSafe(share.last_draw)
+    once_more = (F.col("_block") < share.cut_block) | ((F.col("_block") == share.cut_block) & fits)
     copies = share.passes + once_more.cast("int")
     taken = rows.withColumn("copy", F.explode(F.slice(F.array(*(F.lit(at) for at in range(max(s.passes for s in plan) + 1))), F.lit(1), copies)))
     unit = F.pmod((F.col("copy") * share.blocks + F.col("_block")) * share.step + share.shift, share.units)

@@ -75,17 +75,17 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit(0),
         lambda total, step: total + step,
     )
-    return placed.select(
-        *kept,
-        F.struct(
-            size.cast("long").alias("n_words"),
-            F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-            F.col("_symbols").cast("long").alias("n_symbols"),
-            (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-            F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-            F.size("_lines").cast("long").alias("n_lines"),
-        ).alias("measures"),
+    measures = F.struct(
+        size.cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.col("_symbols").cast("long").alias("n_symbols"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
+        F.size("_lines").cast("long").alias("n_lines"),
     )
+    # A filter on a plain column would be moved down and measure every text
+    # many times over; it stops at the explosion of a single element.
+    return placed.select(*kept, F.explode(F.array(measures)).alias("measures"))
 
 
 def failures(measures: str = "measures") -> Column:

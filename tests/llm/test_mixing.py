@@ -39,7 +39,7 @@ def test_sources_come_near_their_targets(spark):
     assert {share.source: share.size for share in plan} == {name: sum(size[key] for key, _, source in rows if source == name) for name in sizes}
     for share in plan:
         taken = sum(size[row.doc_id] for row in mixed if row.source == share.source)
-        assert abs(taken - share.target) <= 80
+        assert abs(taken - share.target) <= 8
     assert max(Counter(row.doc_id for row in mixed).values()) <= 3
     assert len({row.shard for row in mixed}) == mixing.SHARDS
 
