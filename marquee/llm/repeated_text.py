@@ -10,9 +10,10 @@ distances, so only the surroundings of equal anchors need comparing, and those
 of an anchor that occurs once need not.  Surroundings that are equal as a
 whole are repeated as a whole.  The others meet by their anchor, one of each
 kind, and are put in order as suffixes: a mergesort whose comparisons find the
-common extension of two suffixes by binary search over prefix hashes.  A
-string is repeated if the common extension with its neighbour in that order
-reaches ``length``; the bytes themselves confirm it.
+common extension of two suffixes by binary search over prefix hashes.  Only the
+first string of each run that may repeat takes part.  It is repeated if its
+common extension with a neighbour in that order reaches ``length``; the bytes
+of the whole run confirm it.
 """
 
 from __future__ import annotations
@@ -97,10 +98,10 @@ def common_extension(prefix: PrefixHashes, a: np.ndarray, b: np.ndarray, most: i
 def sort_suffixes(text: np.ndarray, prefix: PrefixHashes, starts: np.ndarray, most: int) -> np.ndarray:
     """``starts`` in the order of the ``most`` bytes that follow them."""
 
-    def after(a: np.ndarray, b: np.ndarray, ties: bool) -> np.ndarray:
+    def after(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         same = common_extension(prefix, a, b, most)
         at = np.minimum(same, most - 1)
-        return np.where(same == most, ties, text[a + at] > text[b + at])
+        return (same < most) & (text[a + at] > text[b + at])
 
     order, width, n = starts.copy(), 1, len(starts)
     while width < n:
@@ -114,7 +115,7 @@ def sort_suffixes(text: np.ndarray, prefix: PrefixHashes, starts: np.ndarray, mo
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
             mine, other, is_right = order[open_], order[middle], right[open_]
-            before = np.where(is_right, ~after(other, mine, False), after(mine, other, False))
+            before = after(np.where(is_right, other, mine), np.where(is_right, mine, other)) != is_right
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
         place = run + (index - run - np.where(right, width, 0)) + (low - base)
@@ -125,26 +126,37 @@ def sort_suffixes(text: np.ndarray, prefix: PrefixHashes, starts: np.ndarray, mo
 
 
 def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Which of ``starts`` begin a string of ``length`` bytes that another of
-    them begins too."""
+    """Which of the ascending ``starts`` begin a string of ``length`` bytes
+    that another of them begins too."""
     found = np.zeros(len(starts), bool)
     if not len(starts):
         return found
     prefix = PrefixHashes(text)
-    # A string whose hash is alone has no equal; only the others are sorted.
-    _, group, n = np.unique(prefix.of(starts, length), return_inverse=True, return_counts=True)
-    index = np.flatnonzero(n[group] > 1)
+    hashes = prefix.of(starts, length)
+    order = np.argsort(hashes, kind="stable")
+    same = hashes[order][1:] == hashes[order][:-1]
+    # A string whose hash is alone has no equal.  The others get a partner: the
+    # one before them with the same hash, or for the first of them the next.
+    partner = np.full(len(starts), -1)
+    partner[order[:-1][same]] = starts[order[1:][same]]
+    partner[order[1:][same]] = starts[order[:-1][same]]
+    index = np.flatnonzero(partner >= 0)
     if not len(index):
         return found
-    index = index[np.argsort(starts[index])]
-    order = sort_suffixes(text, prefix, starts[index], length)
+    # Where neighbouring starts have neighbouring partners, the first start
+    # stands for all of them.
+    place, away = starts[index], partner[index] - starts[index]
+    first = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (np.diff(away) != 0)])
+    ends = np.r_[first[1:], len(index)]
+    heads, others = place[first], partner[index][first]
+    order = sort_suffixes(text, prefix, np.unique(np.r_[heads, others]), length)
     near = common_extension(prefix, order[:-1], order[1:], length) == length
-    for at in np.flatnonzero(near):
-        a, b = order[at], order[at + 1]
-        near[at] = text[a : a + length].tobytes() == text[b : b + length].tobytes()
-    hit = np.sort(np.concatenate([order[:-1][near], order[1:][near]]))
-    at = np.minimum(np.searchsorted(hit, starts), max(len(hit) - 1, 0))
-    return hit[at] == starts if len(hit) else found
+    repeated = np.unique(np.concatenate([order[:-1][near], order[1:][near]]))
+    for head, other, low, high, met in zip(heads, others, first, ends, np.isin(heads, repeated)):
+        reach = length + high - low - 1
+        if met and text[head : head + reach].tobytes() == text[other : other + reach].tobytes():
+            found[index[low:high]] = True
+    return found
 
 
 def _spans(hits: np.ndarray, offset: int, length: int) -> list[tuple[int, int]]:
@@ -229,28 +241,18 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     # One of each kind of surroundings, where an anchor has several kinds.
     mixed = found.where(F.col("all") > F.col("same")).where("place = 1")
-    wanted = mixed.groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "first", "n", (F.col("same") == 1).alias("alone"))).alias("wanted"))
-
-    def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                text = row.text.encode()
-                parts = [(one["anchor"], one["first"], one["alone"], text[one["first"] : one["first"] + one["n"] + length - 1]) for one in row.wanted]
-                made = pd.DataFrame(parts, columns=["anchor", "first", "alone", "bytes"]).assign(id=row.id, text_hash=row.text_hash)
-                yield made.astype({"id": "Int64"})
-
-    # Repeated rows would give the same surroundings twice.
-    asked = _with_text(texts, wanted, "inner").dropDuplicates([*KEY])
-    parts = asked.mapInPandas(cut_out, "id long, text_hash long, anchor long, first int, alone boolean, bytes binary")
+    data = F.substring(F.col("text").cast("binary"), F.col("first") + 1, F.col("n") + length - 1)
+    parts = _with_text(mixed.select(*KEY, "anchor", "first", "n", (F.col("same") == 1).alias("alone")), texts, "inner")
+    parts = parts.select(*KEY, "anchor", "first", "alone", data.alias("bytes"))
     spans = whole.union(_compare(parts, length)).groupBy(*KEY).agg(F.collect_list(F.struct("low", "high")).alias("spans"))
     return _with_text(texts, spans, "left").select("id", "text", "spans")
 
 
-def _with_text(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join rows found for a text to it; null ids match one another."""
-    found = found.withColumnsRenamed({name: f"_{name}" for name in KEY})
+def _with_text(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join what belongs to the same text; null ids match one another."""
+    right = right.withColumnsRenamed({name: f"_{name}" for name in KEY})
     same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_text_hash"))
-    return texts.join(found, same, how).drop("_id", "_text_hash")
+    return left.join(right, same, how).drop("_id", "_text_hash")
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
