@@ -56,7 +56,9 @@ def contained_items(
     sketch = small_side(stored(sketches(items, threshold), "benchmark"))
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
     rows = _hashed(texts.select("doc_id", words(F.lower("text")).alias("words")))
-    met = rows.select("doc_id", F.explode("hashes").alias("hash")).join(sketch, "hash")
+    # A plain explode would first filter by the size of the array, and make
+    # every hash once more for that.
+    met = rows.select("doc_id", F.explode_outer("hashes").alias("hash")).join(sketch, "hash")
     candidates = small_side(stored(met.select("doc_id", "item_id").distinct(), "benchmark"))
     asked = items.select("item_id", _shingles("words").alias("item_shingles"))
     pairs = texts.join(candidates, "doc_id").select("doc_id", "item_id", words(F.lower("text")).alias("words"))
@@ -66,8 +68,10 @@ def contained_items(
         F.size("item_shingles").alias("n_shingles"),
         F.size(F.array_intersect("item_shingles", _shingles("words"))).alias("n_shared"),
     )
-    found = shared.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-    return found.where(F.col("containment") >= threshold).dropDuplicates(["doc_id", "item_id"])
+    # Merging repeated rows first keeps the filter from moving down into the
+    # shingles, where it would split every text many times over.
+    found = shared.dropDuplicates(["doc_id", "item_id"]).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    return found.where(F.col("containment") >= threshold)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

@@ -85,7 +85,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     )
     # A filter on a plain column would be moved down and measure every text
     # many times over; it stops at the explosion of a single element.
-    return placed.select(*kept, F.explode(F.array(measures)).alias("measures"))
+    return placed.select(*kept, F.explode_outer(F.array(measures)).alias("measures"))
 
 
 def failures(measures: str = "measures") -> Column:

@@ -33,13 +33,16 @@ from marquee.session import run_folder
 
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED = 200_000  # pieces of text whose ids a worker keeps
+REMEMBERED = 400_000  # pieces of text whose ids a worker keeps
 
-# A byte-level tokenizer always starts a new token where white space follows
+# A byte-level BPE tokenizer always starts a new token where white space follows
 # other text, so texts can be cut before single spaces.  A cut inside a longer
 # run of white space could split one token in two.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
+# Pieces that can stand one after the other in a text and still start new tokens.
+JOINABLE = re.compile(r" \S(?:.*\S)?", re.S)
+
 # For each control byte, the byte lengths of its four ranks.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -54,11 +57,34 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        # In a byte-level vocabulary every character of a token is one byte.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(one.ids, np.uint32).tobytes() for one in found]
 
+    def learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces.  Most are tokenized as one text and
+        told apart by the bytes that their tokens stand for."""
+        joined = [piece for piece in pieces if JOINABLE.fullmatch(piece)]
+        self.known.update(zip(rest := [piece for piece in pieces if not JOINABLE.fullmatch(piece)], self.plain(rest)))
+        for at in range(0, len(joined), 2000):
+            part = joined[at : at + 2000]
+            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, np.uint32)
+            ends = np.cumsum(self.sizes[ids])
+            wanted = np.cumsum([len(piece.encode()) for piece in part])
+            cuts = np.searchsorted(ends, wanted) + 1
+            if cuts[-1] != len(ids) or (ends[cuts - 1] != wanted).any():
+                self.known.update(zip(part, self.plain(part)))
+                continue
+            data, low = ids.tobytes(), 0
+            for piece, high in zip(part, (4 * cuts).tolist()):
+                self.known[piece] = data[low:high]
+                low = high
+
     def encode(self, texts: list[str | None], end_id: int = END_ID) -> list[bytes]:
         """The ids of each text, with the end id, as 32-bit numbers."""
         end, cut = np.uint32(end_id).tobytes(), []
@@ -68,7 +94,7 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
-        self.known.update(zip(new, self.plain(new)))
+        self.learn(new)
         return [b"".join(map(self.known.__getitem__, pieces)) + end for pieces in cut]
 
 
