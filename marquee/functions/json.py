@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a variant; null when the text is not JSON."""
+    """Parse JSON text into a variant; null when the text is not one JSON value.
+
+    The parser stops after the first value and ignores what follows.  Text
+    after it shows up inside brackets or inside braces, at least in one of them.
+    """
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(col)
+    in_list = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
+    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(col))
 
 
 def is_object(v: Column) -> Column:
@@ -73,7 +79,8 @@ def value(v: Column, key: str) -> Column:
 def long_list(v: Column, key: str) -> Column:
     """Field ``key`` when it is a list; elements that are not integers become null."""
     t = field_type(v, key)
-    return F.when(t.startswith("ARRAY<"), F.try_variant_get(v, _path(key), "array<bigint>"))
+    items = F.when(t.startswith("ARRAY<"), F.try_variant_get(v, _path(key), "array<variant>"))
+    return F.transform(items, lambda item: F.when(F.schema_of_variant(item) == "BIGINT", F.try_variant_get(item, "$", "bigint")))
 
 
 def string_list(v: Column, key: str) -> Column:

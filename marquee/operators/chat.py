@@ -72,6 +72,20 @@ def latest_user_messages(chats: DataFrame) -> DataFrame:
     ).select("user_id", "session_id", "m.chat_id", "m.message", "m.created_at")
 
 
+def earlier_messages(questions: DataFrame, chats: DataFrame, limit: int = 10) -> DataFrame:
+    """Per question, up to ``limit`` messages of its own session and user that
+    were sent before it: the oldest for signed-in users, the newest for
+    guests.  ``pos`` numbers them in time order."""
+    asked = questions.select("request_id", F.col("user_id").alias("asker"), F.col("session_id").alias("asked_in"), "received_at")
+    sent = chats.dropDuplicates(["chat_id"])
+    rows = sent.join(asked, (F.col("session_id") == F.col("asked_in")) & F.col("user_id").eqNullSafe(F.col("asker"))
+                     & (F.col("created_at") < F.col("received_at")))
+    time, number = F.unix_micros(F.col("created_at").cast("timestamp")), F.col("chat_id")
+    side = F.when(F.col("asker").isNull(), F.lit(-1)).otherwise(F.lit(1))
+    top = top_per_group(rows, ["request_id"], [(time * side).asc(), (number * side).asc()], limit, name="pick")
+    return top.select("request_id", (F.col("pick") * side).alias("pos"), "chat_id", "role", "message", "created_at")
+
+
 def session_head(chats: DataFrame, limit: int = 20) -> DataFrame:
     """The oldest ``limit`` messages of every signed-in session, in time order."""
     top = top_per_group(_signed_in(chats), ["user_id", "session_id"],

@@ -5,10 +5,7 @@ WITH cur AS (
   GROUP BY ALL
 ),
 asks AS (
-  SELECT DISTINCT request_id,
-         coalesce(user_id, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
-                                 AND json_type(body, '$.userId') IN ('BIGINT', 'UBIGINT')
-                                THEN json_extract(body, '$.userId')::BIGINT END) AS user_id
+  SELECT DISTINCT request_id, user_id
   FROM api_requests
   WHERE route = 'POST /assistant/ask' AND status = 200
 ),

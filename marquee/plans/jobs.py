@@ -451,13 +451,7 @@ def _retrieval(t: Tables):
     recalled = vectors.recall_memories(q, cur, t.chat_messages, threshold=vectors.RECALL_THRESHOLD)
     memory_text = vectors.build_memory_records(t.chat_messages, cur).select("chat_id", "excerpt")
     profiles_ = profiles.first_row_profile(t.user_preferences, t.genres)
-    head = chat.session_head(t.chat_messages, limit=context.CONTEXT_MESSAGES)
-    tail = chat.session_tail(t.chat_messages, limit=context.CONTEXT_MESSAGES)
-    signed = q.filter(F.col("user_id").isNotNull()).select("request_id", "user_id", "session_id").join(
-        head, ["user_id", "session_id"])
-    guest = q.filter(F.col("user_id").isNull()).select("request_id", "session_id").join(tail, "session_id")
-    msgs = signed.select("request_id", "pos", "role", "message").unionByName(
-        guest.select("request_id", "pos", "role", "message"))
+    msgs = chat.earlier_messages(q, t.chat_messages, context.CONTEXT_MESSAGES)
     history_ = msgs.groupBy("request_id").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("pos", "role", "message"))),
         lambda s: F.struct(s["role"].alias("role"), s["message"].alias("message"))).alias("messages"))

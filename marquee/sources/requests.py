@@ -170,8 +170,9 @@ def movie_chat_clear_requests(log: DataFrame, ok_only: bool = True, dedup: bool
 
 def ask_requests(log: DataFrame, ok_only: bool = True, dedup: bool = True) -> DataFrame:
     v = F.col("v")
-    # The signed-in user of the log row; the body's userId when the row has none.
-    fields = {"query": J.string(v, "query"), "user_id": F.coalesce(F.col("user_id"), J.integer(v, "userId")),
+    # Only the log row says who is signed in.  Anyone can write a userId into
+    # the body, and must not reach that user's memories by it.
+    fields = {"query": J.string(v, "query"), "user_id": F.col("user_id"),
               "is_guest": F.coalesce(J.boolean(v, "isDemo"), F.col("user_id").isNull()),
               "session_id": J.string(v, "sessionId"), "model_output": F.col("model_output")}
     return _typed(requests_on(log, ASK, ok_only, dedup), fields,

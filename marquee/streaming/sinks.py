@@ -17,9 +17,13 @@ from marquee.sources.tables import SCHEMAS
 def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """``{root}/{name}.parquet`` as a stream, typed with the declared schema.
 
-    New files matching the name that appear in ``root`` are picked up by
-    later micro-batches.
+    The table may be one file or a folder of part files.  New files matching
+    the name, or new part files, are picked up by later micro-batches.
     """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return read_folder_stream(spark, f"{root}/{name}.parquet", name, files_per_batch)
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
