@@ -33,7 +33,7 @@ from marquee.session import run_folder
 
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED = 400_000  # pieces of text whose ids a worker keeps
+REMEMBERED = 800_000  # pieces of text whose ids a worker keeps
 
 # A byte-level BPE tokenizer always starts a new token where white space follows
 # other text, so texts can be cut before single spaces.  A cut inside a longer
@@ -152,11 +152,13 @@ def write_tokens(
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         uses, sizes = np.zeros(1, np.int64), {}
         for batch in batches:
-            for part, ids in batch[["part", "ids"]].itertuples(index=False):
-                found = np.bincount(np.frombuffer(ids, np.uint32), minlength=len(uses))
+            for at in range(0, len(batch), 1000):
+                rows = batch.iloc[at : at + 1000]
+                found = np.bincount(np.frombuffer(b"".join(rows["ids"]), np.uint32), minlength=len(uses))
                 found[: len(uses)] += uses
                 uses = found
-                sizes[part] = sizes.get(part, 0) + len(ids) // 4
+                for part, n in (rows["ids"].str.len() // 4).groupby(rows["part"]).sum().items():
+                    sizes[part] = sizes.get(part, 0) + n
         tokens = np.flatnonzero(uses)
         yield pd.DataFrame({"kind": "token", "key": tokens, "n": uses[tokens]})
         yield pd.DataFrame({"kind": "part", "key": list(sizes), "n": list(sizes.values())}).astype({"key": "int64", "n": "int64"})
