@@ -61,10 +61,11 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.kind = np.dtype(np.uint16 if len(self.sizes) <= 2**16 else np.uint32)
 
     def plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(one.ids, np.uint32).tobytes() for one in found]
+        return [np.array(one.ids, self.kind).tobytes() for one in found]
 
     def learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces.  Most are tokenized as one text and
@@ -73,7 +74,7 @@ class Encoder:
         self.known.update(zip(rest := [piece for piece in pieces if not JOINABLE.fullmatch(piece)], self.plain(rest)))
         for at in range(0, len(joined), 2000):
             part = joined[at : at + 2000]
-            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, np.uint32)
+            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, self.kind)
             ends = np.cumsum(self.sizes[ids])
             wanted = np.cumsum([len(piece.encode()) for piece in part])
             cuts = np.searchsorted(ends, wanted) + 1
@@ -81,13 +82,13 @@ class Encoder:
                 self.known.update(zip(part, self.plain(part)))
                 continue
             data, low = ids.tobytes(), 0
-            for piece, high in zip(part, (4 * cuts).tolist()):
+            for piece, high in zip(part, (self.kind.itemsize * cuts).tolist()):
                 self.known[piece] = data[low:high]
                 low = high
 
     def encode(self, texts: list[str | None], end_id: int = END_ID) -> list[bytes]:
-        """The ids of each text, with the end id, as 32-bit numbers."""
-        end, cut = np.uint32(end_id).tobytes(), []
+        """The ids of each text, with the end id, as numbers of type ``kind``."""
+        end, cut = self.kind.type(end_id).tobytes(), []
         for text in texts:
             first, *rest = (text or "").split(" ") if not INNER_SPACE.search(text or "") else (text,)
             cut.append([first, *(" " + piece for piece in rest)])
@@ -132,8 +133,9 @@ def write_tokens(
     docs: DataFrame, tokenizer: str, folder: str | None = None, id_column: str = "doc_id", text: str = "text", end_id: int = END_ID
 ) -> str:
     """Tokenize all rows into a new token store and return its folder.
-    ``tokenizer`` is a tokenizer file that every executor can open."""
+    ``tokenizer`` is a tokenizer file that the driver and every executor can open."""
     folder = folder or run_folder(docs.sparkSession, "tokens")
+    kind = encoder(tokenizer).kind
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = 0
@@ -154,10 +156,10 @@ def write_tokens(
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at : at + 1000]
-                found = np.bincount(np.frombuffer(b"".join(rows["ids"]), np.uint32), minlength=len(uses))
+                found = np.bincount(np.frombuffer(b"".join(rows["ids"]), kind), minlength=len(uses))
                 found[: len(uses)] += uses
                 uses = found
-                for part, n in (rows["ids"].str.len() // 4).groupby(rows["part"]).sum().items():
+                for part, n in (rows["ids"].str.len() // kind.itemsize).groupby(rows["part"]).sum().items():
                     sizes[part] = sizes.get(part, 0) + n
         tokens = np.flatnonzero(uses)
         yield pd.DataFrame({"kind": "token", "key": tokens, "n": uses[tokens]})
@@ -178,7 +180,7 @@ def write_tokens(
             for row in batch.itertuples(index=False):
                 if row.part != part:
                     part, start = row.part, starts[row.part]
-                ids = np.frombuffer(row.ids, np.uint32)
+                ids = np.frombuffer(row.ids, kind)
                 made.append((row.doc_id, start, len(ids), *pack(rank_of[ids])))
                 start += len(ids)
             yield pd.DataFrame(made, columns=["doc_id", "start", "n_tokens", "control", "data"]).astype({"doc_id": "Int64"})

@@ -27,7 +27,7 @@ def test_packed_ranks_come_back(ranks):
 def test_pieces_give_the_tokenizers_ids(text):
     encoder = token_files.encoder(PATH)
     want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode([text])[0], np.uint32).tolist() == [*want, 2]
+    assert np.frombuffer(encoder.encode([text])[0], encoder.kind).tolist() == [*want, 2]
 
 
 @needs_tokenizer
