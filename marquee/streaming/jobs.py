@@ -50,6 +50,6 @@ def stream_movie_chat_state(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     taste = profiles.taste_profile(t.users, t.user_preferences, t.genres, t.watch_history, t.movies,
                                    t.movie_genres, t.ratings)
-    facts = catalog.movie_context(t.movies, t.movie_genres, t.genres, t.franchises)
+    facts = catalog.movie_facts(t.movies, t.movie_genres, t.genres, t.franchises)
     return streams.stream_movie_chat_state(read_stream(spark, root, "api_requests"), taste, facts,
                                            run_folder(spark, "stream_movie_chat_state"))

@@ -8,106 +8,76 @@ from marquee.functions.portable import by_value
 
 by_value(__name__)
 
-GUEST_STATE = "chat_ids array<bigint>, created array<timestamp_ntz>, roles array<string>, messages array<string>, version bigint"
-GUEST_OUTPUT = (
-    "session_id string, version bigint, pos int, chat_id bigint, role string, message string, "
-    "created_at timestamp_ntz"
-)
-
-
-def _timeout_ms(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600,
-             "day": 86400, "days": 86400}[unit]
-    return int(float(amount) * scale * 1000)
+GUEST_STATE = "chat_ids array<bigint>, created array<timestamp_ntz>, roles array<string>, messages array<string>"
+GUEST_OUTPUT = "session_id string, chat_id bigint, role string, message string, created_at timestamp_ntz"
 
 
-def guest_context_handler(keep: int, idle_timeout: str):
-    """Newest ``keep`` messages of one guest session, re-emitted whole on
-    every update with an increasing ``version``."""
-    timeout = _timeout_ms(idle_timeout)
+def guest_context_handler(keep: int):
+    """Newest ``keep`` messages of one guest session, emitted whole on every
+    update."""
+    columns = ["chat_id", "created_at", "role", "message"]
 
     def handle(key, batches, state):
-        (session_id,) = key
         if state.hasTimedOut:
             state.remove()
             return
+        new = pd.concat(list(batches), ignore_index=True)
+        parts = [new[columns]]
         if state.exists:
-            ids, created, roles, msgs, version = state.get
-            held = pd.DataFrame({"chat_id": list(ids), "created_at": list(created), "role": list(roles),
-                                 "message": list(msgs)})
-        else:
-            held, version = pd.DataFrame(columns=["chat_id", "created_at", "role", "message"]), 0
-        parts = [held] + [b[["chat_id", "created_at", "role", "message"]] for b in batches]
+            parts.insert(0, pd.DataFrame(dict(zip(columns, map(list, state.get)))))
         rows = pd.concat(parts, ignore_index=True).drop_duplicates("chat_id")
         rows = rows.sort_values(["created_at", "chat_id"]).tail(keep).reset_index(drop=True)
-        version = int(version) + 1
         state.update((rows["chat_id"].astype("int64").tolist(), rows["created_at"].tolist(),
-                      rows["role"].tolist(), rows["message"].tolist(), version))
-        newest = pd.Timestamp(rows["created_at"].max())
-        state.setTimeoutTimestamp(int(newest.timestamp() * 1000) + timeout)
-        yield pd.DataFrame({
-            "session_id": session_id, "version": version, "pos": list(range(1, len(rows) + 1)),
-            "chat_id": rows["chat_id"].astype("int64"), "role": rows["role"], "message": rows["message"],
-            "created_at": rows["created_at"],
-        })
+                      rows["role"].tolist(), rows["message"].tolist()))
+        state.setTimeoutTimestamp(int(new["arrival_ms"].max()))
+        yield rows.assign(session_id=key[0])[["session_id", "chat_id", "role", "message", "created_at"]]
 
     return handle
 
 
 CHAT_STATE = (
     "context string, request_ids array<bigint>, times array<timestamp_ntz>, messages array<string>, "
-    "replies array<string>, version bigint"
+    "replies array<string>, cleared_at timestamp_ntz, cleared_by bigint"
 )
 CHAT_OUTPUT = (
-    "user_id bigint, movie_id bigint, version bigint, cleared boolean, context string, "
-    "turns array<struct<request_id:bigint,received_at:timestamp_ntz,message:string,reply:string>>"
+    "user_id bigint, movie_id bigint, cleared struct<received_at:timestamp_ntz,request_id:bigint>, context string, "
+    "turns array<struct<received_at:timestamp_ntz,request_id:bigint,message:string,reply:string>>"
 )
 
 
-def movie_chat_handler(idle_timeout: str):
+def movie_chat_handler():
     """Conversation state of one (user, movie): the context of the first
-    message, then every turn in log order; a clear event drops it."""
-    timeout = _timeout_ms(idle_timeout)
-
-    def emit(user_id, movie_id, version, cleared, context, turns):
-        return pd.DataFrame({
-            "user_id": [user_id], "movie_id": [movie_id], "version": [version], "cleared": [cleared],
-            "context": [context], "turns": [turns],
-        })
-
+    message, every turn in log order, and the last clear event, which drops
+    all turns logged before it."""
     def handle(key, batches, state):
-        user_id, movie_id = key
         if state.hasTimedOut:
             state.remove()
             return
-        events = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "request_id"])
+        context, turns, cleared = None, {}, None
         if state.exists:
-            context, ids, times, msgs, replies, version = state.get
-            turns = [{"request_id": int(i), "received_at": t, "message": m, "reply": r}
-                     for i, t, m, r in zip(ids, times, msgs, replies)]
-        else:
-            context, turns, version = None, [], 0
-        cleared = False
-        for ev in events.itertuples(index=False):
-            if ev.kind == "clear":
-                context, turns, cleared = None, [], True
+            context, ids, times, messages, replies, cleared_at, cleared_by = state.get
+            turns = {(pd.Timestamp(t), int(i)): (m, r) for i, t, m, r in zip(ids, times, messages, replies)}
+            cleared = (pd.Timestamp(cleared_at), int(cleared_by)) if cleared_by is not None else None
+        contexts = {}
+        new = pd.concat(list(batches), ignore_index=True)
+        for event in new.itertuples(index=False):
+            at = (pd.Timestamp(event.received_at), int(event.request_id))
+            if event.kind == "clear":
+                cleared = max(cleared or at, at)
                 continue
-            if context is None:
-                context = ev.context
-            if all(t["request_id"] != ev.request_id for t in turns):
-                turns.append({"request_id": int(ev.request_id), "received_at": ev.received_at,
-                              "message": ev.message, "reply": ev.reply})
-        turns.sort(key=lambda t: (t["received_at"], t["request_id"]))
-        version = int(version) + 1
-        if context is None:
-            state.remove()
-            yield emit(user_id, movie_id, version, True, None, [])
-            return
-        state.update((context, [t["request_id"] for t in turns], [t["received_at"] for t in turns],
-                      [t["message"] for t in turns], [t["reply"] for t in turns], version))
-        newest = pd.Timestamp(max(t["received_at"] for t in turns))
-        state.setTimeoutTimestamp(int(newest.timestamp() * 1000) + timeout)
-        yield emit(user_id, movie_id, version, cleared and not turns, context, turns)
+            if at not in turns:
+                turns[at], contexts[at] = (event.message, event.reply), event.context
+        turns = {at: turns[at] for at in sorted(turns) if cleared is None or at > cleared}
+        context = contexts.get(min(turns), context) if turns else None
+        at, by = cleared or (None, None)
+        state.update((context, [i for _, i in turns], [t.to_pydatetime() for t, _ in turns],
+                      [m for m, _ in turns.values()], [r for _, r in turns.values()],
+                      at and at.to_pydatetime(), by))
+        state.setTimeoutTimestamp(int(new["arrival_ms"].max()))
+        yield pd.DataFrame({
+            "user_id": [key[0]], "movie_id": [key[1]],
+            "cleared": [cleared and {"received_at": at, "request_id": by}], "context": [context],
+            "turns": [[{"received_at": t, "request_id": i, "message": m, "reply": r} for (t, i), (m, r) in turns.items()]],
+        })
 
     return handle

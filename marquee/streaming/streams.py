@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import maintenance, vectors
+from marquee.operators.chat import session_tail
 from marquee.sources import requests as R
 from marquee.streaming.sinks import read_batches, run_available, write_batch
 
@@ -115,23 +116,43 @@ def stream_session_summaries(chats: DataFrame, out: str) -> DataFrame:
     return latest.select("user_id", "session_id", "s.started_at", "s.last_at", "s.messages", "s.first_message")
 
 
+def _arriving(rows: DataFrame, idle_timeout: str) -> DataFrame:
+    """Stamp rows with their time of arrival, by which keyed state expires.
+    No row is ever late by that clock."""
+    stamped = rows.withColumn("arrival", F.current_timestamp()).withWatermark("arrival", idle_timeout)
+    return stamped.withColumn("arrival_ms", F.unix_millis("arrival"))
+
+
+def _store(rows: DataFrame, out: str) -> None:
+    """Append what a stream has to ``{out}/rows``."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/rows", batch_id)
+
+    run_available(rows.writeStream.foreachBatch(each), f"{out}/checkpoint")
+
+
 def stream_memory_records(chats: DataFrame, vector_stream: DataFrame, out: str,
                           max_lag: str = "1 day") -> DataFrame:
     """Join streamed chat messages with streamed memory vectors.
 
     Both sides are stamped with their arrival time; rows join when they
     arrive within ``max_lag`` of each other, and watermarks on the arrival
-    stamps let Spark drop older state, so state stays bounded.  The final
-    table keeps the current vector (latest embedding) per message.
+    stamps let Spark drop older state, so state stays bounded.  Both inputs
+    are stored as well, and vectors that came too late for the join find their
+    message there.  The final table keeps the current vector (latest
+    embedding) per message.
     """
+    spark = chats.sparkSession
+    _store(chats.select("chat_id", "user_id", "session_id", "role", "created_at", "message"), f"{out}/messages")
     msgs = chats.withColumn("msg_arrival", F.current_timestamp()).withWatermark("msg_arrival", max_lag)
     usable = vector_stream.filter(
         (F.col("namespace") == "memories") & F.col("embedding").isNotNull()
         & (F.size("embedding") == vectors.DIMENSIONS) & F.exists("embedding", lambda x: x != 0.0)
-    ).select(F.col("ref_id").alias("v_chat_id"), "vector_id", "embedded_at", "embedding",
-             F.current_timestamp().alias("vec_arrival")).withWatermark("vec_arrival", max_lag)
+    ).select(F.col("ref_id").alias("v_chat_id"), "vector_id", "embedded_at", "embedding")
+    _store(usable, f"{out}/vectors")
+    arriving = usable.withColumn("vec_arrival", F.current_timestamp()).withWatermark("vec_arrival", max_lag)
     joined = msgs.join(
-        usable,
+        arriving,
         (F.col("chat_id") == F.col("v_chat_id"))
         & (F.col("vec_arrival") >= F.col("msg_arrival") - F.expr(f"INTERVAL {max_lag}"))
         & (F.col("vec_arrival") <= F.col("msg_arrival") + F.expr(f"INTERVAL {max_lag}")),
@@ -143,10 +164,13 @@ def stream_memory_records(chats: DataFrame, vector_stream: DataFrame, out: str,
         write_batch(batch, path, batch_id)
 
     run_available(joined.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    spark = chats.sparkSession
-    rows = read_batches(spark, path, "chat_id bigint, user_id bigint, session_id string, role string, "
-                                     "created_at timestamp_ntz, message string, vector_id bigint, "
-                                     "embedded_at timestamp_ntz, embedding array<float>")
+    message = "chat_id bigint, user_id bigint, session_id string, role string, created_at timestamp_ntz, message string"
+    vector = "vector_id bigint, embedded_at timestamp_ntz, embedding array<float>"
+    rows = read_batches(spark, path, f"{message}, {vector}").drop("batch_id")
+    messages = read_batches(spark, f"{out}/messages/rows", message).drop("batch_id")
+    stored = read_batches(spark, f"{out}/vectors/rows", f"v_chat_id bigint, {vector}").drop("batch_id")
+    late = stored.withColumnRenamed("v_chat_id", "chat_id").join(rows, ["chat_id", "vector_id"], "left_anti")
+    rows = rows.unionByName(messages.join(late, "chat_id"))
     current = rows.groupBy("chat_id").agg(
         F.max_by(F.struct("user_id", "session_id", "role", "created_at", "message", "embedding"),
                  F.struct("embedded_at", "vector_id")).alias("r"))
@@ -176,37 +200,37 @@ def stream_request_quarantine(requests: DataFrame, out: str) -> DataFrame:
 def stream_guest_session_context(chats: DataFrame, out: str, keep: int = 10,
                                  idle_timeout: str = "120 days") -> DataFrame:
     """Keep the newest ``keep`` messages of every guest session in keyed
-    state; a late message takes its place in time order.  A session whose
-    newest message is more than ``idle_timeout`` behind the event-time
-    watermark leaves the state."""
+    state; a late message takes its place in time order, however late it is.
+
+    A session that gets no message for ``idle_timeout`` leaves the state.  All
+    that was ever kept is stored, so a session that resumes finds its earlier
+    messages there.
+    """
     from marquee.streaming.state import guest_context_handler, GUEST_OUTPUT, GUEST_STATE
 
-    guests = chats.filter(F.col("user_id").isNull()).select(
-        "session_id", "chat_id", "role", "message", "created_at",
-        F.col("created_at").cast("timestamp").alias("event_time"),
-    ).withWatermark("event_time", idle_timeout)
-    updates = guests.groupBy("session_id").applyInPandasWithState(
-        guest_context_handler(keep, idle_timeout), GUEST_OUTPUT, GUEST_STATE, "update", "EventTimeTimeout")
+    guests = chats.filter(F.col("user_id").isNull()).select("session_id", "chat_id", "role", "message", "created_at")
+    updates = _arriving(guests, idle_timeout).groupBy("session_id").applyInPandasWithState(
+        guest_context_handler(keep), GUEST_OUTPUT, GUEST_STATE, "update", "EventTimeTimeout")
     path = f"{out}/updates"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, path, batch_id)
 
     run_available(updates.writeStream.outputMode("update").foreachBatch(each), f"{out}/checkpoint")
-    spark = chats.sparkSession
-    rows = read_batches(spark, path, GUEST_OUTPUT)
-    last = rows.groupBy("session_id").agg(F.max(F.struct("batch_id", "version")).alias("v"))
-    return rows.join(last, "session_id").filter(
-        (F.col("batch_id") == F.col("v.batch_id")) & (F.col("version") == F.col("v.version"))
-    ).filter(F.col("pos") > 0).select("session_id", "pos", "chat_id", "role", "message", "created_at")
+    kept = read_batches(chats.sparkSession, path, GUEST_OUTPUT)
+    return session_tail(kept.withColumn("user_id", F.lit(None).cast("bigint")), keep)
 
 
 def stream_movie_chat_state(requests: DataFrame, taste: DataFrame, movie_facts: DataFrame, out: str,
                             idle_timeout: str = "30 days") -> DataFrame:
     """Per (user, movie) movie-chat state: the context (profile and movie
-    facts) fixed at the first message, every turn appended in log order,
-    and the state dropped by a clear event (``DELETE /ai/chat``).  Idle
-    conversations leave the state after ``idle_timeout`` of event time."""
+    facts) fixed at the first message, and every turn in log order.  A clear
+    event (``DELETE /ai/chat``) drops the turns logged before it, whichever
+    arrives first.
+
+    Conversations that get no event for ``idle_timeout`` leave the state.
+    Every state is stored, so one that resumes finds its earlier turns there.
+    """
     from marquee.sources import requests as R
     from marquee.streaming.state import CHAT_OUTPUT, CHAT_STATE, movie_chat_handler
 
@@ -223,11 +247,9 @@ def stream_movie_chat_state(requests: DataFrame, taste: DataFrame, movie_facts:
         .join(profile, "user_id", "left").join(facts, "movie_id", "left")
         .withColumn("context", F.to_json(F.struct(F.col("p").alias("profile"), F.col("f").alias("movie"))))
         .drop("p", "f")
-        .withColumn("event_time", F.col("received_at").cast("timestamp"))
-        .withWatermark("event_time", idle_timeout)
     )
-    updates = events.groupBy("user_id", "movie_id").applyInPandasWithState(
-        movie_chat_handler(idle_timeout), CHAT_OUTPUT, CHAT_STATE, "update", "EventTimeTimeout")
+    updates = _arriving(events, idle_timeout).groupBy("user_id", "movie_id").applyInPandasWithState(
+        movie_chat_handler(), CHAT_OUTPUT, CHAT_STATE, "update", "EventTimeTimeout")
     path = f"{out}/updates"
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -236,7 +258,14 @@ def stream_movie_chat_state(requests: DataFrame, taste: DataFrame, movie_facts:
     run_available(updates.writeStream.outputMode("update").foreachBatch(each), f"{out}/checkpoint")
     spark = requests.sparkSession
     rows = read_batches(spark, path, CHAT_OUTPUT)
-    last = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("batch_id", "version")).alias("v"))
-    return rows.join(last, ["user_id", "movie_id"]).filter(
-        (F.col("batch_id") == F.col("v.batch_id")) & (F.col("version") == F.col("v.version")) & ~F.col("cleared")
-    ).select("user_id", "movie_id", "context", "turns", F.size("turns").alias("turn_count"))
+    key = ["user_id", "movie_id"]
+    cleared = rows.groupBy(*key).agg(F.max("cleared").alias("last_clear"))
+    turns = rows.select(*key, "context", "batch_id", F.explode("turns").alias("turn")).join(cleared, key).filter(
+        F.col("last_clear").isNull() | (F.struct("turn.received_at", "turn.request_id") > F.col("last_clear")))
+    # The first turn's context, as the last batch that held the turn knew it.
+    log_order = F.struct("turn.received_at", "turn.request_id", -F.col("batch_id"))
+    return turns.groupBy(*key).agg(
+        F.min_by("context", log_order).alias("context"), F.array_sort(F.collect_set("turn")).alias("turns"),
+    ).select(*key, "context", F.transform("turns", lambda t: F.struct(
+        *[t[c].alias(c) for c in ("request_id", "received_at", "message", "reply")])).alias("turns"),
+        F.size("turns").alias("turn_count"))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 import support
 from marquee.operators import chat, maintenance, vectors
 from marquee.sources import requests as R
-from marquee.sources.tables import Tables
+from marquee.sources.tables import SCHEMAS, Tables
 from marquee.streaming import streams
 from marquee.streaming.sinks import read_folder_stream
 
@@ -98,10 +100,6 @@ def test_memory_stream_equals_batch(spark):
 
 def test_movie_chat_state_is_dropped_by_a_clear(spark):
     """Made-up request log: two turns, a clear, then one more turn."""
-    import datetime as dt
-
-    from marquee.sources.tables import SCHEMAS
-
     t0 = dt.datetime(2024, 1, 1)
     rows = [
         (1, t0, "POST /ai/chat", 5, 200, '{"user_id": 5, "movie_id": 9, "message": "hi"}', "hello"),
@@ -119,3 +117,58 @@ def test_movie_chat_state_is_dropped_by_a_clear(spark):
     got = streams.stream_movie_chat_state(read_folder_stream(spark, src + "/log", "api_requests"), taste, facts, out)
     state = {(r.user_id, r.movie_id): [t.message for t in r.turns] for r in got.collect()}
     assert state == {(5, 9): ["again"], (6, 9): ["x"]}
+
+
+def _add(spark, src, name, rows):
+    """Append one file of made-up rows to a stream source."""
+    spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(src)
+
+
+def test_guest_session_that_resumes_after_its_timeout_keeps_its_messages(spark):
+    src, out = tempfile.mkdtemp(prefix="marquee-src-"), tempfile.mkdtemp(prefix="marquee-out-")
+    day = dt.datetime(2024, 1, 1)
+
+    def message(number, session, days):
+        return (number, None, session, "user", f"made-up message {number}", None, day + dt.timedelta(days=days))
+
+    for rows in ([message(1, "a", 0), message(2, "a", 400)], [message(3, "b", 900)], [message(4, "a", 901), message(5, "c", 1)],
+                 [message(6, "a", 200)]):
+        _add(spark, src, "chat_messages", rows)
+        got = streams.stream_guest_session_context(read_folder_stream(spark, src, "chat_messages"), out, 3, "1 second")
+        time.sleep(1.5)
+    found = {(r.session_id, r.pos): r.chat_id for r in got.collect()}
+    assert found == {("a", 1): 6, ("a", 2): 2, ("a", 3): 4, ("b", 1): 3, ("c", 1): 5}
+
+
+def test_vectors_that_arrive_late_still_reach_their_message(spark):
+    chats, vecs = tempfile.mkdtemp(prefix="marquee-src-"), tempfile.mkdtemp(prefix="marquee-src-")
+    out = tempfile.mkdtemp(prefix="marquee-out-")
+    t = Tables(spark, support.data_dir(SCALE))
+    t.chat_messages.coalesce(1).write.mode("append").parquet(chats)
+    early = F.col("vector_id") % 2 == 0
+    for part in (t.vectors.filter(early), t.vectors.filter(~early)):
+        part.coalesce(1).write.mode("append").parquet(vecs)
+        got = streams.stream_memory_records(read_folder_stream(spark, chats, "chat_messages"),
+                                            read_folder_stream(spark, vecs, "vectors"), out, "1 second")
+        time.sleep(1.5)
+    _same(got, vectors.build_memory_records(t.chat_messages, vectors.current_vectors(t.vectors)))
+
+
+def test_a_late_clear_drops_only_the_turns_before_it(spark):
+    src, out = tempfile.mkdtemp(prefix="marquee-src-"), tempfile.mkdtemp(prefix="marquee-out-")
+    start = dt.datetime(2024, 1, 1)
+    taste = spark.createDataFrame([(5, "a", None, 0)], "user_id long, username string, preferences string, history_count int")
+    facts = spark.createDataFrame([(9, "Nine")], "movie_id long, title string")
+
+    def event(number, route, days, message=None):
+        text = f', "message": "{message}"' if message else ""
+        return (number, start + dt.timedelta(days=days), route, 5, 200, f'{{"user_id": 5, "movie_id": 9{text}}}', "made-up reply")
+
+    batches = [[event(1, "POST /ai/chat", 0, "old"), event(3, "POST /ai/chat", 200, "kept")], [event(2, "DELETE /ai/chat", 100)],
+               [event(4, "POST /ai/chat", 50, "older")], [event(5, "POST /ai/chat", 150, "late")]]
+    for rows in batches:
+        _add(spark, src, "api_requests", rows)
+        got = streams.stream_movie_chat_state(read_folder_stream(spark, src, "api_requests"), taste, facts, out)
+    (state,) = got.collect()
+    assert [turn.message for turn in state.turns] == ["late", "kept"]
+    assert '"Nine"' in state.context
