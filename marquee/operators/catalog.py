@@ -169,6 +169,20 @@ def movie_context(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame,
     )
 
 
+def movie_facts(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame,
+                franchises: DataFrame) -> DataFrame:
+    """Per movie, everything that predictions and movie chats tell the
+    language model, original title, country and audience reception included."""
+    base = with_genre_string(distinct_movies(movies), movie_genres, genres)
+    return base.join(first_franchise(franchises), "movie_id", "left").select(
+        "movie_id", "title", "original_title",
+        F.coalesce(F.nullif("overview", F.lit("")), F.lit("No overview available.")).alias("overview"),
+        "genres", *[F.coalesce(c, F.lit("")).alias(c) for c in ("language", "country", "age_rating")],
+        "runtime", "release_year", zero_as_null("average_rating"), zero_as_null("popularity_score"),
+        "audience_reception", "media_franchise", "sequel_franchise",
+    )
+
+
 def search_titles(searches: DataFrame, movies: DataFrame) -> DataFrame:
     """Movies whose title contains each search's query, ignoring case.
 

@@ -2,7 +2,7 @@
 
 Each violation is one row ``(table_name, row_key, rule, column_name)``:
 ``row_key`` renders the offending row's key as text.  NOT NULL, length and
-CHECK rules are row filters; UNIQUE rules report each repeated key once;
+CHECK rules are row filters; UNIQUE rules report every row of a repeated key;
 foreign keys are anti-joins against the parent's keys.
 """
 
@@ -97,12 +97,9 @@ def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
             present = F.lit(True)
             for c in cols:
                 present = present & F.col(c).isNotNull()
-            dup = df.filter(present).groupBy(*cols).count().filter(
-                F.col("count") > 1)
-            parts.append(dup.select(
-                F.lit(table).alias("table_name"), _key_text(cols).alias("row_key"),
-                F.lit(kind).alias("rule"), F.lit(",".join(cols)).alias("column_name"),
-            ))
+            repeated = df.filter(present).groupBy(*cols).count().filter(F.col("count") > 1)
+            rows = df.join(repeated, cols, "left_semi")
+            parts.append(_rows(rows, table, kind, ",".join(cols), F.lit(True), key))
         for col, parent, pcol in FOREIGN_KEYS.get(table, []):
             if parent not in tables:
                 continue

@@ -16,7 +16,7 @@ from marquee.operators import (
 )
 from marquee.session import materialize, run_folder
 from marquee.sources import requests as R
-from marquee.sources.tables import Tables, write_snapshot
+from marquee.sources.tables import Tables, write_snapshot, write_together
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -64,6 +64,11 @@ def movie_context(spark: SparkSession, root: str) -> DataFrame:
     return catalog.movie_context(t.movies, t.movie_genres, t.genres, t.franchises)
 
 
+def movie_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return catalog.movie_facts(t.movies, t.movie_genres, t.genres, t.franchises)
+
+
 def search_titles(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     searches = R.search_requests(t.api_requests).filter("problem IS NULL")
@@ -296,13 +301,12 @@ def apply_preference_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erase_user_data(spark: SparkSession, root: str) -> DataFrame:
-    """Erase the requested users' rows; the three snapshots are written under
-    one run folder and published together, then audited."""
+    """Erase the requested users' rows; the three snapshots are written
+    together under one run folder, then audited."""
     t = _t(spark, root)
     ids = R.erase_requests(t.api_requests).filter("problem IS NULL").select("user_id")
     nxt, audit = maintenance.erase_user_data(t.user_preferences, t.watch_history, t.ratings, ids)
-    out = run_folder(spark, "erasure")
-    written = {name: write_snapshot(df, f"{out}/{name}") for name, df in nxt.items()}
+    written = write_together(nxt, run_folder(spark, "erasure"))
     return maintenance.audit_counts(audit, written)
 
 
@@ -417,30 +421,33 @@ def ground_selections(spark: SparkSession, root: str) -> DataFrame:
     return context.ground_selections(answers, matches, search)
 
 
-def _taste(t: Tables) -> DataFrame:
-    return profiles.taste_profile(t.users, t.user_preferences, t.genres, t.watch_history, t.movies,
-                                  t.movie_genres, t.ratings)
+def _taste(t: Tables, requests: DataFrame) -> DataFrame:
+    """Taste profiles of the users who made ``requests``."""
+    asked = requests.select("user_id").distinct()
+    users, preferences, watches, ratings = (
+        df.join(asked, "user_id", "left_semi") for df in (t.users, t.user_preferences, t.watch_history, t.ratings))
+    return profiles.taste_profile(users, preferences, t.genres, watches, t.movies, t.movie_genres, ratings)
 
 
 def prediction_context(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     reqs = R.predict_requests(t.api_requests).filter("problem IS NULL")
-    facts = catalog.movie_context(t.movies, t.movie_genres, t.genres, t.franchises)
-    return context.prediction_context(reqs, _taste(t), facts)
+    facts = catalog.movie_facts(t.movies, t.movie_genres, t.genres, t.franchises)
+    return context.prediction_context(reqs, _taste(t, reqs), facts)
 
 
 def guest_prediction_context(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     reqs = R.guest_predict_requests(t.api_requests).filter("problem IS NULL")
-    facts = catalog.movie_context(t.movies, t.movie_genres, t.genres, t.franchises)
+    facts = catalog.movie_facts(t.movies, t.movie_genres, t.genres, t.franchises)
     return context.guest_prediction_context(reqs, facts)
 
 
 def movie_chat_context(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     reqs = R.movie_chat_requests(t.api_requests).filter("problem IS NULL")
-    latest = history.latest_watches(t.watch_history, t.movies, t.movie_genres, t.genres, t.ratings)
-    return context.movie_chat_context(reqs, _taste(t), t.movies, t.franchises, latest)
+    facts = catalog.movie_facts(t.movies, t.movie_genres, t.genres, t.franchises)
+    return context.movie_chat_context(reqs, _taste(t, reqs), facts)
 
 
 def _retrieval(t: Tables):

@@ -105,3 +105,22 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_together(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write next snapshots that only make sense together.
+
+    The list of tables is written last.  ``read_together`` needs it, so a job
+    that fails half-way leaves nothing that a reader would take for whole.
+    """
+    for name, df in tables.items():
+        write_snapshot(df, f"{folder}/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    write_snapshot(spark.createDataFrame([(name,) for name in tables], "name string").coalesce(1), f"{folder}/complete")
+    return read_together(spark, folder)
+
+
+def read_together(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The snapshots of ``write_together``; fails unless all were written."""
+    names = [row.name for row in spark.read.parquet(f"{folder}/complete").collect()]
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
