@@ -2,9 +2,11 @@
 
 Every node of a page's tree has a density: its characters per tag, adjusted
 for how much of them are links.  The node whose children's densities add up to
-the most holds the article.  The lowest density on the path from the body to
-that node is the threshold for further parts of the article that stand beside
-it.  Parts that name themselves as something else than the article (menus,
+the most stands in the article.  The whole article is the ``article`` or
+``main`` element around that node.  On pages without one it is the node with
+the headlines, paragraphs and sections beside it and beside what encloses it.
+The lowest density on the path from the body to the node is the threshold for
+further parts elsewhere.  Parts that name themselves as something else than the article (menus,
 adverts, comments, forms) are left out before.
 
 The text has one line per block of the page, with white space inside a block
@@ -53,16 +55,22 @@ ASIDE_WORDS = frozenset(
 )
 KEPT_TAGS = frozenset("html body main article h1".split())
 
+# Elements that are text of the article wherever they stand beside it; others
+# need so many characters outside links, which a site's name or legal line lacks.
+TEXT_TAGS = frozenset("h2 h3 h4 h5 h6 p blockquote pre figure ul ol dl table".split())
+SECTION_CHARS = 100
+
 
 class Node:
-    __slots__ = ("name", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total", "holds", "marked")
+    __slots__ = ("name", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total", "holds", "marked", "loose")
 
     def __init__(self, name: str, parent: "Node | None", aside: bool = False):
         self.name, self.parent, self.aside = name, parent, aside
         self.parts: list[Node | str] = []
         self.density = self.total = 0.0
         self.holds = name in KEPT_TAGS
-        self.marked = False
+        self.marked = False  # taken whole
+        self.loose = False  # taken without its inner blocks
 
 
 def parse(page: str) -> Node:
@@ -150,6 +158,31 @@ def _measure(nodes: list[Node]) -> None:
         node.total = sum(part.density for part in inner_blocks(node)) or node.density
 
 
+def _is_text(name: str, chars: int, link_chars: int) -> bool:
+    return 3 * link_chars <= chars and (name in TEXT_TAGS or chars - link_chars >= SECTION_CHARS)
+
+
+def _mark_article(best: Node) -> None:
+    """Mark the whole article that the densest node stands in."""
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    names = [node.name for node in path]
+    found = [at for name in ("article", "main") for at in range(len(path)) if names[at] == name]
+    # Beside an article element only the rest of its main element can be text.
+    last = max(found) if found else len(path)
+    top = max((at for at in found if names[at] == "article"), default=last if found else 0)
+    path[top].marked = True
+    for at in range(top + 1, len(path)):
+        node, below = path[at], path[at - 1]
+        blocks = [part for part in inner_blocks(node) if part is not below]
+        for part in blocks:
+            part.marked = part.name == "h1" or (at <= last and (part.holds or _is_text(part.name, part.chars, part.link_chars)))
+        chars = node.chars - sum(part.chars for part in (below, *blocks))
+        links = node.link_chars - sum(part.link_chars for part in (below, *blocks))
+        node.loose = at <= last and _is_text("", chars, links)
+
+
 def main_text(page: str | None) -> str:
     """The article of one page."""
     root = parse(page or "")
@@ -160,9 +193,13 @@ def main_text(page: str | None) -> str:
     threshold, step = best.density, best
     while step:
         threshold, step = min(threshold, step.density), step.parent
-    best.marked = True
+    _mark_article(best)
     for node in nodes:  # parents first, so the whole of a dense part is taken
-        if node.parent and (node.parent.marked or (node.density >= threshold and not _has(node, best))):
+        if node.parent and (
+            node.parent.marked
+            or (node.parent.loose and node.name in INLINE)
+            or (node.density >= threshold and not _has(node, best))
+        ):
             node.marked = True
 
     blocks, open_block = [], []
@@ -188,7 +225,7 @@ def main_text(page: str | None) -> str:
             elif part.name not in INLINE:
                 close()
             todo.append((part, 0))
-        elif node.marked:
+        elif node.marked or node.loose:
             open_block.append(part)
     return "\n".join(blocks)
 

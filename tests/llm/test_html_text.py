@@ -24,6 +24,32 @@ def test_text_without_an_article_element():
     assert html_text.main_text(page) == "\n".join([LONG.strip(), LONG.strip(), "short"])
 
 
+def test_headline_beside_the_wrapper_of_the_paragraphs():
+    story = f"<h1>A headline of the story</h1><div>{f'<p>{LONG}</p>' * 5}</div>"
+    want = "\n".join(["A headline of the story", *[LONG.strip()] * 5])
+    links = "<div><a href=1>Other story</a> <a href=2>Another one</a></div>"
+    for page in (
+        f"<article>{story}</article>",
+        f"<main>{story}</main>",
+        f"<div>{links}<div>{story}</div></div><div>Our site, all rights reserved</div>",
+        f"<main><h1>A headline of the story</h1>{links}<article>{f'<p>{LONG}</p>' * 5}</article></main>",
+    ):
+        assert html_text.main_text(page) == want
+
+
+def test_sections_of_unequal_density():
+    long, short = "Long part. " * 40, "Short part. " * 17
+    sections = f"<section>{f'<p>{long}</p>' * 3}</section><section>{f'<p>{short}</p>' * 3}</section>"
+    want = "\n".join([*[long.strip()] * 3, *[short.strip()] * 3])
+    for page in (f"<article>{sections}</article>", f"<body><div>{sections}</div></body>", f"<body>{sections}</body>"):
+        assert html_text.main_text(page) == want
+
+
+def test_loose_text_beside_a_dense_part():
+    page = f"<div>{LONG}<b>bold</b><div>{f'<p>{LONG}</p>' * 5}</div></div>"
+    assert html_text.main_text(page) == "\n".join([LONG + "bold", *[LONG.strip()] * 5])
+
+
 def test_odd_pages():
     assert [html_text.main_text(page) for page in (None, "", "<p>", "<!-- x", "<script>x", "<a href='")] == [""] * 5 + ["<a href='"]
     assert html_text.main_text("plain  words") == "plain words"
