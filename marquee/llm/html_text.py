@@ -6,8 +6,10 @@ the most stands in the article.  The whole article is the ``article`` or
 ``main`` element around that node.  On pages without one it is the node with
 the headlines, paragraphs and sections beside it and beside what encloses it.
 The lowest density on the path from the body to the node is the threshold for
-further parts elsewhere.  Parts that name themselves as something else than the article (menus,
-adverts, comments, forms) are left out before.
+further parts elsewhere.  Parts that name themselves as something else than
+the article (menus, adverts, comments, forms) are left out before.  Inside the
+article a name must say so as a whole, or the part must be mostly links: a
+section about search algorithms is no search box.
 
 The text has one line per block of the page, with white space inside a block
 turned into single spaces.  A null or empty page, or one without text, gives an
@@ -27,12 +29,14 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+> | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""",
     re.S | re.X,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style textarea title noscript template iframe svg math object select button".split())
+RAW = frozenset("script style textarea title noscript template iframe svg object select button annotation annotation-xml".split())
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt
+    mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split()
 )
 # Start tags that close an open element of these names.
 CLOSES = {
@@ -53,6 +57,17 @@ ASIDE_WORDS = frozenset(
     cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related replies
     search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that only say what kind of part it is.
+PART_WORDS = frozenset(
+    """area article articles bar block box button buttons container content entry form group header icons inner item items js
+    left link links list main page panel post posts right row section signup site slot stories thread unit wrap wrapper""".split()
+)
+# As the only word of an id, these may as well be what a section is about.
+TOPIC_WORDS = frozenset(
+    """banner cookie cookies consent menu modal navigation newsletter notice popup promo related replies search share sharing
+    social sponsor sponsored subscribe toolbar widget""".split()
+)
+LINE_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())  # often have ids made from their text
 KEPT_TAGS = frozenset("html body main article h1".split())
 
 # Elements that are text of the article wherever they stand beside it; others
@@ -64,7 +79,7 @@ SECTION_CHARS = 100
 class Node:
     __slots__ = ("name", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total", "holds", "marked", "loose")
 
-    def __init__(self, name: str, parent: "Node | None", aside: bool = False):
+    def __init__(self, name: str, parent: "Node | None", aside: int = 0):
         self.name, self.parent, self.aside = name, parent, aside
         self.parts: list[Node | str] = []
         self.density = self.total = 0.0
@@ -73,6 +88,25 @@ class Node:
         self.loose = False  # taken without its inner blocks
 
 
+def _aside(name: str, attributes: str) -> int:
+    """2 if an element says that it is not the article, 1 if only a part of a name does."""
+    if name in KEPT_TAGS:
+        return 0
+    if name in ASIDE_TAGS:
+        return 2
+    hinted, line = 0, name in LINE_TAGS or name in INLINE
+    for kind, *values in MARKS.findall(attributes):
+        for mark in "".join(values).lower().split():
+            words = set(re.split(r"[^a-z]+", mark)) - {""}
+            if ASIDE_WORDS.isdisjoint(words) or (line and kind.lower() == "id"):
+                continue
+            topic = kind.lower() == "id" and len(words) == 1 and words <= TOPIC_WORDS
+            if words <= ASIDE_WORDS | PART_WORDS and not topic:
+                return 2
+            hinted = int(not line)
+    return hinted
+
+
 def parse(page: str) -> Node:
     """The tree of a page; unclosed and misplaced tags are forgiven."""
     root = node = Node("html", None)
@@ -102,9 +136,7 @@ def parse(page: str) -> Node:
                 if name != "tr":
                     break
             over = over.parent
-        marks = {word for groups in MARKS.findall(found["more"]) for word in re.split(r"[^a-z]+", "".join(groups).lower())}
-        aside = name in ASIDE_TAGS or not ASIDE_WORDS.isdisjoint(marks)
-        made = Node(name, node, aside and name not in KEPT_TAGS)
+        made = Node(name, node, _aside(name, found["more"]))
         node.parts.append(made)
         if name not in VOID and not found["more"].endswith("/"):
             node = made
@@ -124,13 +156,17 @@ def _drop_asides(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         if node.holds and node.parent:
             node.parent.holds = True
+    if any(node.aside == 1 for node in nodes):
+        _count(nodes)
+    named = any(node.name in ("article", "main") for node in nodes)
     for node in nodes:
         inside = node.parent
         while inside and inside.name not in ("article", "main"):
             inside = inside.parent
         # What wraps the article is no aside, whatever its name; a header
         # belongs to the article if it stands inside it.
-        if node.parent and ((node.aside and not node.holds) or (node.name in ("header", "head") and not inside)):
+        aside = node.aside == 2 or (node.aside == 1 and ((named and not inside) or 2 * node.link_chars > node.chars))
+        if node.parent and ((aside and not node.holds) or (node.name in ("header", "head") and not inside)):
             node.parent.parts[node.parent.parts.index(node)] = " "
 
 
@@ -139,7 +175,7 @@ def inner_blocks(node: Node) -> list[Node]:
     return [part for part in node.parts if isinstance(part, Node) and part.name not in INLINE]
 
 
-def _measure(nodes: list[Node]) -> None:
+def _count(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         node.chars = sum(len("".join(part.split())) for part in node.parts if isinstance(part, str))
         inner = [part for part in node.parts if isinstance(part, Node)]
@@ -148,6 +184,10 @@ def _measure(nodes: list[Node]) -> None:
         link = node.name == "a"
         node.link_chars = node.chars if link else sum(part.link_chars for part in inner)
         node.link_tags = node.tags if link else sum(part.link_tags + (part.name == "a") for part in inner)
+
+
+def _measure(nodes: list[Node]) -> None:
+    _count(nodes)
     body = nodes[0]
     share = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):

@@ -50,6 +50,23 @@ def test_loose_text_beside_a_dense_part():
     assert html_text.main_text(page) == "\n".join([LONG + "bold", *[LONG.strip()] * 5])
 
 
+def test_parts_whose_names_only_contain_a_word_for_asides():
+    story = f"""<h2 id="related-work">Related <a class="search-word" id="share" href="/w">work</a></h2><section id="search-algorithms"><p>{LONG}</p></section>
+    <p class="share-price">Shares rose.</p><section id="search"><h3 id="menu">Search</h3><p>{LONG}</p></section>
+    <div id="social-history"><p>{LONG}</p></div>"""
+    asides = f"""<div class="related-posts"><p>{LONG}</p></div><ul class="share-buttons"><li>Share</ul><div id="comments"><p>{LONG}</p></div>
+    <div class="ad">{LONG}</div><div id="social-x9"><a href=1>{LONG}</a></div>"""
+    text = LONG.strip()
+    want = "\n".join(["Related work", text, "Shares rose.", "Search", text, text])
+    for page in (f"<article>{story}{asides}</article>", f"<body><div>{story}{asides}</div></body>"):
+        assert html_text.main_text(page) == want
+
+
+def test_formulas_stay_in_their_line():
+    formula = """<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation encoding="application/x-tex">x=1</annotation></semantics></math>"""
+    assert html_text.main_text(f"<article><p>{LONG}So {formula} holds.</p></article>") == LONG + "So x=1 holds."
+
+
 def test_odd_pages():
     assert [html_text.main_text(page) for page in (None, "", "<p>", "<!-- x", "<script>x", "<a href='")] == [""] * 5 + ["<a href='"]
     assert html_text.main_text("plain  words") == "plain words"
