@@ -46,6 +46,10 @@ SCHEMAS: dict[str, str] = {
         "request_id bigint, received_at timestamp_ntz, route string, user_id bigint, "
         "status int, body string, model_output string"
     ),
+    "movie_chat_requests": (
+        "request_id bigint, received_at timestamp_ntz, route string, user_id bigint, "
+        "status int, body string, model_output string"
+    ),
 }
 
 # Key of each table whose exact repeats carry no meaning: two rows with the
@@ -57,6 +61,7 @@ COPY_KEYS: dict[str, list[str]] = {
     "chat_messages": ["chat_id"],
     "vectors": ["vector_id"],
     "api_requests": ["request_id"],
+    "movie_chat_requests": ["request_id"],
 }
 
 

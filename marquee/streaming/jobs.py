@@ -45,11 +45,14 @@ def stream_request_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_movie_chat_state(spark: SparkSession, root: str) -> DataFrame:
+    """Movie chats of the service's log and of their own server's log; a chat
+    may go on, or be cleared, in the other log."""
     from marquee.operators import catalog, profiles
 
     t = Tables(spark, root)
     taste = profiles.taste_profile(t.users, t.user_preferences, t.genres, t.watch_history, t.movies,
                                    t.movie_genres, t.ratings)
     facts = catalog.movie_facts(t.movies, t.movie_genres, t.genres, t.franchises)
-    return streams.stream_movie_chat_state(read_stream(spark, root, "api_requests"), taste, facts,
+    requests = read_stream(spark, root, "api_requests").unionByName(read_stream(spark, root, "movie_chat_requests"))
+    return streams.stream_movie_chat_state(requests, taste, facts,
                                            run_folder(spark, "stream_movie_chat_state"))

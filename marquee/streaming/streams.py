@@ -234,16 +234,17 @@ def stream_movie_chat_state(requests: DataFrame, taste: DataFrame, movie_facts:
     from marquee.sources import requests as R
     from marquee.streaming.state import CHAT_OUTPUT, CHAT_STATE, movie_chat_handler
 
-    chats = R.movie_chat_requests(requests).filter("problem IS NULL").select(
+    chats = R.movie_chat_requests(requests, dedup=False).filter("problem IS NULL").select(
         "request_id", "received_at", "user_id", "movie_id", "message", F.col("model_output").alias("reply"),
         F.lit("turn").alias("kind"))
-    clears = R.movie_chat_clear_requests(requests).filter("problem IS NULL").select(
+    clears = R.movie_chat_clear_requests(requests, dedup=False).filter("problem IS NULL").select(
         "request_id", "received_at", "user_id", "movie_id", F.lit(None).cast("string").alias("message"),
         F.lit(None).cast("string").alias("reply"), F.lit("clear").alias("kind"))
     profile = taste.select("user_id", F.struct("username", "preferences", "history_count").alias("p"))
     facts = movie_facts.select("movie_id", F.struct(*[c for c in movie_facts.columns if c != "movie_id"]).alias("f"))
     events = (
-        chats.unionByName(clears)
+        # Logs of several servers may use the same request ids.
+        chats.unionByName(clears).dropDuplicates(["kind", "request_id", "received_at", "user_id", "movie_id"])
         .join(profile, "user_id", "left").join(facts, "movie_id", "left")
         .withColumn("context", F.to_json(F.struct(F.col("p").alias("profile"), F.col("f").alias("movie"))))
         .drop("p", "f")

@@ -13,7 +13,7 @@ import support
 from marquee.operators import chat, maintenance, vectors
 from marquee.sources import requests as R
 from marquee.sources.tables import SCHEMAS, Tables
-from marquee.streaming import streams
+from marquee.streaming import jobs, streams
 from marquee.streaming.sinks import read_folder_stream
 
 SCALE = "sf0.001"
@@ -119,6 +119,23 @@ def test_movie_chat_state_is_dropped_by_a_clear(spark):
     assert state == {(5, 9): ["again"], (6, 9): ["x"]}
 
 
+def test_movie_chats_of_both_logs_end_at_their_last_clear(spark):
+    root = support.data_dir(SCALE)
+    t = Tables(spark, root)
+    want, last = {}, {}
+    logs = (t.api_requests, t.movie_chat_requests)
+    for row in (row for log in logs for row in R.movie_chat_clear_requests(log).filter("problem IS NULL").collect()):
+        key, at = (row.user_id, row.movie_id), (row.received_at, row.request_id)
+        last[key] = max(last.get(key, at), at)
+    for row in (row for log in logs for row in R.movie_chat_requests(log).filter("problem IS NULL").collect()):
+        key, at = (row.user_id, row.movie_id), (row.received_at, row.request_id)
+        if key not in last or at > last[key]:
+            want.setdefault(key, []).append((*at, row.message))
+    got = jobs.stream_movie_chat_state(spark, root).collect()
+    assert last and {(r.user_id, r.movie_id): [(x.received_at, x.request_id, x.message) for x in r.turns] for r in got} == {
+        key: sorted(turns) for key, turns in want.items()}
+
+
 def _add(spark, src, name, rows):
     """Append one file of made-up rows to a stream source."""
     spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(src)
