@@ -5,16 +5,23 @@ stays; documents that contain benchmark items go; the sources are mixed to
 their target weights, which may repeat documents; and the mix is written as
 token files.  Each stage is stored before the next one reads it, so a lost
 executor never sets the job back further than one stage.
+
+Ids may be null or repeated: rows are told apart by id and text together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.llm import decontaminate, mixing, quality_rules, queries, simhash
 from marquee.llm.tables import stored, table
 
 
+def _row_key(id_column: str = "doc_id") -> Column:
+    """Never null; equal for rows with the same id and text."""
+    return F.xxhash64(id_column, "text")
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that meet the base rules and the current policy."""
     rows = quality_rules.ledger(docs)
@@ -22,14 +29,20 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group."""
-    first = simhash.near_duplicates(docs).where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each group, one without an id only
+    if none has one.  Different texts under one id, or without an id, all stay."""
+    rows = docs.withColumn("_row", _row_key())
+    groups = simhash.near_duplicates(rows, "_row").select(F.col("id").alias("_row"), "component").dropDuplicates(["_row"])
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without a benchmark item."""
-    return decontaminate.without_benchmark(docs, table(spark, folder, "benchmark"))
+    rows = docs.withColumnRenamed("doc_id", "_id").withColumn("doc_id", _row_key("_id"))
+    clean = decontaminate.without_benchmark(rows, table(spark, folder, "benchmark"))
+    return clean.drop("doc_id").withColumnRenamed("_id", "doc_id").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
