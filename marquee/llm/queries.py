@@ -14,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.llm import (
     decontaminate,
+    divergence,
     html_text,
     language,
     line_quality,
     mixing,
     quality_rules,
     repeated_text,
+    secrets,
     simhash,
     token_files,
 )
@@ -114,3 +116,24 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     pages = table(spark, folder, "pages")
     return pages.select("page_id", "url", html_text.extract("html").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document.  Each document counts as a repository of
+    its source."""
+    found = secrets.find_secrets(table(spark, folder, "documents"), repository="doc_id", owner="source")
+    strict = F.filter("spans", lambda span: span.kind.isin(*secrets.STRICT))
+    counts = [F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.STRICT]
+    verdicts = [F.size(F.filter("spans", lambda span: span.verdict == verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")]
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *counts,
+        F.sha2(secrets.as_text(strict).cast("binary"), 256).alias("base_sha256"),
+        secrets.as_text(F.col("spans")).alias("spans"),
+        *verdicts,
+    )
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return divergence.audit(table(spark, folder, "documents"))
