@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.session import shared_dir
+from marquee.session import materialize
 
 ColumnLike = Column | str
 
@@ -66,15 +66,13 @@ def global_rank(
     cols = [_col(c) for c in order_cols]
     # The partition sizes and the rows must come from the same physical
     # partitioning: range bounds are sampled, and a second evaluation could
-    # place rows differently.  A reliable checkpoint (in the shared
-    # checkpoint folder) fixes one partitioning and survives executor loss.
-    shared_dir(spark)
-    tagged = (
+    # place rows differently.  Storing the rows fixes one partitioning and
+    # survives executor loss.
+    tagged = materialize(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_rank_part", F.spark_partition_id())
         .withColumn("_rank_local", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     # monotonically_increasing_id puts the partition index in the upper bits
     # and the position inside the partition in the lower 33.

@@ -1,11 +1,13 @@
 """Blocked nearest-neighbour scoring of sparse or dense vectors.
 
 Rows are split into blocks by a hash of their id.  Every (left block,
-right block) pair becomes one group of ``applyInPandas``; the group builds
-two dense matrices over the terms present in it and multiplies them with
-NumPy.  Only what the caller needs leaves the task: the local top ``k`` per
-row, or the pairs above a threshold, so no all-pairs table is ever shuffled.
-Memory per task is bounded by the block size, not by the data size.
+right block) pair becomes one group of ``applyInPandas``.  A block holds many
+sparse rows, which are small, so each row is copied to few tasks; the group
+turns a chunk of them at a time into dense matrices over the terms present in
+it and multiplies these with NumPy.  Only what the caller needs leaves the
+task: the local top ``k`` per row, or the pairs above a threshold, so no
+all-pairs table is ever shuffled.  Memory per task is bounded by the block and
+chunk sizes, not by the data size.
 
 Vectors are given as ``(id, idx array<int>, w array<double>)`` plus an
 optional ``group`` column: pairs with equal non-null ``group`` are skipped
@@ -26,9 +28,8 @@ from marquee.functions.portable import by_value
 by_value(__name__)
 
 OUT_SCHEMA = "left_id long, right_id long, score double"
-DEFAULT_BLOCK_ROWS = 1024
-# Largest score matrix (cells) a task holds at once: 32 MB of doubles.
-SCORE_CELLS = 1 << 22
+DEFAULT_BLOCK_ROWS = 8192
+CHUNK_ROWS = 1024  # rows that are dense at a time
 
 
 def dense_block_rows(dims: int, budget_bytes: int = 64 << 20, cap: int = 16384) -> int:
@@ -44,108 +45,95 @@ def block_count(n_rows: int, parallelism: int, block_rows: int = DEFAULT_BLOCK_R
     return max(1, min(max(by_size, by_cores), max(n_rows, 1)))
 
 
-def _dense(ids, idxs, ws, cols):
-    mat = np.zeros((len(ids), len(cols)), dtype=np.float64)
-    for r, (ix, w) in enumerate(zip(idxs, ws)):
-        if len(ix):
-            mat[r, np.searchsorted(cols, ix)] = w
-    return mat
-
-
-def _top_rows(scores, row_ids, col_ids, k, out_left, out_right, out_score):
-    """Append, per row, the ``k`` best columns by (score rounded to 10
-    places descending, column id ascending).  Masked cells are -inf."""
-    key = np.round(scores, 10)
-    for r in range(key.shape[0]):
-        row = key[r]
-        valid = np.flatnonzero(row > -np.inf)
-        if valid.size == 0:
-            continue
-        if valid.size > k:
-            kth = np.partition(row[valid], valid.size - k)[valid.size - k]
-            valid = valid[row[valid] >= kth]
-        order = np.lexsort((col_ids[valid], -row[valid]))[:k]
-        chosen = valid[order]
-        out_left.append(np.full(chosen.size, row_ids[r], dtype=np.int64))
-        out_right.append(col_ids[chosen])
-        out_score.append(scores[r, chosen])
+class _Side:
+    """The rows of one side of a group."""
+
+    def __init__(self, rows: pd.DataFrame, cols: np.ndarray, chunk: int):
+        self.ids = rows["id"].to_numpy(np.int64)
+        self.idx, self.w = rows["idx"].to_numpy(), rows["w"].to_numpy()
+        self.cols, self.chunk = cols, chunk
+        self.group = None
+
+    def chunks(self):
+        """Slices of the rows, each with its dense matrix."""
+        for start in range(0, self.ids.size, self.chunk):
+            part = slice(start, start + self.chunk)
+            mat = np.zeros((self.ids[part].size, self.cols.size))
+            for r, (ix, w) in enumerate(zip(self.idx[part], self.w[part])):
+                if len(ix):
+                    mat[r, np.searchsorted(self.cols, ix)] = w
+            yield part, mat
+
+
+def _best(left: np.ndarray, right: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` best entries of every left id: score rounded to
+    10 places descending, then right id."""
+    order = np.lexsort((right, -np.round(score, 10), left))
+    sorted_left = left[order]
+    starts = np.flatnonzero(np.r_[True, sorted_left[1:] != sorted_left[:-1]])
+    rank = np.arange(order.size) - np.repeat(starts, np.diff(np.r_[starts, order.size]))
+    return order[rank < k]
+
+
+def _pairs(left: _Side, right: _Side, k: int | None, threshold: float | None, same_table: bool):
+    """Left ids, right ids and scores of what is kept, one chunk of left rows
+    at a time."""
+    for at, mat in left.chunks():
+        kept = []
+        for other, others in right.chunks():
+            scores = mat @ others.T
+            keep = np.ones(scores.shape, dtype=bool) if threshold is None else scores >= threshold
+            if same_table:
+                keep &= left.ids[at, None] != right.ids[None, other]
+            if left.group is not None:
+                keep &= left.group[at, None] != right.group[None, other]
+            if k is not None and scores.shape[1] > k:
+                # Whatever is rounded to less than the k-th best can't be kept.
+                rounded = np.round(np.where(keep, scores, -np.inf), 10)
+                keep &= rounded >= np.partition(rounded, -k, axis=1)[:, -k, None]
+            r, c = np.nonzero(keep)
+            kept.append((left.ids[at][r], right.ids[other][c], scores[r, c]))
+        found = [np.concatenate(part) for part in zip(*kept)]
+        if k is not None and found[0].size:
+            best = _best(*found, k)
+            found = [part[best] for part in found]
+        yield found
 
 
 def _kernel(k: int | None, threshold: float | None, symmetric: bool):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame({"left_id": [], "right_id": [], "score": []})
         bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
         if symmetric:
-            left = pdf[pdf["block"] == bi].drop_duplicates("id")
-            right = pdf[pdf["block"] == bj].drop_duplicates("id")
+            sides = [pdf[pdf["block"] == b].drop_duplicates("id") for b in (bi, bj)]
         else:
-            left = pdf[pdf["side"] == 0]
-            right = pdf[pdf["side"] == 1]
-        if left.empty or right.empty:
-            return pd.DataFrame({"left_id": [], "right_id": [], "score": []})
-        left = left.sort_values("id")
-        right = right.sort_values("id")
-        cols = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["idx"]] or [np.zeros(0, np.int64)]))
-        lid = left["id"].to_numpy(np.int64)
-        rid = right["id"].to_numpy(np.int64)
-        L = _dense(lid, left["idx"], left["w"], cols)
-        Rm = _dense(rid, right["idx"], right["w"], cols)
-        lgrp = rgrp = None
+            sides = [pdf[pdf["side"] == side] for side in (0, 1)]
+        if sides[0].empty or sides[1].empty:
+            return none
+        cols = np.unique(np.concatenate([np.asarray(x, dtype=np.int64) for x in pdf["idx"]]))
+        left, right = (_Side(rows.sort_values("id"), cols, CHUNK_ROWS) for rows in sides)
         if "grp" in pdf.columns:
-            codes, _ = pd.factorize(pd.concat([left["grp"], right["grp"]], ignore_index=True))
-            lgrp = np.where(left["grp"].isna().to_numpy(), -1, codes[: len(lid)])
-            rgrp = np.where(right["grp"].isna().to_numpy(), -2, codes[len(lid):])
-        outs_l, outs_r, outs_s = [], [], []
-        both = symmetric and bi != bj
-        # Score in chunks of left rows so the score matrix stays small even
-        # for large blocks of low-dimensional vectors.
-        chunk = max(1, SCORE_CELLS // max(1, rid.size))
-        for start in range(0, lid.size, chunk):
-            sl = slice(start, start + chunk)
-            S = L[sl] @ Rm.T
-            mask = np.zeros(S.shape, dtype=bool)
-            if symmetric:
-                mask |= lid[sl, None] == rid[None, :]
-            if lgrp is not None:
-                mask |= lgrp[sl, None] == rgrp[None, :]
-            if threshold is not None:
-                mask |= S < threshold
-            S = np.where(mask, -np.inf, S)
+            codes, _ = pd.factorize(pd.concat([rows.sort_values("id")["grp"] for rows in sides], ignore_index=True))
+            # Rows without a group exclude nothing.
+            left.group, right.group = codes[: left.ids.size], np.where(codes[left.ids.size:] < 0, -2, codes[left.ids.size:])
+        found = list(_pairs(left, right, k, threshold, symmetric))
+        if symmetric and bi != bj:
             if k is None:
-                r, c = np.nonzero(S > -np.inf)
-                outs_l.append(lid[sl][r]); outs_r.append(rid[c]); outs_s.append(S[r, c])
-                if both:
-                    outs_l.append(rid[c]); outs_r.append(lid[sl][r]); outs_s.append(S[r, c])
+                found += [(r, l, s) for l, r, s in found]
             else:
-                _top_rows(S, lid[sl], rid, k, outs_l, outs_r, outs_s)
-        if k is not None and both:
-            chunk_r = max(1, SCORE_CELLS // max(1, lid.size))
-            for start in range(0, rid.size, chunk_r):
-                sl = slice(start, start + chunk_r)
-                S = Rm[sl] @ L.T
-                mask = rid[sl, None] == lid[None, :]
-                if lgrp is not None:
-                    mask |= rgrp[sl, None] == lgrp[None, :]
-                if threshold is not None:
-                    mask |= S < threshold
-                S = np.where(mask, -np.inf, S)
-                _top_rows(S, rid[sl], lid, k, outs_l, outs_r, outs_s)
-        if not outs_l:
-            return pd.DataFrame({"left_id": [], "right_id": [], "score": []})
-        return pd.DataFrame({
-            "left_id": np.concatenate(outs_l).astype(np.int64),
-            "right_id": np.concatenate(outs_r).astype(np.int64),
-            "score": np.concatenate(outs_s).astype(np.float64),
-        })
+                found += _pairs(right, left, k, threshold, symmetric)
+        l, r, s = (np.concatenate(part) for part in zip(*found))
+        return pd.DataFrame({"left_id": l, "right_id": r, "score": s})
 
     return run
 
 
-def _prepare(vectors: DataFrame, has_group: bool) -> DataFrame:
+def _prepare(vectors: DataFrame, has_group: bool, *more: str) -> DataFrame:
     cols = [F.col("id").cast("long").alias("id"), F.col("idx").cast("array<int>").alias("idx"),
             F.col("w").cast("array<double>").alias("w")]
     if has_group:
         cols.append(F.col("group").cast("string").alias("grp"))
-    return vectors.select(*cols)
+    return vectors.select(*cols, *more)
 
 
 def _parallelism(df: DataFrame) -> int:
@@ -162,6 +150,9 @@ def self_pairs(vectors: DataFrame, k: int | None = None, threshold: float | None
     """
     has_group = "group" in vectors.columns
     n = n_rows if n_rows is not None else vectors.count()
+    if k is None:
+        # All pairs of a group leave it together, so it must stay small.
+        block_rows = min(block_rows, CHUNK_ROWS)
     nb = block_count(n, _parallelism(vectors), block_rows)
     rows = _prepare(vectors, has_group).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
     pairs = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).select(
@@ -184,7 +175,7 @@ def cross_pairs(left: DataFrame, right: DataFrame, k: int, threshold: float | No
     rrows = _prepare(right, has_group).withColumn("bj", F.pmod(F.xxhash64("id"), F.lit(br)).cast("int"))
     lrep = lrows.withColumn("bj", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))).withColumn("side", F.lit(0))
     rrep = rrows.withColumn("bi", F.explode(F.sequence(F.lit(0), F.lit(bl - 1)))).withColumn("side", F.lit(1))
-    both = lrep.unionByName(rrep).withColumn("block", F.lit(0))
+    both = lrep.unionByName(rrep)
     return both.groupBy("bi", "bj").applyInPandas(_kernel(k, threshold, symmetric=False), OUT_SCHEMA)
 
 
@@ -201,23 +192,23 @@ def partitioned_pairs(left: DataFrame, right: DataFrame, partition: str, k: int,
                       block_rows: int = DEFAULT_BLOCK_ROWS, threshold: float | None = None) -> DataFrame:
     """Each left row's best ``k`` right rows with the same ``partition`` value.
 
-    Rows are blocked inside each partition value, so one value holding a
-    large share of the rows still spreads over many bounded tasks.
+    Each partition value has its own number of blocks on either side, so a
+    value with a large share of the rows spreads over many bounded tasks, and
+    the rows of all others are not copied for it.
     """
-    biggest = max(
-        (left.groupBy(partition).count().agg(F.max("count")).first()[0] or 0),
-        (right.groupBy(partition).count().agg(F.max("count")).first()[0] or 0),
-    )
-    nb = max(1, math.ceil(biggest / block_rows))
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.col(partition).alias("part")).agg(
+            F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+
+    # Values that only one side has drop out here.
+    counts = blocks(left, "bl").join(blocks(right, "br"), "part")
     has_group = "group" in left.columns and "group" in right.columns
-    extra = [F.col("group").cast("string").alias("grp")] if has_group else []
-    lrows = left.select(F.col("id").cast("long").alias("id"), F.col("idx").cast("array<int>").alias("idx"),
-                        F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"), *extra)
-    rrows = right.select(F.col("id").cast("long").alias("id"), F.col("idx").cast("array<int>").alias("idx"),
-                         F.col("w").cast("array<double>").alias("w"), F.col(partition).alias("part"), *extra)
-    lrep = (lrows.withColumn("bi", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
-            .withColumn("bj", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).withColumn("side", F.lit(0)))
-    rrep = (rrows.withColumn("bj", F.pmod(F.xxhash64("id"), F.lit(nb)).cast("int"))
-            .withColumn("bi", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))).withColumn("side", F.lit(1)))
-    both = lrep.unionByName(rrep).withColumn("block", F.lit(0))
+
+    def placed(rows: DataFrame, side: int, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        parts = _prepare(rows.withColumn("part", F.col(partition)), has_group, "part").join(counts, "part")
+        return (parts.withColumn(own[0], F.pmod(F.xxhash64("id"), F.col(own[1])).cast("int"))
+                .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.col(other[1]) - 1)))
+                .withColumn("side", F.lit(side)).drop("bl", "br"))
+
+    both = placed(left, 0, ("bi", "bl"), ("bj", "br")).unionByName(placed(right, 1, ("bj", "br"), ("bi", "bl")))
     return both.groupBy("part", "bi", "bj").applyInPandas(_kernel(k, threshold, symmetric=False), OUT_SCHEMA)

@@ -72,40 +72,46 @@ def _key_text(cols: list[str]) -> Column:
     return F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in cols])
 
 
-def _rows(df: DataFrame, table: str, rule: str, column: str, cond: Column, key: list[str]) -> DataFrame:
-    return df.filter(cond).select(
-        F.lit(table).alias("table_name"), _key_text(key).alias("row_key"),
-        F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-    )
+def _row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """Rule, column and the condition that breaks it, for all rules that a row
+    meets or breaks by itself."""
+    rules = [("not null", c, F.col(c).isNull()) for c in NOT_NULL.get(table, [])]
+    rules += [(f"length <= {n}", c, F.length(c) > n) for c, n in MAX_LENGTH.get(table, {}).items()]
+    return rules + [(f"check {rule}", rule.split()[0], ~F.expr(rule)) for rule in CHECKS.get(table, [])]
+
+
+def _report(df: DataFrame, table: str, key: list[str], broken: Column) -> DataFrame:
+    """One row for each entry of ``broken``, an array of (rule, column)."""
+    return df.select(F.lit(table).alias("table_name"), _key_text(key).alias("row_key"), F.explode(broken).alias("b")).select(
+        "table_name", "row_key", F.col("b.rule").alias("rule"), F.col("b.column_name").alias("column_name"))
+
+
+def _entry(rule: str, column: str) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"))
 
 
 def validate_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of the declared constraints in the stored tables."""
+    """Every violation of the declared constraints in the stored tables.
+
+    One scan of a table checks all rules that concern single rows."""
     parts = []
     for table, df in tables.items():
         if table not in PRIMARY_KEYS:
             continue
         key = PRIMARY_KEYS[table]
-        for c in NOT_NULL.get(table, []):
-            parts.append(_rows(df, table, "not null", c, F.col(c).isNull(), key))
-        for c, n in MAX_LENGTH.get(table, {}).items():
-            parts.append(_rows(df, table, f"length <= {n}", c, F.length(c) > n, key))
-        for rule in CHECKS.get(table, []):
-            parts.append(_rows(df, table, f"check {rule}", rule.split()[0], ~F.expr(rule), key))
+        broken = F.array(*(F.when(breaks, _entry(rule, column)) for rule, column, breaks in _row_rules(table)))
+        parts.append(_report(df, table, key, F.filter(broken, lambda entry: entry.isNotNull())))
         for cols in [key] + UNIQUE.get(table, []):
             kind = "primary key" if cols == key else "unique"
-            present = F.lit(True)
-            for c in cols:
-                present = present & F.col(c).isNotNull()
-            repeated = df.filter(present).groupBy(*cols).count().filter(F.col("count") > 1)
-            rows = df.join(repeated, cols, "left_semi")
-            parts.append(_rows(rows, table, kind, ",".join(cols), F.lit(True), key))
+            # Rows with a null in the key have no equal.
+            repeated = df.select(*cols).dropna().groupBy(*cols).count().filter(F.col("count") > 1)
+            parts.append(_report(df.join(repeated, cols, "left_semi"), table, key, F.array(_entry(kind, ",".join(cols)))))
         for col, parent, pcol in FOREIGN_KEYS.get(table, []):
             if parent not in tables:
                 continue
             pk = tables[parent].select(F.col(pcol).alias(col)).distinct()
             missing = df.filter(F.col(col).isNotNull()).join(pk, col, "left_anti")
-            parts.append(_rows(missing, table, f"foreign key {parent}", col, F.lit(True), key))
+            parts.append(_report(missing, table, key, F.array(_entry(f"foreign key {parent}", col))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

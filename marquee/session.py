@@ -65,7 +65,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared folder, for results that several later steps read."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once, for results that several later steps read.
+
+    The rows go to a new Parquet folder in the shared folder.  That cuts the
+    lineage, survives lost executors, lets readers skip columns, and tells the
+    planner how large the result is."""
+    folder = run_folder(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
