@@ -20,7 +20,7 @@ def parse(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
     in_list = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), col, F.lit("}")))
-    return F.when(in_list.isNotNull() & in_object.isNotNull(), F.try_parse_json(col))
+    return F.when(in_object.isNotNull(), F.try_variant_get(in_list, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -453,7 +453,8 @@ def movie_chat_context(spark: SparkSession, root: str) -> DataFrame:
 def _retrieval(t: Tables):
     q = _questions(t)
     cur = vectors.current_vectors(t.vectors)
-    search = vectors.semantic_search(q, cur)
+    # Matches, context and answers all read the search, which runs once.
+    search = materialize(vectors.semantic_search(q, cur))
     matches = vectors.hydrate_matches(search, t.movies, t.movie_genres, t.genres)
     recalled = vectors.recall_memories(q, cur, t.chat_messages, threshold=vectors.RECALL_THRESHOLD)
     memory_text = vectors.build_memory_records(t.chat_messages, cur).select("chat_id", "excerpt")
@@ -473,8 +474,8 @@ def retrieval_context(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_assistant_questions(spark: SparkSession, root: str) -> DataFrame:
     """The assistant's batch path: retrieval context, stored model answers,
-    grounded selections; replies are appended to the chat log and the
-    questions become memory records."""
+    grounded selections.  Every question is appended to the chat log, with its
+    reply if there is one, and becomes a memory record."""
     t = _t(spark, root)
     q, cur, search, matches, ctx = _retrieval(t)
     answered = q.join(ctx.select("request_id"), "request_id", "left_semi")
@@ -485,14 +486,15 @@ def answer_assistant_questions(spark: SparkSession, root: str) -> DataFrame:
     base = chat.append_chat_messages(t.chat_messages)
     start = base.agg(F.coalesce(F.max("chat_id"), F.lit(0)).alias("_base"))
     from marquee.functions.ordering import attach_scalars, global_rank
-    ranked = global_rank(answered.select("request_id", "received_at", "user_id", "session_id", "query"),
+    ranked = global_rank(q.filter("problem IS NULL").select("request_id", "received_at", "user_id", "session_id", "query"),
                          [F.col("received_at"), F.col("request_id")], name="n")
-    new = attach_scalars(ranked, start).join(replies, "request_id").join(picks, "request_id", "left")
+    new = attach_scalars(ranked, start)
     question_rows = new.select((F.col("_base") + 2 * F.col("n") - 1).alias("chat_id"), "user_id", "session_id",
                                F.lit("user").alias("role"), F.col("query").alias("message"),
                                F.array().cast("array<bigint>").alias("movie_ids"),
                                F.col("received_at").alias("created_at"), "request_id")
-    reply_rows = new.select((F.col("_base") + 2 * F.col("n")).alias("chat_id"), "user_id", "session_id",
+    answers = new.join(replies, "request_id").join(picks, "request_id", "left")
+    reply_rows = answers.select((F.col("_base") + 2 * F.col("n")).alias("chat_id"), "user_id", "session_id",
                             F.lit("assistant").alias("role"), F.col("reply").alias("message"),
                             F.coalesce("movie_ids", F.array().cast("array<bigint>")).alias("movie_ids"),
                             F.col("received_at").alias("created_at"), "request_id")

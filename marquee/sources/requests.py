@@ -212,52 +212,59 @@ def guest_predict_requests(log: DataFrame, ok_only: bool = True, dedup: bool = T
     return _typed(requests_on(log, GUEST_PREDICT, ok_only, dedup), fields, checks)
 
 
-# Route -> parser, for splitting the whole log.
+# Kind of record -> its parser, for splitting the whole log.
 PARSERS: dict[str, Callable[..., DataFrame]] = {
-    WATCH: watch_requests,
-    RATING: rating_requests,
-    PREFERENCE_ADD: preference_requests,
-    REGISTER: register_requests,
-    ERASE: erase_requests,
-    SEARCH: search_requests,
-    GUEST_RECOMMEND: guest_recommend_requests,
-    PREDICT: predict_requests,
-    GUEST_PREDICT: guest_predict_requests,
-    MOVIE_CHAT: movie_chat_requests,
-    MOVIE_CHAT_CLEAR: movie_chat_clear_requests,
-    ASK: ask_requests,
-    SESSION_DELETE: session_delete_requests,
+    "watch": watch_requests,
+    "rating": rating_requests,
+    "preference": preference_requests,
+    "sign_up": register_requests,
+    "erasure": erase_requests,
+    "title_search": search_requests,
+    "guest_recommendation": guest_recommend_requests,
+    "prediction": predict_requests,
+    "guest_prediction": guest_predict_requests,
+    "movie_chat": movie_chat_requests,
+    "movie_chat_clear": movie_chat_clear_requests,
+    "question": ask_requests,
+    "session_deletion": session_delete_requests,
 }
+ROUTES = [WATCH, RATING, PREFERENCE_ADD, PREFERENCE_CLEAR, REGISTER, ERASE, SEARCH, GUEST_RECOMMEND, PREDICT,
+          GUEST_PREDICT, MOVIE_CHAT, MOVIE_CHAT_CLEAR, ASK, SESSION_DELETE]
+COMMON = ["request_id", "received_at", "route", "status", "signed_in_user_id"]
 
 
 def parse_api_requests(log: DataFrame) -> DataFrame:
-    """Every distinct request, typed by its route, with a verdict.
+    """Every distinct request as a typed record of its kind, with a verdict.
 
-    One row per request_id: its route, status, ``valid`` and ``problem``,
-    and ``record``: the typed body fields as a JSON object.  Rows of routes
-    the service does not know, or whose body is not a usable object, are
-    the quarantine (``valid`` false).
+    One row per request_id: ``kind``, ``valid``, ``problem``, and one struct
+    column per kind, named for it, of which the row's own one is filled.  Rows
+    of routes the service does not know, or whose body lacks a required field,
+    are the quarantine (``valid`` false); they keep their ``body``.
     """
-    # One shuffle: every route parser reads the same de-duplicated log.
+    # One shuffle: every parser reads the same de-duplicated log.
     unique = log.dropDuplicates(["request_id"])
     parts = []
-    for route, parser in PARSERS.items():
+    for kind, parser in PARSERS.items():
         typed = parser(unique, ok_only=False, dedup=False)
-        extra = [c for c in typed.columns
-                 if c not in ("request_id", "received_at", "route", "status", "signed_in_user_id", "problem")]
+        fields = [c for c in typed.columns if c not in (*COMMON, "problem")]
         parts.append(typed.select(
-            "request_id", "received_at", "route", "status", "signed_in_user_id",
-            F.col("problem").isNull().alias("valid"), "problem",
-            F.to_json(F.struct(*extra), {"ignoreNullFields": "false"}).alias("record"),
-        ))
-    known = list(PARSERS) + [PREFERENCE_CLEAR]
-    unknown = (
-        unique.filter(~F.col("route").isin(*known))
-        .select("request_id", "received_at", "route", "status",
-                F.col("user_id").alias("signed_in_user_id"), F.lit(False).alias("valid"),
-                F.lit("unknown route").alias("problem"), F.lit(None).cast("string").alias("record"))
-    )
+            *COMMON, F.lit(kind).alias("kind"), F.col("problem").isNull().alias("valid"), "problem",
+            F.when(F.col("problem").isNull(), F.struct(*fields)).alias(kind)))
+    parts.append(unique.filter(~F.col("route").isin(*ROUTES)).select(
+        "request_id", "received_at", "route", "status", F.col("user_id").alias("signed_in_user_id"),
+        F.lit(None).cast("string").alias("kind"), F.lit(False).alias("valid"), F.lit("unknown route").alias("problem")))
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.unionByName(unknown).withColumnRenamed("signed_in_user_id", "user_id")
+        out = out.unionByName(p, allowMissingColumns=True)
+    bodies = unique.select("request_id", "body")
+    return out.join(bodies, "request_id").withColumn("body", F.when(~F.col("valid"), F.col("body")))
+
+
+def records(parsed: DataFrame, kind: str) -> DataFrame:
+    """The valid records of one kind as a table of their own."""
+    return parsed.filter(F.col("valid") & (F.col("kind") == kind)).select(*COMMON, f"{kind}.*")
+
+
+def quarantine(parsed: DataFrame) -> DataFrame:
+    """The requests that could not be used, and why."""
+    return parsed.filter(~F.col("valid")).select(*COMMON, "problem", "body")

@@ -180,21 +180,20 @@ def stream_memory_records(chats: DataFrame, vector_stream: DataFrame, out: str,
 
 
 def stream_request_quarantine(requests: DataFrame, out: str) -> DataFrame:
-    """Route every request-log row into its typed per-route output or the
-    quarantine, per micro-batch and idempotently."""
+    """Route every request-log row into the typed output of its kind or the
+    quarantine, per micro-batch and idempotently.
+
+    Every kind has its own folder within a micro-batch, so
+    ``requests.records(result, kind)`` reads no other."""
     path = f"{out}/routed"
+    schema = R.parse_api_requests(requests.sparkSession.createDataFrame([], requests.schema)).schema
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        routed = R.parse_api_requests(batch).withColumn(
-            "destination", F.when(F.col("valid"), F.col("route")).otherwise(F.lit("quarantine")))
-        write_batch(routed, path, batch_id)
+        R.parse_api_requests(batch).write.mode("overwrite").partitionBy("kind").parquet(f"{path}/batch_id={batch_id}")
 
     run_available(requests.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    spark = requests.sparkSession
-    rows = read_batches(spark, path, "request_id bigint, received_at timestamp_ntz, route string, status int, "
-                                     "user_id bigint, valid boolean, problem string, record string, "
-                                     "destination string")
-    return rows.dropDuplicates(["request_id"]).drop("batch_id")
+    rows = read_batches(requests.sparkSession, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))
+    return rows.dropDuplicates(["request_id"]).select(*schema.names)
 
 
 def stream_guest_session_context(chats: DataFrame, out: str, keep: int = 10,
