@@ -23,68 +23,49 @@ RATING_STATE_SCHEMA = (
 )
 
 
-def _accept_new(batch: DataFrame, sink: str, batch_id: int, schema: str, key: str = "request_id") -> None:
-    """Append the batch's rows whose ``key`` no earlier batch accepted."""
-    spark = batch.sparkSession
-    earlier = read_batches(spark, sink, schema, before=batch_id).select(key)
-    fresh = batch.dropDuplicates([key]).join(earlier, key, "left_anti")
-    write_batch(fresh, sink, batch_id)
-
-
 def stream_watch_events(requests: DataFrame, watch_history: DataFrame, out: str) -> DataFrame:
     """Continuously accept logged watch requests.
 
-    The stream keeps the accepted requests (one per request_id, whatever
-    batch they arrive in); the viewing table is the stored rows plus the
-    accepted requests numbered in (received_at, request_id) order, so late
-    rows land in the same place as in a batch run.
+    Every batch appends its own requests and reads no earlier ones.  A retried
+    delivery that arrives in another batch is an exact copy, of which the
+    viewing table takes one.  The table is the stored rows plus the accepted
+    requests numbered in (received_at, request_id) order, so late rows land in
+    the same place as in a batch run.
     """
     accepted = f"{out}/accepted"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         rows = R.watch_requests(batch).filter("problem IS NULL").select(
             "request_id", "received_at", "user_id", "movie_id")
-        _accept_new(rows, accepted, batch_id, WATCH_SCHEMA)
+        write_batch(rows, accepted, batch_id)
 
     run_available(requests.writeStream.foreachBatch(each), f"{out}/checkpoint")
     spark = requests.sparkSession
-    return maintenance.append_watch_events(watch_history, read_batches(spark, accepted, WATCH_SCHEMA))
+    requests_ = read_batches(spark, accepted, WATCH_SCHEMA).dropDuplicates(["request_id"])
+    return maintenance.append_watch_events(watch_history, requests_)
 
 
 def stream_rating_upserts(requests: DataFrame, ratings: DataFrame, out: str) -> DataFrame:
     """Continuously merge rating submissions.
 
-    Per (user, movie) the stream stores the ordering position of the last
-    submission (and of the first), so a late submission arriving after a
-    newer one never overwrites it.  Each batch writes a new version of that
-    state from the previous version; a replayed batch rewrites its version.
+    Per (user, movie) every batch stores the ordering position of its last
+    submission, and of its first.  What is written follows the batch, not the
+    table; readers take the last and first of all batches, so a late
+    submission arriving after a newer one never overwrites it, and a replayed
+    batch changes nothing.
     """
-    state_path = f"{out}/pair_state"
+    state_path = f"{out}/pair_changes"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        subs = R.rating_requests(batch).filter("problem IS NULL")
-        pos = F.struct("received_at", "request_id")
-        incoming = subs.groupBy("user_id", "movie_id").agg(
+        changes = R.rating_requests(batch).filter("problem IS NULL").groupBy("user_id", "movie_id").agg(
             F.max(F.struct("received_at", "request_id", "score")).alias("last"),
-            F.min(pos).alias("first"),
+            F.min(F.struct("received_at", "request_id")).alias("first"),
         )
-        prev = read_batches(spark, state_path, RATING_STATE_SCHEMA, before=batch_id)
-        if "batch_id" in prev.columns:
-            latest = prev.agg(F.max("batch_id")).first()[0]
-            prev = prev.filter(F.col("batch_id") == latest).drop("batch_id") if latest is not None else \
-                prev.drop("batch_id")
-        merged = prev.unionByName(incoming).groupBy("user_id", "movie_id").agg(
-            F.max("last").alias("last"), F.min("first").alias("first"))
-        write_batch(merged, state_path, batch_id)
+        write_batch(changes, state_path, batch_id)
 
     run_available(requests.writeStream.foreachBatch(each), f"{out}/checkpoint")
-    spark = requests.sparkSession
-    state = read_batches(spark, state_path, RATING_STATE_SCHEMA)
-    latest = state.agg(F.max("batch_id")).first()[0]
-    if latest is None:
-        return ratings.select("rating_id", "user_id", "movie_id", "score", "rated_at")
-    pairs = state.filter(F.col("batch_id") == latest)
+    pairs = read_batches(requests.sparkSession, state_path, RATING_STATE_SCHEMA).groupBy("user_id", "movie_id").agg(
+        F.max("last").alias("last"), F.min("first").alias("first"))
     # Rebuild one submission per pair for the ordinary merge: the last score
     # at the first submission's position.
     subs = pairs.select("user_id", "movie_id", F.col("last.score").alias("score"),
