@@ -68,13 +68,17 @@ def contained_items(
         F.size("item_shingles").alias("n_shingles"),
         F.size(F.array_intersect("item_shingles", _shingles("words"))).alias("n_shared"),
     )
-    # Merging repeated rows first keeps the filter from moving down into the
+    # Different texts may have the same id; the one that shares most counts.
+    # Merging them first also keeps the filter from moving down into the
     # shingles, where it would split every text many times over.
-    found = shared.dropDuplicates(["doc_id", "item_id"]).withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+    best = F.max(F.struct((F.col("n_shared") / F.col("n_shingles")).alias("containment"), "n_shared", "n_shingles"))
+    found = shared.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
+        "doc_id", "item_id", "best.n_shingles", "best.n_shared", "best.containment"
+    )
     return found.where(F.col("containment") >= threshold)
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item."""
-    leaked = stored(contained_items(docs, benchmark, threshold).select("doc_id").distinct(), "benchmark")
+    leaked = stored(contained_items(docs, benchmark, threshold, text=text).select("doc_id").distinct(), "benchmark")
     return docs.join(small_side(leaked), "doc_id", "left_anti").select(*docs.columns)

@@ -29,7 +29,7 @@ TAG = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+> | <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<more>(?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>""",
     re.S | re.X,
 )
-MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+MARKS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg object select button annotation annotation-xml".split())
@@ -48,6 +48,7 @@ CLOSES = {
     "th": ("td", "th"),
     "option": ("option",),
 }
+CLOSED = frozenset(["p"]).union(*CLOSES.values())
 HOLDERS = frozenset("ul ol dl table select body html".split())  # an implied end doesn't reach past these
 
 # Elements, and words in class, id or role, that are not the article.
@@ -77,13 +78,18 @@ SECTION_CHARS = 100
 
 
 class Node:
-    __slots__ = ("name", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total", "holds", "marked", "loose")
+    __slots__ = ("name", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total", "holds", "inside", "closable", "marked", "loose")
 
     def __init__(self, name: str, parent: "Node | None", aside: int = 0):
         self.name, self.parent, self.aside = name, parent, aside
         self.parts: list[Node | str] = []
         self.density = self.total = 0.0
         self.holds = name in KEPT_TAGS
+        self.inside = parent is not None and (parent.inside or parent.name in ("article", "main"))
+        # Names of the open elements that a later start tag can close.
+        self.closable = parent.closable if parent and name not in HOLDERS else frozenset()
+        if name in CLOSED and name not in self.closable:
+            self.closable |= {name}
         self.marked = False  # taken whole
         self.loose = False  # taken without its inner blocks
 
@@ -130,7 +136,7 @@ def parse(page: str) -> Node:
             continue
         closes = CLOSES.get(name, ()) if name in CLOSES else ("p",) if name not in INLINE else ()
         over = node
-        while closes and over.parent and over.name not in HOLDERS:
+        while not node.closable.isdisjoint(closes) and over.parent and over.name not in HOLDERS:
             if over.name in closes:
                 node = over.parent
                 if name != "tr":
@@ -160,13 +166,10 @@ def _drop_asides(nodes: list[Node]) -> None:
         _count(nodes)
     named = any(node.name in ("article", "main") for node in nodes)
     for node in nodes:
-        inside = node.parent
-        while inside and inside.name not in ("article", "main"):
-            inside = inside.parent
         # What wraps the article is no aside, whatever its name; a header
         # belongs to the article if it stands inside it.
-        aside = node.aside == 2 or (node.aside == 1 and ((named and not inside) or 2 * node.link_chars > node.chars))
-        if node.parent and ((aside and not node.holds) or (node.name in ("header", "head") and not inside)):
+        aside = node.aside == 2 or (node.aside == 1 and ((named and not node.inside) or 2 * node.link_chars > node.chars))
+        if node.parent and ((aside and not node.holds) or (node.name in ("header", "head") and not node.inside)):
             node.parent.parts[node.parent.parts.index(node)] = " "
 
 
@@ -230,15 +233,16 @@ def main_text(page: str | None) -> str:
     nodes = _ordered(root)
     _measure(nodes)
     best = max((node for node in nodes if node.name not in INLINE), key=lambda node: node.total)
-    threshold, step = best.density, best
-    while step:
-        threshold, step = min(threshold, step.density), step.parent
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold, around = min(node.density for node in path), set(map(id, path))
     _mark_article(best)
     for node in nodes:  # parents first, so the whole of a dense part is taken
         if node.parent and (
             node.parent.marked
             or (node.parent.loose and node.name in INLINE)
-            or (node.density >= threshold and not _has(node, best))
+            or (node.density >= threshold and id(node) not in around)
         ):
             node.marked = True
 
@@ -270,12 +274,6 @@ def main_text(page: str | None) -> str:
     return "\n".join(blocks)
 
 
-def _has(node: Node, inner: Node | None) -> bool:
-    while inner and inner is not node:
-        inner = inner.parent
-    return inner is node
-
-
 def extract(page: Column | str) -> Column:
     """The main text of every page of a column."""
 

@@ -65,8 +65,13 @@ def targets(sizes: list[int], weights: list[float], total: float, most: float =
     return given
 
 
-def _draw(id_column: str, seed: int) -> Column:
-    return F.xxhash64(F.col(id_column), F.lit(seed))
+def row_key(id_column: str = "doc_id", text: str = "text") -> Column:
+    """What a document's draw depends on.  Ids may be null or repeated."""
+    return F.xxhash64(id_column, text)
+
+
+def _draw(key: Column, seed: int) -> Column:
+    return F.xxhash64(key, F.lit(seed))
 
 
 def _block(draw: Column, blocks: Column | int) -> Column:
@@ -74,8 +79,8 @@ def _block(draw: Column, blocks: Column | int) -> Column:
 
 
 def word_counts(docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``id``, ``source`` and ``size`` in words of every document."""
-    return docs.select(F.col(id_column).alias("id"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("long").alias("size"))
+    """``id``, ``key``, ``source`` and ``size`` in words of every document."""
+    return docs.select(F.col(id_column).alias("id"), row_key(id_column, text).alias("key"), F.col(source).alias("source"), F.size(words(F.col(text))).cast("long").alias("size"))
 
 
 def _by_source(source: Column, values: dict[str | None, Column], otherwise: Column) -> Column:
@@ -88,7 +93,7 @@ def _by_source(source: Column, values: dict[str | None, Column], otherwise: Colu
 def plan_mix(
     sizes: DataFrame, cycle: tuple[float, ...] = CYCLE, total: float = 1.0, most: float = MOST_PASSES, block_words: int = BLOCK_WORDS, seed: int = SEED
 ) -> list[Share]:
-    """Decide what to take of every source.  ``sizes`` has ``id``, ``source``
+    """Decide what to take of every source.  ``sizes`` has ``key``, ``source``
     and ``size``.  Sources in code point order, null last, weigh ``cycle``,
     repeated; together they get ``total`` times all words."""
     found = sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()
@@ -102,7 +107,7 @@ def plan_mix(
 
     literal = lambda values, kind: {name: F.lit(value).cast(kind) for name, value in values.items()}
     source, nothing = F.col("source"), F.lit(None)
-    dealt = sizes.withColumn("draw", _draw("id", seed)).withColumn("block", _block(F.col("draw"), _by_source(source, literal(blocks, "long"), nothing)))
+    dealt = sizes.withColumn("draw", _draw(F.col("key"), seed)).withColumn("block", _block(F.col("draw"), _by_source(source, literal(blocks, "long"), nothing)))
     rest = _by_source(source, literal(rests, "double"), nothing)
     # The first block of each source that the rest of its target does not fill.
     counts = dealt.groupBy("source", "block").agg(F.sum("size").alias("size"))
@@ -166,12 +171,13 @@ def _permutation(size: int, pick: np.random.Generator) -> tuple[int, int]:
 
 
 def mix(
-    docs: DataFrame, plan: list[Share], id_column: str = "doc_id", source: str = "source", shards: int = SHARDS, seed: int = SEED
+    docs: DataFrame, plan: list[Share], key: Column | None = None, source: str = "source", shards: int = SHARDS, seed: int = SEED
 ) -> DataFrame:
-    """The mixed rows: the columns of ``docs`` plus ``copy`` (which pass a row
-    belongs to) and ``shard``, shuffled within each shard."""
+    """The mixed rows as ``document``, a struct of the columns of ``docs``, with
+    ``copy`` (which pass a row belongs to) and ``shard``, shuffled within each
+    shard.  A shard takes as many blocks as its quota says."""
     if not plan:
-        return docs.limit(0).withColumns({"copy": F.lit(0), "shard": F.lit(0)})
+        return docs.limit(0).select(F.struct("*").alias("document"), F.lit(0).alias("copy"), F.lit(0).alias("shard"))
     units = [share.blocks * share.passes + min(share.blocks, share.cut_block + 1) for share in plan]
     ends = split_quotas(units, shards, seed).cumsum(axis=0)
     pick = np.random.default_rng(seed)
@@ -189,9 +195,8 @@ def mix(
             F.lit(shift).cast("long").alias("shift"),
             F.array(*(F.lit(int(end)).cast("long") for end in ends[:, at])).alias("ends"),
         )
-    kept = [F.col(f"`{name}`") for name in docs.columns]
     share = F.col("_share")
-    rows = docs.select(*kept, _draw(id_column, seed).alias("_draw"), _by_source(F.col(source), settings, F.lit(None)).alias("_share"))
+    rows = docs.select(F.struct("*").alias("document"), _draw(row_key() if key is None else key, seed).alias("_draw"), _by_source(F.col(source), settings, F.lit(None)).alias("_share"))
     rows = rows.withColumn("_block", _block(F.col("_draw"), share.blocks))
     fits = F.coalesce(F.col("_draw") <= share.cut_draw, F.lit(False)) | F.col("_draw").eqNullSafe(share.last_draw)
     once_more = (F.col("_block") < share.cut_block) | ((F.col("_block") == share.cut_block) & fits)
@@ -199,7 +204,7 @@ def mix(
     taken = rows.withColumn("copy", F.explode(F.slice(F.array(*(F.lit(at) for at in range(max(s.passes for s in plan) + 1))), F.lit(1), copies)))
     unit = F.pmod((F.col("copy") * share.blocks + F.col("_block")) * share.step + share.shift, share.units)
     placed = taken.withColumn("shard", F.size(F.filter(share.ends, lambda end: end <= unit)))
-    spread = placed.select(*kept, "copy", "shard", F.xxhash64("_draw", "copy", "shard").alias("_order"))
+    spread = placed.where(F.col("shard") < shards).select("document", "copy", "shard", F.xxhash64("_draw", "copy", "shard").alias("_order"))
     # Split between the shards' rows at random points too, so that the number
     # of tasks follows the data and not the number of shards.
     return spread.repartitionByRange("shard", "_order").sortWithinPartitions("shard", "_order").drop("_order")
@@ -209,4 +214,4 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """Mix documents with the default weights; repeated documents appear once
     for each pass.  Returns the columns of ``docs``."""
     sizes = stored(word_counts(docs), "mix")
-    return mix(docs, plan_mix(sizes, **options)).select(*docs.columns)
+    return mix(docs, plan_mix(sizes, **options)).select("document.*")

@@ -60,9 +60,9 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(table(spark, folder, "documents"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
+def token_digests(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Write a token store and describe what it holds."""
-    store = token_files.write_tokens(docs, tokenizer_path())
+    store = token_files.write_tokens(docs, tokenizer_path(), order=order)
     return token_files.map_documents(docs.sparkSession, store, lambda ids: (zlib.crc32(ids),), "ids_crc32 long")
 
 
@@ -75,9 +75,13 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes of every document."""
     sizes = stored(mixing.word_counts(table(spark, folder, "documents")), "mix")
     plan = mixing.plan_mix(sizes)
-    mixed = mixing.mix(sizes, plan, id_column="id")
-    rows = sizes.withColumn("taken", F.lit(0).cast("long")).union(mixed.select("id", "source", "size", F.col("size").alias("taken")))
-    taken = rows.groupBy("id", "source", "size").agg(F.sum("taken").alias("taken"))
+    mixed = mixing.mix(sizes, plan, key=F.col("key")).select("document.*")
+    row = ["id", "key", "source", "size"]
+    counted = sizes.select(*row, F.lit(1).alias("rows"), F.lit(0).alias("copies")).union(mixed.select(*row, F.lit(0), F.lit(1)))
+    # Repeated rows are taken together, equally often.
+    found = counted.groupBy(*row).agg(F.sum("rows").alias("rows"), F.sum("copies").alias("copies"))
+    each = found.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+    taken = each.withColumn("taken", (F.col("size") * F.col("copies") / F.col("rows")).cast("long"))
     shares = spark.createDataFrame([(s.source, s.size, float(s.target)) for s in plan], "name string, source_size long, target double")
     joined = taken.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("name")))
     return joined.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")

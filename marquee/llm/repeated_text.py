@@ -195,10 +195,10 @@ def _anchor_rows(texts: DataFrame, length: int, size: int) -> DataFrame:
                     )
                     made.append((np.full(len(place), row.text_hash), value.view(np.int64), around.view(np.int64), first, last - first + 1))
                 columns = [np.concatenate(parts) for parts in zip(*made)]
-                ids = batch["id"].iloc[from_ : from_ + 1000].astype("Int64").repeat([len(one[0]) for one in made]).reset_index(drop=True)
+                ids = batch["id"].iloc[from_ : from_ + 1000].repeat([len(one[0]) for one in made]).reset_index(drop=True)
                 yield pd.DataFrame({"id": ids, **dict(zip(("text_hash", "anchor", "around", "first", "n"), columns))})
 
-    return texts.mapInPandas(find, "id long, text_hash long, anchor long, around long, first int, n int")
+    return texts.mapInPandas(find, "id string, text_hash long, anchor long, around long, first int, n int")
 
 
 def _compare(parts: DataFrame, length: int) -> DataFrame:
@@ -217,17 +217,18 @@ def _compare(parts: DataFrame, length: int) -> DataFrame:
                 if row.alone
                 for low, high in _spans(hits[end - n : end], row.first, length)
             ]
-            yield pd.DataFrame(found, columns=["id", "text_hash", "low", "high"]).astype({"id": "Int64"})
+            yield pd.DataFrame(found, columns=["id", "text_hash", "low", "high"])
 
     ordered = parts.repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInPandas(compare, "id long, text_hash long, low int, high int")
+    return ordered.mapInPandas(compare, "id string, text_hash long, low int, high int")
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text", length: int = LENGTH, size: int = ANCHOR) -> DataFrame:
     """Every row of ``docs`` as ``id`` and ``text``, with ``spans``: the byte
-    ranges to remove, in order and apart from one another."""
+    ranges to remove, which may overlap.  The id comes as text, which keeps its
+    value beside null ones."""
     value = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(value).alias("text_hash"), value.alias("text"))
+    texts = docs.select(F.col(id_column).cast("string").alias("id"), F.xxhash64(value).alias("text_hash"), value.alias("text"))
     alike = Window.partitionBy("anchor").orderBy("around")
     found = _anchor_rows(texts, length, size).withColumns(
         {
@@ -269,7 +270,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
                     kept.append(text[at:low])
                     at = high
                 made.append((row.id, len(text), [{"low": low, "high": high} for low, high in spans], b"".join([*kept, text[at:]])))
-            yield pd.DataFrame(made, columns=["id", "n_bytes", "spans", "kept"]).astype({"id": "Int64"})
+            yield pd.DataFrame(made, columns=["id", "n_bytes", "spans", "kept"])
 
-    schema = "id long, n_bytes long, spans array<struct<low: int, high: int>>, kept binary"
-    return repeated_spans(docs, id_column, text, length).mapInPandas(cut, schema)
+    schema = "id string, n_bytes long, spans array<struct<low: int, high: int>>, kept binary"
+    return repeated_spans(docs, id_column, text, length).mapInPandas(cut, schema).withColumn("id", F.col("id").cast("long"))

@@ -60,8 +60,9 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "fingerprint": [fingerprint(value, shingle) for value in batch["text"]]})
 
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInPandas(of, "id long, fingerprint long")
+    # As text, an id keeps its value beside null ones.
+    rows = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text).alias("text"))
+    return rows.mapInPandas(of, "id string, fingerprint long").withColumn("id", F.col("id").cast("long"))
 
 
 def block_masks(max_bits: int = MAX_BITS) -> list[int]:

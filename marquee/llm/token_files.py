@@ -10,7 +10,7 @@ A token store is a folder with two Parquet tables, so that any cluster file
 system can hold it and lost tasks are simply written again:
 
 ``ranks``: ``rank`` and ``token``, the id that the rank stands for.
-``documents``: one row per document in ascending id order over the part files,
+``documents``: one row per document in order over the part files,
 with ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``,
 ``control`` and ``data``.
 
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marquee.llm.tables import stored
 from marquee.session import run_folder
@@ -130,25 +130,36 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def write_tokens(
-    docs: DataFrame, tokenizer: str, folder: str | None = None, id_column: str = "doc_id", text: str = "text", end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer: str,
+    folder: str | None = None,
+    id_column: str = "doc_id",
+    text: str = "text",
+    end_id: int = END_ID,
+    order: list[Column] | None = None,
 ) -> str:
     """Tokenize all rows into a new token store and return its folder.
-    ``tokenizer`` is a tokenizer file that the driver and every executor can open."""
+    ``tokenizer`` is a tokenizer file that the driver and every executor can open.
+    Documents are written by ``order``, or else by their id."""
     folder = folder or run_folder(docs.sparkSession, "tokens")
     kind = encoder(tokenizer).kind
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        order = 0
+        place = 0
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 ids = encoder(tokenizer).encode(part["text"].tolist(), end_id)
-                yield pd.DataFrame({"doc_id": part["doc_id"].astype("Int64"), "place": range(order, order + len(part)), "ids": ids})
-                order += len(part)
-
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = ordered.mapInPandas(encode, "doc_id long, place long, ids binary").withColumn("part", F.spark_partition_id())
+                yield pd.DataFrame({"doc_id": part["doc_id"], "place": range(place, place + len(part)), "ids": ids})
+                place += len(part)
+
+    # Rows with one id, or none, may be many; their texts tell them apart.
+    order = order or [F.col(id_column).cast("long"), F.xxhash64(text)]
+    keys = {f"order_{at}": key for at, key in enumerate(order)}
+    # As text, an id keeps its value beside null ones.
+    rows = docs.select(F.col(id_column).cast("string").alias("doc_id"), F.col(text).alias("text"), *(key.alias(name) for name, key in keys.items()))
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
+    encoded = ordered.mapInPandas(encode, "doc_id string, place long, ids binary").withColumn("part", F.spark_partition_id())
     encoded = stored(encoded, "tokens")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,11 +194,11 @@ def write_tokens(
                 ids = np.frombuffer(row.ids, kind)
                 made.append((row.doc_id, start, len(ids), *pack(rank_of[ids])))
                 start += len(ids)
-            yield pd.DataFrame(made, columns=["doc_id", "start", "n_tokens", "control", "data"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(made, columns=["doc_id", "start", "n_tokens", "control", "data"])
 
-    schema = "doc_id long, start long, n_tokens long, control binary, data binary"
+    schema = "doc_id string, start long, n_tokens long, control binary, data binary"
     whole = encoded.repartitionByRange("part").sortWithinPartitions("part", "place")
-    whole.mapInPandas(rows_of, schema).write.parquet(f"{folder}/documents")
+    whole.mapInPandas(rows_of, schema).withColumn("doc_id", F.col("doc_id").cast("long")).write.parquet(f"{folder}/documents")
     spark = docs.sparkSession
     ranks = pd.DataFrame({"rank": np.arange(len(tokens)), "token": tokens.astype("int64")})
     spark.createDataFrame(ranks, "rank long, token long").coalesce(1).write.parquet(f"{folder}/ranks")
@@ -207,5 +218,6 @@ def map_documents(spark: SparkSession, folder: str, function, schema: str) -> Da
             made = [function(tokens[unpack(row.control, row.data, row.n_tokens)]) for row in batch.itertuples(index=False)]
             yield pd.concat([batch[["doc_id", "start", "n_tokens"]].reset_index(drop=True), pd.DataFrame(made, columns=names)], axis=1)
 
-    documents = spark.read.parquet(f"{folder}/documents")
-    return documents.mapInPandas(read, f"doc_id long, start long, n_tokens long, {schema}")
+    documents = spark.read.parquet(f"{folder}/documents").withColumn("doc_id", F.col("doc_id").cast("string"))
+    found = documents.mapInPandas(read, f"doc_id string, start long, n_tokens long, {schema}")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))

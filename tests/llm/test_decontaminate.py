@@ -38,3 +38,11 @@ def test_pairs_equal_brute_force(spark):
     assert kept.columns == table.columns
     assert {row.doc_id for row in kept.collect()} == set(range(len(docs))) - {at for at, _ in want} | {None}
     assert decontaminate.contained_items(table.limit(0), tests).count() == 0
+
+
+def test_an_item_is_found_whichever_text_of_an_id_holds_it(spark):
+    item, other = " ".join(map(str, range(20))), "0 1 2 3 4 " + "x " * 30
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    for texts in ([item, other], [other, item]):
+        docs = spark.createDataFrame([(1, text) for text in texts], "doc_id long, text string").coalesce(1)
+        assert [(row.doc_id, row.item_id, row.containment) for row in decontaminate.contained_items(docs, items).collect()] == [(1, 7, 1.0)]

@@ -78,3 +78,16 @@ def test_odd_pages():
 def test_column(spark):
     rows = spark.createDataFrame([(1, f"<p>{LONG}"), (1, None)], "page_id long, html string")
     assert [row[0] for row in rows.select(html_text.extract("html")).collect()] == [LONG.strip(), ""]
+
+
+def test_only_whole_attribute_names_count():
+    long = "A sentence of the article that goes on for a while. " * 5
+    page = f'<article><p>{long}</p><div data-id="share-widget"><p>Kept.</p></div><div id="share-widget">Gone</div></article>'
+    assert html_text.main_text(page) == f"{long.strip()}\nKept."
+
+
+def test_deeply_nested_pages_take_linear_time():
+    depth = 50_000
+    start = time.process_time()
+    assert html_text.main_text("<div>" * depth + "Deep inside." + "</div>" * depth) == "Deep inside."
+    assert time.process_time() - start < 20

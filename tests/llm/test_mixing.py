@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from marquee.llm import mixing
+from marquee.llm import mixing, queries
 
 
 def test_targets_are_shared_again():
@@ -33,8 +33,8 @@ def test_sources_come_near_their_targets(spark):
             rows.append((key, " ".join(["w"] * pick.randrange(80)) or None, source))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     plan = mixing.plan_mix(mixing.word_counts(docs), block_words=500)
-    mixed = mixing.mix(docs, plan).collect()
-    assert mixed == mixing.mix(docs, plan).collect()
+    mixed = mixing.mix(docs, plan).select("document.*", "copy", "shard").collect()
+    assert mixed == mixing.mix(docs, plan).select("document.*", "copy", "shard").collect()
     size = {key: len((text or "").split()) for key, text, _ in rows}
     assert {share.source: share.size for share in plan} == {name: sum(size[key] for key, _, source in rows if source == name) for name in sizes}
     for share in plan:
@@ -49,3 +49,30 @@ def test_repeated_rows_and_an_empty_table(spark):
     assert mixing.mix_documents(docs).count() == 3
     assert mixing.mix_documents(docs.limit(0)).columns == docs.columns
     assert mixing.mix_documents(docs.limit(0)).count() == 0
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    rows = [(None, f"w{at} " * 10, "a" if at % 2 else "b") for at in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = mixing.plan_mix(mixing.word_counts(docs), block_words=300)
+    mixed = mixing.mix(docs, plan).groupBy("document.source").count().collect()
+    assert {row.source: 10 * row["count"] for row in mixed} == pytest.approx({share.source: share.target for share in plan}, abs=10)
+
+
+def test_a_shard_takes_what_its_quota_says(spark, monkeypatch):
+    docs = spark.createDataFrame([(at, "w " * 10, "a") for at in range(400)], "doc_id long, text string, source string")
+    plan = mixing.plan_mix(mixing.word_counts(docs), block_words=100)
+    whole = mixing.mix(docs, plan, shards=4).count()
+    split = mixing.split_quotas
+    monkeypatch.setattr(mixing, "split_quotas", lambda *args: split(*args) * [[1], [1], [0], [1]])
+    less = mixing.mix(docs, plan, shards=4).groupBy("shard").count().collect()
+    assert {row.shard for row in less} == {0, 1, 3}
+    assert 0.6 * whole < sum(row["count"] for row in less) < 0.9 * whole
+
+
+def test_repeated_rows_are_reported_one_by_one(spark, tmp_path):
+    rows = [(1, "a b c", "x")] * 2 + [(None, "d e", "x"), (None, "f", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.mix_sources(spark, str(tmp_path)).collect()
+    assert sorted((row.doc_id or 0, row["size"]) for row in found) == [(0, 1), (0, 2), (1, 3), (1, 3)]
+    assert all(row.taken % row["size"] == 0 and row.taken <= 3 * row["size"] for row in found)
