@@ -33,15 +33,16 @@ from marquee.session import run_folder
 
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED = 800_000  # pieces of text whose ids a worker keeps
+REMEMBERED = 2_000_000  # pieces of text whose ids a worker keeps
 
 # A byte-level BPE tokenizer always starts a new token where white space follows
 # other text, so texts can be cut before single spaces.  A cut inside a longer
 # run of white space could split one token in two.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
-# Pieces that can stand one after the other in a text and still start new tokens.
-JOINABLE = re.compile(r" \S(?:.*\S)?", re.S)
+# Pieces that can stand one after the other in a text, with spaces between
+# them, and still start new tokens.
+JOINABLE = re.compile(r"\S(?:.*\S)?", re.S)
 
 # For each control byte, the byte lengths of its four ranks.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -50,7 +51,7 @@ _encoders: dict[str, "Encoder"] = {}
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of pieces it has seen."""
+    """A tokenizer that remembers the ids of pieces that follow a space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -64,22 +65,23 @@ class Encoder:
         self.kind = np.dtype(np.uint16 if len(self.sizes) <= 2**16 else np.uint32)
 
     def plain(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, self.kind).tobytes() for one in found]
 
     def learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces.  Most are tokenized as one text and
         told apart by the bytes that their tokens stand for."""
         joined = [piece for piece in pieces if JOINABLE.fullmatch(piece)]
-        self.known.update(zip(rest := [piece for piece in pieces if not JOINABLE.fullmatch(piece)], self.plain(rest)))
+        rest = [piece for piece in pieces if not JOINABLE.fullmatch(piece)]
+        self.known.update(zip(rest, self.plain([" " + piece for piece in rest])))
         for at in range(0, len(joined), 2000):
             part = joined[at : at + 2000]
-            ids = np.array(self.tokenizer.encode("".join(part), add_special_tokens=False).ids, self.kind)
+            ids = np.frombuffer(self.plain([" " + " ".join(part)])[0], self.kind)
             ends = np.cumsum(self.sizes[ids])
-            wanted = np.cumsum([len(piece.encode()) for piece in part])
+            wanted = np.cumsum([len(piece.encode()) + 1 for piece in part])
             cuts = np.searchsorted(ends, wanted) + 1
             if cuts[-1] != len(ids) or (ends[cuts - 1] != wanted).any():
-                self.known.update(zip(part, self.plain(part)))
+                self.known.update(zip(part, self.plain([" " + piece for piece in part])))
                 continue
             data, low = ids.tobytes(), 0
             for piece, high in zip(part, (self.kind.itemsize * cuts).tolist()):
@@ -88,15 +90,14 @@ class Encoder:
 
     def encode(self, texts: list[str | None], end_id: int = END_ID) -> list[bytes]:
         """The ids of each text, with the end id, as numbers of type ``kind``."""
-        end, cut = self.kind.type(end_id).tobytes(), []
-        for text in texts:
-            first, *rest = (text or "").split(" ") if not INNER_SPACE.search(text or "") else (text,)
-            cut.append([first, *(" " + piece for piece in rest)])
+        end = self.kind.type(end_id).tobytes()
+        cut = [[text or ""] if INNER_SPACE.search(text or "") else (text or "").split(" ") for text in texts]
+        first = self.plain([pieces.pop(0) for pieces in cut])
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
-        self.learn(new)
-        return [b"".join(map(self.known.__getitem__, pieces)) + end for pieces in cut]
+        self.learn(list(set().union(*cut).difference(self.known)))
+        ids = self.known.__getitem__
+        return [b"".join([start, *map(ids, pieces), end]) for start, pieces in zip(first, cut)]
 
 
 def encoder(path: str) -> Encoder:
