@@ -4,7 +4,8 @@ Every node of a page's tree has a density: its characters per tag, adjusted
 for how much of them are links.  The node whose children's densities add up to
 the most stands in the article.  The whole article is the ``article`` or
 ``main`` element around that node.  On pages without one it is the node with
-the headlines, paragraphs and sections beside it and beside what encloses it.
+the headlines, paragraphs and sections beside it and beside what encloses it,
+and with any text between those.
 The lowest density on the path from the body to the node is the threshold for
 further parts elsewhere.  Parts that name themselves as something else than
 the article (menus, adverts, comments, forms) are left out before.  Inside the
@@ -205,6 +206,18 @@ def _is_text(name: str, chars: int, link_chars: int) -> bool:
     return 3 * link_chars <= chars and (name in TEXT_TAGS or chars - link_chars >= SECTION_CHARS)
 
 
+def _wraps_text(node: Node) -> bool:
+    """Whether all text of an element stands in paragraphs, headlines and the like."""
+    todo = [node]
+    for part in todo:
+        if part.name not in TEXT_TAGS:
+            blocks = inner_blocks(part)
+            if part.chars > sum(block.chars for block in blocks):
+                return False
+            todo.extend(blocks)
+    return node.chars > 0 and 3 * node.link_chars <= node.chars
+
+
 def _mark_article(best: Node) -> None:
     """Mark the whole article that the densest node stands in."""
     path = [best]
@@ -220,7 +233,14 @@ def _mark_article(best: Node) -> None:
         node, below = path[at], path[at - 1]
         blocks = [part for part in inner_blocks(node) if part is not below]
         for part in blocks:
-            part.marked = part.name == "h1" or (at <= last and (part.holds or _is_text(part.name, part.chars, part.link_chars)))
+            part.marked = part.name == "h1" or (
+                at <= last and (part.holds or _is_text(part.name, part.chars, part.link_chars) or _wraps_text(part))
+            )
+        if at <= last:
+            beside = inner_blocks(node)
+            taken = [place for place, part in enumerate(beside) if part.marked or part is below]
+            for part in beside[taken[0] : taken[-1]] if taken else ():
+                part.marked |= part is not below and 3 * part.link_chars <= part.chars
         chars = node.chars - sum(part.chars for part in (below, *blocks))
         links = node.link_chars - sum(part.link_chars for part in (below, *blocks))
         node.loose = at <= last and _is_text("", chars, links)

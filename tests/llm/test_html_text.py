@@ -91,3 +91,15 @@ def test_deeply_nested_pages_take_linear_time():
     start = time.process_time()
     assert html_text.main_text("<div>" * depth + "Deep inside." + "</div>" * depth) == "Deep inside."
     assert time.process_time() - start < 20
+
+
+def test_short_parts_in_their_own_wrappers():
+    story = f"<div>{f'<p>{LONG}</p>' * 5}</div>"
+    text = [LONG.strip()] * 5
+    for page, want in (
+        (f"<body><h1>Head</h1><div>A short lead.</div>{story}<div>Our site</div></body>", ["Head", "A short lead.", *text]),
+        (f"<body><div>Our site</div><div><p>A short lead.</p></div>{story}</body>", ["A short lead.", *text]),
+        (f"<div>{story}<div>A line between.</div><div><div><p>An end.</p></div></div></div>", [*text, "A line between.", "An end."]),
+        (f"<div><h1>Head</h1><div><a href=1>Other story</a></div>{story}</div>", ["Head", *text]),
+    ):
+        assert html_text.main_text(page) == "\n".join(want)
