@@ -10,10 +10,12 @@ distances, so only the surroundings of equal anchors need comparing, and those
 of an anchor that occurs once need not.  Surroundings that are equal as a
 whole are repeated as a whole.  The others meet by their anchor, one of each
 kind, and are put in order as suffixes: a mergesort whose comparisons find the
-common extension of two suffixes by binary search over prefix hashes.  Only the
-first string of each run that may repeat takes part.  It is repeated if its
-common extension with a neighbour in that order reaches ``length``; the bytes
-of the whole run confirm it.
+common extension of two suffixes by binary search over prefix hashes.  What a
+suffix shares with its neighbours in that order is the most that it shares with
+any other, so where that is ``length`` bytes or more, all of it is repeated.  The
+bytes are compared before it counts.  A string with a hash of its own has no
+equal, and of strings that follow one another at both places only the first
+takes part, since its extension covers the others.
 """
 
 from __future__ import annotations
@@ -85,7 +87,7 @@ def anchors(text: np.ndarray, length: int = LENGTH, size: int = ANCHOR) -> tuple
     return place[first], hashes[place[first]], first, last
 
 
-def common_extension(prefix: PrefixHashes, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+def common_extension(prefix: PrefixHashes, a: np.ndarray, b: np.ndarray, most: np.ndarray | int) -> np.ndarray:
     """For each pair of suffixes, how many of the first ``most`` bytes agree."""
     low, high = np.zeros(len(a), np.int64), np.full(len(a), most)
     while (low < high).any():
@@ -95,13 +97,16 @@ def common_extension(prefix: PrefixHashes, a: np.ndarray, b: np.ndarray, most: i
     return low
 
 
-def sort_suffixes(text: np.ndarray, prefix: PrefixHashes, starts: np.ndarray, most: int) -> np.ndarray:
-    """``starts`` in the order of the ``most`` bytes that follow them."""
+def sort_suffixes(text: np.ndarray, prefix: PrefixHashes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``starts`` in the order of the bytes from each one to its end, which
+    ``ends`` holds at the place of the start."""
 
     def after(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        rest_a, rest_b = ends[a] - a, ends[b] - b
+        most = np.minimum(rest_a, rest_b)
         same = common_extension(prefix, a, b, most)
         at = np.minimum(same, most - 1)
-        return (same < most) & (text[a + at] > text[b + at])
+        return np.where(same < most, text[a + at] > text[b + at], rest_a > rest_b)
 
     order, width, n = starts.copy(), 1, len(starts)
     while width < n:
@@ -146,17 +151,25 @@ def repeated_starts(text: np.ndarray, starts: np.ndarray, length: int = LENGTH)
     # Where neighbouring starts have neighbouring partners, the first start
     # stands for all of them.
     place, away = starts[index], partner[index] - starts[index]
-    first = np.flatnonzero(np.r_[True, (np.diff(place) != 1) | (np.diff(away) != 0)])
-    ends = np.r_[first[1:], len(index)]
-    heads, others = place[first], partner[index][first]
-    order = sort_suffixes(text, prefix, np.unique(np.r_[heads, others]), length)
-    near = common_extension(prefix, order[:-1], order[1:], length) == length
-    repeated = np.unique(np.concatenate([order[:-1][near], order[1:][near]]))
-    for head, other, low, high, met in zip(heads, others, first, ends, np.isin(heads, repeated)):
-        reach = length + high - low - 1
-        if met and text[head : head + reach].tobytes() == text[other : other + reach].tobytes():
-            found[index[low:high]] = True
-    return found
+    first = np.r_[True, (np.diff(place) != 1) | (np.diff(away) != 0)]
+    # Starts without a gap belong to one piece of text, where a suffix ends.
+    last = np.flatnonzero(np.r_[np.diff(starts) != 1, True])
+    ends = np.zeros(len(text), np.int64)
+    ends[starts] = np.repeat(starts[last] + length, np.diff(last, prepend=-1))
+
+    order = sort_suffixes(text, prefix, np.unique(np.r_[place[first], partner[index][first]]), ends)
+    a, b = order[:-1], order[1:]
+    shared = common_extension(prefix, a, b, np.minimum(ends[a] - a, ends[b] - b))
+    a, b, shared = (values[shared >= length] for values in (a, b, shared))
+    data = text.tobytes()
+    for at, (one, other, n) in enumerate(zip(a.tolist(), b.tolist(), shared.tolist())):
+        if data[one : one + n] != data[other : other + n]:  # equal hashes of different bytes
+            shared[at] = np.argmax(text[one : one + n] != text[other : other + n])
+    covered = np.zeros(len(text) + 1, np.int64)
+    for begin in (a, b):
+        np.add.at(covered, begin, 1)
+        np.add.at(covered, begin + np.maximum(shared - length + 1, 0), -1)
+    return np.cumsum(covered)[starts] > 0
 
 
 def _spans(hits: np.ndarray, offset: int, length: int) -> list[tuple[int, int]]:

@@ -60,6 +60,27 @@ def test_suffixes_are_sorted(n):
     text = pick.integers(97, 99, 2000).astype(np.uint8)
     text[500:900] = text[100:500]
     starts = pick.permutation(1900)[:n]
-    order = repeats.sort_suffixes(text, repeats.PrefixHashes(text), starts, 100)
-    told = [text[at : at + 100].tobytes() for at in order]
+    ends = (np.arange(2000) // 700 + 1) * 700
+    ends[ends > 2000] = 2000
+    order = repeats.sort_suffixes(text, repeats.PrefixHashes(text), starts, ends)
+    told = [text[at : ends[at]].tobytes() for at in order]
     assert told == sorted(told) and sorted(order) == sorted(starts)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_neighbours_in_suffix_order_tell_what_repeats(seed, monkeypatch):
+    pick = np.random.default_rng(seed)
+    pieces = [pick.integers(97, 100, n).astype(np.uint8) for n in pick.integers(12, 90, 30)]
+    for one, other in pick.integers(0, 30, (25, 2)):
+        n = min(len(pieces[one]), len(pieces[other])) - pick.integers(0, 5)
+        pieces[one][-n:] = pieces[other][:n].copy()
+    text, length = np.concatenate(pieces), 12
+    begins = np.cumsum([0, *map(len, pieces)])
+    starts = np.concatenate([np.arange(low, high - length + 1) for low, high in zip(begins, begins[1:])])
+    strings = [text[at : at + length].tobytes() for at in starts]
+    places = Counter(strings)
+    want = [places[string] > 1 for string in strings]
+    assert repeats.repeated_starts(text, starts, length).tolist() == want
+
+    monkeypatch.setattr(repeats, "sort_suffixes", lambda text, prefix, starts, ends: starts)
+    assert repeats.repeated_starts(text, starts, length).tolist() != want
