@@ -24,26 +24,27 @@ def _log_order() -> list[Column]:
     return [F.col("received_at").asc(), F.col("request_id").asc()]
 
 
-def append_watch_events(watch_history: DataFrame, watches: DataFrame) -> DataFrame:
+def append_watch_events(watch_history: DataFrame, watches: DataFrame, ids_after: DataFrame | None = None) -> DataFrame:
     """Stored viewings (exact repeats once) plus one new viewing per valid
-    watch request, ids continuing from the largest stored id."""
+    watch request, ids continuing from the largest stored id, or from the
+    largest in ``ids_after``."""
     stored = watch_history.dropDuplicates(["watchhistory_id"])
     ranked = global_rank(watches.select("request_id", "received_at", "user_id", "movie_id"),
                          _log_order(), name="n")
-    new = attach_scalars(ranked, largest(stored, "watchhistory_id", "_base")).select(
+    new = attach_scalars(ranked, largest(stored if ids_after is None else ids_after, "watchhistory_id", "_base")).select(
         (F.col("_base") + F.col("n")).alias("watchhistory_id"), "user_id", "movie_id",
         F.col("received_at").alias("watched_date"),
     )
     return stored.select("watchhistory_id", "user_id", "movie_id", "watched_date").unionByName(new)
 
 
-def upsert_ratings(ratings: DataFrame, submissions: DataFrame) -> DataFrame:
+def upsert_ratings(ratings: DataFrame, submissions: DataFrame, ids_after: DataFrame | None = None) -> DataFrame:
     """Merge valid rating submissions into the stored ratings.
 
     Per (user, movie) the last submission's score wins.  A stored pair keeps
     its rating_id and rated_at; a new pair takes rated_at from its first
-    submission and an id after the largest stored one, in order of first
-    submission.  Stored pairs without submissions pass through unchanged.
+    submission and an id after the largest stored one (or the largest in
+    ``ids_after``), in order of first submission.  Stored pairs without submissions pass through unchanged.
     Applying the same submissions again gives the same table.
     """
     order = F.struct(F.col("received_at"), F.col("request_id"))
@@ -62,7 +63,7 @@ def upsert_ratings(ratings: DataFrame, submissions: DataFrame) -> DataFrame:
         F.col("first.request_id").alias("request_id"),
     )
     ranked = global_rank(fresh, _log_order(), name="n")
-    new = attach_scalars(ranked, largest(stored, "rating_id", "_base")).select(
+    new = attach_scalars(ranked, largest(stored if ids_after is None else ids_after, "rating_id", "_base")).select(
         (F.col("_base") + F.col("n")).alias("rating_id"), "user_id", "movie_id",
         F.col("new_score").alias("score"), F.col("received_at").alias("rated_at"),
     )
@@ -127,6 +128,51 @@ def audit_counts(audit: DataFrame, snapshots: dict[str, DataFrame]) -> DataFrame
     return out.select("user_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols])
 
 
+def replay_request_log(user_preferences: DataFrame, watch_history: DataFrame, ratings: DataFrame, preferences: DataFrame,
+                       watches: DataFrame, submissions: DataFrame, erasures: DataFrame) -> dict[str, DataFrame]:
+    """The next snapshots of the three tables after all logged changes and
+    erasures, in log order.
+
+    An erasure removes what its user had until then, so only the last one of
+    each user matters: stored rows of erased users go, and of their requests
+    those after it are applied.  Ids of erased rows are not given out again.
+    """
+    at = F.struct("received_at", "request_id")
+    last = erasures.groupBy("user_id").agg(F.max(at).alias("erased_at"))
+
+    def stored(table: DataFrame) -> DataFrame:
+        return table.distinct().join(last.select("user_id"), "user_id", "left_anti").select(*table.columns)
+
+    def later(requests: DataFrame) -> DataFrame:
+        return requests.join(last, "user_id", "left").filter(
+            F.col("erased_at").isNull() | (at > F.col("erased_at"))).drop("erased_at")
+
+    # For preferences an erasure is one more clear.
+    clears = erasures.select("request_id", "received_at", "user_id", F.lit("clear").alias("action"))
+    return {
+        "user_preferences": apply_preference_requests(
+            user_preferences.distinct(), preferences.unionByName(clears, allowMissingColumns=True)),
+        "watch_history": append_watch_events(stored(watch_history), later(watches), ids_after=watch_history),
+        "ratings": upsert_ratings(stored(ratings), later(submissions), ids_after=ratings),
+    }
+
+
+def activity_totals(user_ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Per user: preference, viewing and rating rows, the sum of the scores and
+    the latest viewing; zeros, and null for the latter, without rows."""
+    none = F.lit(0).cast("long")
+    preferences = tables["user_preferences"].groupBy("user_id").agg(F.count(F.lit(1)).alias("preferences"))
+    watches = tables["watch_history"].groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("watches"), F.max("watched_date").alias("last_watched"))
+    ratings = tables["ratings"].groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("ratings"), F.sum("score").alias("score_total"))
+    out = user_ids.select("user_id").distinct()
+    for part in (preferences, watches, ratings):
+        out = out.join(part, "user_id", "left")
+    return out.select("user_id", *[F.coalesce(c, none).alias(c) for c in ("preferences", "watches", "ratings", "score_total")],
+                      "last_watched")
+
+
 def admit_users(users: DataFrame, signups: DataFrame) -> DataFrame:
     """Sign-ups that become accounts.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.ordering import top_per_group
@@ -16,17 +16,16 @@ RECALL_THRESHOLD = 0.7
 EXCERPT_CHARS = 500
 
 
-def current_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The current usable vector of every (namespace, ref_id).
+def is_usable(dimensions: int = DIMENSIONS) -> Column:
+    """The embedding is non-null, ``dimensions`` long and not all zero."""
+    return (F.col("embedding").isNotNull() & (F.size("embedding") == dimensions)
+            & F.exists("embedding", lambda x: x != 0.0))
 
-    Usable: non-null, ``dimensions`` long and not all zero.  The latest
-    embedding wins, ties by the larger vector_id.
-    """
-    usable = vectors.filter(
-        F.col("embedding").isNotNull()
-        & (F.size("embedding") == dimensions)
-        & F.exists("embedding", lambda x: x != 0.0)
-    )
+
+def current_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The current usable vector of every (namespace, ref_id): the latest
+    embedding wins, ties by the larger vector_id."""
+    usable = vectors.filter(is_usable(dimensions))
     latest = usable.groupBy("namespace", "ref_id").agg(
         F.max_by(F.struct("vector_id", "embedded_at", "embedding"), F.struct("embedded_at", "vector_id")).alias("v")
     )
@@ -122,3 +121,38 @@ def semantic_search_approx(questions: DataFrame, current: DataFrame, k: int = SE
     top = approx.approx_top_k(q, m, approx.dense_of(q), approx.dense_of(m), k, n, probe_fraction, dense=True)
     return top.select(F.col("left_id").alias("request_id"), F.col("rank").cast("int").alias("rank"),
                       F.col("right_id").alias("movie_id"), "score")
+
+
+def reconcile_index(vectors: DataFrame, movies: DataFrame, chats: DataFrame) -> DataFrame:
+    """What the vector index needs, per movie and per chat message.
+
+    Every catalog movie needs a vector, and every signed-in user's message with
+    text.  ``action`` is ``keep`` with a usable vector, ``embed`` without one,
+    and ``delete`` for records of what needs none; ``obsolete`` counts the
+    records to remove, and ``vector_id`` is the one to keep.
+    """
+    needed = distinct_movies(movies).select(F.lit("movies").alias("namespace"), F.col("movie_id").alias("ref_id")).unionByName(
+        chats.filter(F.col("user_id").isNotNull() & (F.col("message") != "")).select(
+            F.lit("memories").alias("namespace"), F.col("chat_id").alias("ref_id")).distinct())
+    # Only ids are shuffled, no embeddings.
+    records = vectors.filter(F.col("namespace").isin("movies", "memories")).select(
+        "namespace", "ref_id", "vector_id", "embedded_at", is_usable().alias("usable")).dropDuplicates(["vector_id"])
+    held = records.groupBy("namespace", "ref_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max(F.when(F.coalesce("usable", F.lit(False)), F.struct("embedded_at", "vector_id"))).alias("current"))
+    both = needed.withColumn("needed", F.lit(True)).join(held, ["namespace", "ref_id"], "full_outer")
+    action = F.when(F.col("needed").isNull(), "delete").when(F.col("current").isNull(), "embed").otherwise("keep")
+    keep = F.col("action") == "keep"
+    return both.withColumn("action", action).select(
+        "namespace", "ref_id", "action",
+        (F.coalesce("records", F.lit(0)) - keep.cast("int")).cast("long").alias("obsolete"),
+        F.when(keep, F.col("current.vector_id")).alias("vector_id"))
+
+
+def without_obsolete(vectors: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """The next vectors table: current records of what needs one, each once,
+    and all records of other namespaces."""
+    ours = F.col("namespace").isin("movies", "memories")
+    current = reconciled.filter(F.col("vector_id").isNotNull()).select("vector_id")
+    kept = vectors.filter(ours).join(current, "vector_id", "left_semi").dropDuplicates(["vector_id"])
+    return vectors.filter(~ours).unionByName(kept)

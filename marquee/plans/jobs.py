@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import (
-    candidates, catalog, chat, constraints, context, features, history, maintenance, profiles, recommend,
-    similarity, vectors,
+    audience, candidates, catalog, chat, constraints, context, features, history, maintenance, outcomes, profiles,
+    rating_model, recommend, similarity, vectors,
 )
 from marquee.session import materialize, run_folder
 from marquee.sources import requests as R
@@ -310,6 +310,21 @@ def erase_user_data(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.audit_counts(audit, written)
 
 
+def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
+    """All logged changes and erasures together; the three next snapshots are
+    written as one, and each user's rows in them counted."""
+    t = _t(spark, root)
+    parsers = [R.preference_requests, R.watch_requests, R.rating_requests, R.erase_requests]
+    # Each kind of request is read by several steps.
+    requests = [materialize(parse(t.api_requests).filter("problem IS NULL")) for parse in parsers]
+    stored = [t.user_preferences, t.watch_history, t.ratings]
+    written = write_together(maintenance.replay_request_log(*stored, *requests), run_folder(spark, "replay"))
+    users = stored[0].select("user_id")
+    for rows in stored[1:] + requests:
+        users = users.unionByName(rows.select("user_id"))
+    return maintenance.activity_totals(users, written)
+
+
 def admit_users(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     signups = R.register_requests(t.api_requests).filter("problem IS NULL")
@@ -472,6 +487,16 @@ def retrieval_context(spark: SparkSession, root: str) -> DataFrame:
     return _retrieval(_t(spark, root))[4]
 
 
+def reconcile_vector_index(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the vector index with the catalog and the chat log that session
+    deletions leave, and write the next index."""
+    t = _t(spark, root)
+    dels = R.session_delete_requests(t.api_requests).filter("problem IS NULL")
+    found = materialize(vectors.reconcile_index(t.vectors, t.movies, chat.delete_chat_sessions(t.chat_messages, dels)[0]))
+    write_snapshot(vectors.without_obsolete(t.vectors, found), run_folder(spark, "vectors") + "/vectors")
+    return found.drop("vector_id")
+
+
 def answer_assistant_questions(spark: SparkSession, root: str) -> DataFrame:
     """The assistant's batch path: retrieval context, stored model answers,
     grounded selections.  Every question is appended to the chat log, with its
@@ -520,3 +545,53 @@ def similar_movies_approx(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     m = _model(spark, root)
     return similarity.similar_movies_approx(m.weights, m.vocabulary, m.features, t.movies, n_movies=m.n_documents)
+
+
+# Outcomes and audiences --------------------------------------------------
+
+def attribute_viewings(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return outcomes.attribute_viewings(t.chat_messages, t.watch_history)
+
+
+def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Match predictions beside what users did afterwards, with a summary per
+    predicted answer."""
+    t = _t(spark, root)
+    asked = R.predict_requests(t.api_requests).filter("problem IS NULL")
+    parsed = context.parse_predictions(asked.select("request_id", "movie_id", "model_output"), t.movies)
+    predictions = parsed.select("request_id", "movie_id", "parsed", "prediction", "match_percentage").join(
+        asked.select("request_id", "user_id", F.col("received_at").alias("predicted_at")), "request_id")
+    sent = R.watch_requests(t.api_requests).filter("problem IS NULL")
+    watches = t.watch_history.select("user_id", "movie_id", "watched_date").unionByName(
+        sent.select("user_id", "movie_id", F.col("received_at").alias("watched_date")))
+    submissions = R.rating_requests(t.api_requests).filter("problem IS NULL")
+    out = run_folder(spark, "prediction_outcomes")
+    found = write_snapshot(outcomes.evaluate_predictions(predictions, watches, t.ratings, submissions), f"{out}/outcomes")
+    write_snapshot(outcomes.prediction_summary(found), f"{out}/summary")
+    return found
+
+
+def backtest_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations from earlier history against later viewings, with a
+    summary per recommender."""
+    t = _t(spark, root)
+    out = run_folder(spark, "backtest")
+    found = write_snapshot(outcomes.backtest_recommendations(
+        t.watch_history, t.ratings, t.movies, _table(spark, root, 10), _model(spark, root).features), f"{out}/results")
+    write_snapshot(outcomes.backtest_summary(found), f"{out}/summary")
+    return found
+
+
+def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Learn users' tastes from their ratings; write the test's predictions and
+    errors, and ten picks per user."""
+    t = _t(spark, root)
+    out = run_folder(spark, "rating_model")
+    tables = rating_model.predict_ratings(t.ratings, t.watch_history, t.movies)
+    return {name: write_snapshot(df, f"{out}/{name}") for name, df in tables.items()}["predictions"]
+
+
+def also_watched(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return audience.also_watched(t.watch_history, t.movies)

@@ -17,6 +17,11 @@ def stream_watch_events(spark: SparkSession, root: str) -> DataFrame:
                                        run_folder(spark, "stream_watch_events"))
 
 
+def stream_trending_movies(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_trending_movies(read_stream(spark, root, "watch_history"), Tables(spark, root).movies,
+                                          run_folder(spark, "stream_trending_movies"))
+
+
 def stream_rating_upserts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return streams.stream_rating_upserts(read_stream(spark, root, "api_requests"), t.ratings,

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators import maintenance, vectors
+from marquee.operators import audience, maintenance, vectors
 from marquee.operators.chat import session_tail
 from marquee.sources import requests as R
 from marquee.streaming.sinks import read_batches, run_available, write_batch
 
 WATCH_SCHEMA = "request_id bigint, received_at timestamp_ntz, user_id bigint, movie_id bigint"
+VIEWER_DAY_SCHEMA = "user_id bigint, movie_id bigint, day date"
 RATING_STATE_SCHEMA = (
     "user_id bigint, movie_id bigint, last struct<received_at:timestamp_ntz,request_id:bigint,score:int>, "
     "first struct<received_at:timestamp_ntz,request_id:bigint>"
@@ -45,6 +46,22 @@ def stream_watch_events(requests: DataFrame, watch_history: DataFrame, out: str)
     return maintenance.append_watch_events(watch_history, requests_)
 
 
+def stream_trending_movies(watch_history: DataFrame, movies: DataFrame, out: str) -> DataFrame:
+    """Daily lists of the movies that most users viewed in the last seven days.
+
+    Every batch adds who viewed what on which day, and reads no earlier ones.
+    The lists are made from all of them, so late viewings count on their own
+    days, and repeated ones once, in whatever batch they arrive.
+    """
+    days = f"{out}/viewer_days"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(audience.viewer_days(batch), days, batch_id)
+
+    run_available(watch_history.writeStream.foreachBatch(each), f"{out}/checkpoint")
+    return audience.trending_movies(read_batches(watch_history.sparkSession, days, VIEWER_DAY_SCHEMA), movies)
+
+
 def stream_rating_upserts(requests: DataFrame, ratings: DataFrame, out: str) -> DataFrame:
     """Continuously merge rating submissions.
 

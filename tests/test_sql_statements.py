@@ -17,7 +17,9 @@ ODD_QUERIES = ["catalog_with_genres", "user_history", "session_summaries", "late
                "similar_movies", "semantic_search", "parse_predictions", "ground_selections",
                "recommend_from_history", "franchise_candidates", "search_titles", "cascade_orphans",
                "append_watch_events", "delete_chat_sessions", "session_tail", "preference_match_score",
-               "build_memory_records", "movie_features", "load_catalog"]
+               "build_memory_records", "movie_features", "load_catalog", "attribute_viewings", "also_watched",
+               "evaluate_predictions", "replay_request_log", "reconcile_vector_index", "stream_trending_movies",
+               "backtest_recommendations"]
 
 
 def _check(spark, scale, name):
