@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,9 @@ NEIGHBOURS = 20
 MIN_SHARED = 5
 TRENDING = 10
 TRENDING_DAYS = 7
-# Bounds of one task's work at a time: (user, movie) pairs, and counters.
+# Bounds of what a task holds at a time: (user, movie) pairs, and counters.
 CHUNK_PAIRS = 1_000_000
+TASK_PAIRS = 400_000  # (user, movie) pairs for each task
 COUNTERS = 8_000_000
 
 
@@ -81,7 +83,8 @@ def also_watched(watch_history: DataFrame, movies: DataFrame, k: int = NEIGHBOUR
     # A movie with fewer viewers can't share enough of them.
     viewers = materialize(pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
                           .filter(F.col("viewers") >= min_shared))
-    n = int(watch_history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every task gives its own counts, so there are no more tasks than needed.
+    n = math.ceil(pairs.count() / TASK_PAIRS) or 1
     lists = (pairs.join(viewers, "movie_id", "left_semi").repartition(n, "user_id")
              .groupBy("user_id").agg(F.collect_list("movie_id").alias("viewed")).filter(F.size("viewed") > 1))
     shared = lists.select("viewed").mapInPandas(_shared_viewers, "a bigint, b bigint, shared bigint").groupBy("a", "b").agg(
