@@ -83,10 +83,11 @@ def also_watched(watch_history: DataFrame, movies: DataFrame, k: int = NEIGHBOUR
     # A movie with fewer viewers can't share enough of them.
     viewers = materialize(pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
                           .filter(F.col("viewers") >= min_shared))
-    # Every task gives its own counts, so there are no more tasks than needed.
+    # Every task gives its own counts, so there are no more tasks than needed,
+    # however many partitions the shuffle has.
     n = math.ceil(pairs.count() / TASK_PAIRS) or 1
-    lists = (pairs.join(viewers, "movie_id", "left_semi").repartition(n, "user_id")
-             .groupBy("user_id").agg(F.collect_list("movie_id").alias("viewed")).filter(F.size("viewed") > 1))
+    lists = (pairs.join(viewers, "movie_id", "left_semi")
+             .groupBy("user_id").agg(F.collect_list("movie_id").alias("viewed")).filter(F.size("viewed") > 1).coalesce(n))
     shared = lists.select("viewed").mapInPandas(_shared_viewers, "a bigint, b bigint, shared bigint").groupBy("a", "b").agg(
         F.sum("shared").alias("shared")).filter(F.col("shared") >= min_shared)
     scored = (
