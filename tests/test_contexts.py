@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+import support
 from marquee.operators import context, profiles
 from marquee.operators.catalog import movie_facts
 from marquee.operators.constraints import validate_constraints
@@ -62,3 +63,12 @@ def test_joint_snapshots_are_read_only_when_all_are_written(spark):
         read_together(spark, f"{folder}/half")
     written = write_together({"a": spark.range(3), "b": spark.range(4)}, f"{folder}/whole")
     assert {name: df.count() for name, df in written.items()} == {"a": 3, "b": 4}
+
+
+def test_long_histories_are_joined_last(spark):
+    """No copy of a user's history is shuffled for the other join."""
+    from marquee.plans import jobs
+
+    plan = jobs.prediction_context(spark, support.data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    last = next(line for line in plan.splitlines() if "Join LeftOuter" in line)
+    assert "user_id" in last and "movie_id" not in last
