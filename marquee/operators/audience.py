@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.ordering import top_per_group
+from marquee.functions.ordering import global_rank, top_per_group
 from marquee.functions.portable import by_value
 from marquee.operators.catalog import distinct_movies
 from marquee.session import materialize
@@ -21,50 +21,51 @@ NEIGHBOURS = 20
 MIN_SHARED = 5
 TRENDING = 10
 TRENDING_DAYS = 7
-# Bounds of what a task holds at a time: (user, movie) pairs, and counters.
-CHUNK_PAIRS = 1_000_000
-TASK_PAIRS = 400_000  # (user, movie) pairs for each task
+TASK_PAIRS = 400_000  # (user, movie) pairs that are worth a task of their own
+# Bounds of what a task works on at a time: list entries, and counters.
+CHUNK_PAIRS = 8_000_000
 COUNTERS = 8_000_000
 
 
-def _shared_in_chunk(lists: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-    """How many of the given users viewed both movies, for pairs of movies."""
-    movies, code = np.unique(np.concatenate(lists), return_inverse=True)
+def _shared_in_chunk(lists: list[np.ndarray], block: int = 0, blocks: int = 1, min_shared: int = 1) -> Iterator[pd.DataFrame]:
+    """How many of the given users viewed both movies, for pairs of movies whose
+    first one, the smaller number, belongs to ``block``."""
     length = np.array([len(x) for x in lists])
-    start = np.cumsum(length) - length
-    user = np.repeat(np.arange(length.size), length)
-    by_movie = np.argsort(code, kind="stable")
-    code_of, user_of = code[by_movie], user[by_movie]
-    first = np.searchsorted(code_of, np.arange(movies.size + 1))
-    work = np.r_[0, np.cumsum(length[user_of])]  # list entries read before each pair
-    done, n = 0, movies.size
-    while done < n:
-        # As many movies as fit the counters; at least one.
-        end = int(np.searchsorted(work[first], work[first[done]] + COUNTERS, side="right")) - 1
-        end = min(max(end, done + 1), done + max(1, COUNTERS // n), n)
-        rows = slice(first[done], first[end])
-        reps = length[user_of[rows]]
-        before = np.cumsum(reps) - reps
-        other = code[np.arange(reps.sum()) + np.repeat(start[user_of[rows]] - before, reps)]
-        mine = np.repeat(code_of[rows], reps)
-        later = other > mine
-        counts = np.bincount((mine[later] - done) * n + other[later])
-        hit = np.flatnonzero(counts)
-        yield pd.DataFrame({"a": movies[done + hit // n], "b": movies[hit % n], "shared": counts[hit]})
-        done = end
-
-
-def _shared_viewers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held, size = [], 0
-    for batch in batches:
-        for viewed in batch["viewed"]:
-            held.append(np.asarray(viewed, dtype=np.int64))
-            size += len(viewed)
-            if size >= CHUNK_PAIRS:
-                yield from _shared_in_chunk(held)
-                held, size = [], 0
-    if held:
-        yield from _shared_in_chunk(held)
+    start, viewed = np.cumsum(length) - length, np.concatenate(lists)
+    n = int(viewed.max()) + 1
+    entry = np.flatnonzero(viewed % blocks == block)
+    entry = entry[np.argsort(viewed[entry], kind="stable")]
+    movie, user = viewed[entry], np.searchsorted(start, entry, side="right") - 1
+    work = np.r_[0, np.cumsum(length[user])]  # list entries read before each viewer
+    movies, first = np.unique(movie, return_index=True)
+    first = np.r_[first, movie.size]
+    held = max(1, COUNTERS // n)  # movies that are counted at a time
+    for low in range(0, movies.size, held):
+        mine = movies[low: low + held]
+        counts, at, end = np.zeros(mine.size * n, dtype=np.int64), first[low], first[low + mine.size]
+        while at < end:
+            stop = int(np.searchsorted(work, work[at] + CHUNK_PAIRS, side="right")) - 1
+            stop = min(max(stop, at + 1), end)
+            reps = length[user[at:stop]]
+            other = viewed[np.arange(reps.sum()) + np.repeat(start[user[at:stop]] - (np.cumsum(reps) - reps), reps)]
+            row = np.repeat(np.searchsorted(mine, movie[at:stop]), reps)
+            counts += np.bincount(row * n + other, minlength=counts.size)
+            at = stop
+        hit = np.flatnonzero(counts >= min_shared)
+        one, other = mine[hit // n], hit % n
+        later = other > one
+        yield pd.DataFrame({"a": one[later], "b": other[later], "shared": counts[hit[later]]})
+
+
+def _shared_viewers(blocks: int, min_shared: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lists, block = [], 0
+        for batch in batches:
+            block = int(batch["block"].iloc[0])
+            lists.extend(np.asarray(viewed, dtype=np.int32) for viewed in batch["viewed"])
+        yield from _shared_in_chunk(lists, block, blocks, min_shared)
+
+    return run
 
 
 def also_watched(watch_history: DataFrame, movies: DataFrame, k: int = NEIGHBOURS,
@@ -73,31 +74,30 @@ def also_watched(watch_history: DataFrame, movies: DataFrame, k: int = NEIGHBOUR
 
     The score of two movies is their number of shared viewers over the root of
     the product of their viewer counts; pairs with fewer than ``min_shared``
-    shared viewers are left out.  A user's list is no longer than the catalog,
-    and users are counted in chunks, so neither a heavy user nor a blockbuster
-    fills a task; only counts per pair of movies and chunk are shuffled.
+    shared viewers are left out.  The movies are dealt into blocks, and every
+    block gets the lists of its viewers.  So a task knows all viewers of its
+    movies, and only pairs with enough shared viewers leave it.
     """
     known = distinct_movies(movies).select("movie_id")
     pairs = watch_history.select("user_id", "movie_id").distinct().join(known, "movie_id", "left_semi")
     pairs = materialize(pairs)
     # A movie with fewer viewers can't share enough of them.
-    viewers = materialize(pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers"))
-                          .filter(F.col("viewers") >= min_shared))
-    # Every task gives its own counts, so there are no more tasks than needed,
-    # however many partitions the shuffle has.
-    n = math.ceil(pairs.count() / TASK_PAIRS) or 1
-    lists = (pairs.join(viewers, "movie_id", "left_semi")
-             .groupBy("user_id").agg(F.collect_list("movie_id").alias("viewed")).filter(F.size("viewed") > 1).coalesce(n))
-    shared = lists.select("viewed").mapInPandas(_shared_viewers, "a bigint, b bigint, shared bigint").groupBy("a", "b").agg(
-        F.sum("shared").alias("shared")).filter(F.col("shared") >= min_shared)
-    scored = (
-        shared.join(viewers.select(F.col("movie_id").alias("a"), F.col("viewers").alias("va")), "a")
-        .join(viewers.select(F.col("movie_id").alias("b"), F.col("viewers").alias("vb")), "b")
-        .withColumn("score", F.round(F.col("shared") / F.sqrt(F.col("va").cast("double") * F.col("vb")), 10))
-    )
+    viewers = pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("viewers")).filter(F.col("viewers") >= min_shared)
+    viewers = materialize(global_rank(viewers, ["movie_id"], name="no").withColumn("no", (F.col("no") - 1).cast("int")))
+    cores = watch_history.sparkSession.sparkContext.defaultParallelism
+    blocks = min(math.ceil(pairs.count() / TASK_PAIRS) or 1, 4 * cores)
+    lists = pairs.join(viewers, "movie_id").groupBy("user_id").agg(F.collect_list("no").alias("viewed")).filter(F.size("viewed") > 1)
+    dealt = lists.select("viewed", F.explode(F.array_distinct(F.transform("viewed", lambda x: x % blocks))).alias("block"))
+    shared = dealt.groupBy("block").applyInPandas(_shared_viewers(blocks, max(min_shared, 1)), "a int, b int, shared bigint")
+
+    def side(no: str, movie: str, count: str) -> DataFrame:
+        return viewers.select(F.col("no").alias(no), F.col("movie_id").alias(movie), F.col("viewers").alias(count))
+
+    scored = shared.join(side("a", "one", "va"), "a").join(side("b", "other", "vb"), "b").withColumn(
+        "score", F.round(F.col("shared") / F.sqrt(F.col("va").cast("double") * F.col("vb")), 10))
     both = scored.withColumn("way", F.explode(F.array(
-        F.struct(F.col("a").alias("movie_id"), F.col("b").alias("neighbor_id")),
-        F.struct(F.col("b").alias("movie_id"), F.col("a").alias("neighbor_id")))))
+        F.struct(F.col("one").alias("movie_id"), F.col("other").alias("neighbor_id")),
+        F.struct(F.col("other").alias("movie_id"), F.col("one").alias("neighbor_id")))))
     top = top_per_group(both.select("way.*", "shared", "score"), ["movie_id"],
                         [F.col("score").desc(), F.col("neighbor_id")], k, name="rank")
     return top.select("movie_id", F.col("rank").cast("int").alias("rank"), "neighbor_id", "shared", "score")

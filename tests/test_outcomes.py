@@ -159,3 +159,17 @@ def test_shared_tastes_are_learned_and_picked(spark, tastes):
 def test_rating_model_on_no_ratings(spark):
     found = rating_model.predict_ratings(_table(spark, "ratings", []), _table(spark, "watch_history", []), _movies(spark, [1]))
     assert found["predictions"].count() == 0 and found["picks"].count() == 0
+
+
+def test_only_pairs_with_enough_shared_viewers_leave_a_task():
+    import numpy as np
+    import pandas as pd
+
+    # Movies 0 and 1 share three viewers; every other pair shares one at most.
+    lists = [[0, 1, 2], [0, 1, 3], [0, 1, 4], [2, 5]]
+    found = []
+    for block in (0, 1):
+        batch = pd.DataFrame({"viewed": [np.array(x) for x in lists], "block": block})
+        found += [tuple(map(int, row)) for part in audience._shared_viewers(2, 2)(iter([batch]))
+                  for row in part.itertuples(index=False)]
+    assert found == [(0, 1, 3)]
