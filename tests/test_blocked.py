@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from marquee.operators import approx, blocked
@@ -70,3 +72,27 @@ def test_approximate_search_of_very_few_items(spark, n_items):
     space = approx.dense_of(items)
     rows = approx.approx_top_k(items, items, space, space, 5, n_items, dense=True).collect()
     assert sorted((r.left_id, r.right_id) for r in rows) == [(i, j) for i in range(n_items) for j in range(n_items)]
+
+
+def _group(n, terms=40):
+    """One group of the kernel: two blocks of random vectors of length 1."""
+    draw = np.random.default_rng(5)
+    rows = []
+    for i in range(n):
+        w = draw.random(6) ** 4
+        rows.append((i, np.sort(draw.choice(terms, 6, replace=False)), w / np.sqrt((w ** 2).sum()), i % 2, 0, 1))
+    return pd.DataFrame(rows, columns=["id", "idx", "w", "block", "bi", "bj"])
+
+
+def test_most_pairs_of_a_top_k_are_ruled_out_by_their_bound(monkeypatch):
+    monkeypatch.setattr(blocked, "BOUND_COLUMNS", 24)  # fewer than there are terms
+    scored, plain = [], blocked._scores
+    monkeypatch.setattr(blocked, "_scores", lambda mat, right, r, c: scored.append(r.size) or plain(mat, right, r, c))
+    rows = _group(600)
+    got = pd.concat(blocked._kernel(3, 0.1, True)(iter([rows])))
+    vectors = np.zeros((600, 40))
+    for i, (idx, w) in enumerate(zip(rows["idx"], rows["w"])):
+        vectors[i, idx] = w
+    best = {i: sorted((j for j in range(1 - i % 2, 600, 2)), key=lambda j: -(vectors[i] @ vectors[j]))[:3] for i in range(600)}
+    assert sorted(zip(got["left_id"], got["right_id"])) == sorted((i, j) for i, js in best.items() for j in js)
+    assert sum(scored) < 600 * 300 / 4
