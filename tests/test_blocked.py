@@ -96,3 +96,9 @@ def test_most_pairs_of_a_top_k_are_ruled_out_by_their_bound(monkeypatch):
     best = {i: sorted((j for j in range(1 - i % 2, 600, 2)), key=lambda j: -(vectors[i] @ vectors[j]))[:3] for i in range(600)}
     assert sorted(zip(got["left_id"], got["right_id"])) == sorted((i, j) for i, js in best.items() for j in js)
     assert sum(scored) < 600 * 300 / 4
+
+
+def test_pairs_above_a_threshold_leave_a_task_in_parts(monkeypatch):
+    monkeypatch.setattr(blocked, "CHUNK_ROWS", 10)
+    parts = list(blocked._kernel(None, 0.0, True)(iter([_group(60)])))
+    assert sum(map(len, parts)) == 2 * 30 * 30 and max(map(len, parts)) <= 100
