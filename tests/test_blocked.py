@@ -102,3 +102,13 @@ def test_pairs_above_a_threshold_leave_a_task_in_parts(monkeypatch):
     monkeypatch.setattr(blocked, "CHUNK_ROWS", 10)
     parts = list(blocked._kernel(None, 0.0, True)(iter([_group(60)])))
     assert sum(map(len, parts)) == 2 * 30 * 30 and max(map(len, parts)) <= 100
+
+
+def test_a_query_is_copied_to_a_bounded_number_of_clusters(spark, monkeypatch):
+    monkeypatch.setattr(approx, "MAX_CLUSTERS", 4)
+    asked, plain = [], approx.cluster
+    monkeypatch.setattr(approx, "cluster", lambda items, n: asked.append(n) or plain(items, n))
+    items = spark.createDataFrame([(i, [0, 1], [float(i), 1.0]) for i in range(100)], "id long, idx array<int>, w array<double>")
+    space = approx.dense_of(items)
+    assert approx.approx_top_k(items, items, space, space, 2, 100, dense=True).count() == 200
+    assert asked == [4]
