@@ -112,3 +112,29 @@ def test_a_query_is_copied_to_a_bounded_number_of_clusters(spark, monkeypatch):
     space = approx.dense_of(items)
     assert approx.approx_top_k(items, items, space, space, 2, 100, dense=True).count() == 200
     assert asked == [4]
+
+
+def test_a_score_known_to_be_reached_spares_exact_scores(monkeypatch):
+    monkeypatch.setattr(blocked, "BOUND_COLUMNS", 24)
+    scored, plain = [], blocked._scores
+    monkeypatch.setattr(blocked, "_scores", lambda mat, right, r, c: scored.append(r.size) or plain(mat, right, r, c))
+    rows = _group(600)
+    monkeypatch.setattr(blocked, "BOUND_ROWS", 3)  # nothing is found out from the first rows alone
+    first = pd.concat(blocked._kernel(3, 0.1, True)(iter([rows])))
+    before = sum(scored)
+    scored.clear()
+    again = pd.concat(blocked._kernel(3, 0.1, True)(iter([rows.assign(reached=rows["id"].map(first.groupby("left_id")["score"].min()))])))
+    assert sorted(zip(again["left_id"], again["right_id"])) == sorted(zip(first["left_id"], first["right_id"]))
+    assert sum(scored) < before / 2
+
+
+def test_a_quick_look_changes_no_result(spark, small):
+    rows = [(i, idx, w, str(i), None) for i, idx, w, *_ in _rows(150, 4)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    exact = _plain(rows, rows, 3, 0.2, True)
+    reached = approx.reached_scores(df, 3, 0.2, n_samples=5, n_near=2)
+    known, third = dict(map(tuple, reached.collect())), {}
+    for i, _, score in exact:
+        third[i] = min(score, third.get(i, score))
+    assert len(known) > 50 and all(score <= third[i] for i, score in known.items())
+    assert _merged(blocked.self_pairs(df.join(reached, "id", "left"), k=3, threshold=0.2, block_rows=40), 3) == exact
