@@ -40,12 +40,9 @@ REMEMBERED = 2_000_000  # pieces of text whose ids a worker keeps
 # run of white space could split one token in two.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 
-# Pieces that can stand one after the other in a text, with spaces between
-# them, and still start new tokens.
-JOINABLE = re.compile(r"\S(?:.*\S)?", re.S)
-
 # For each control byte, the byte lengths of its four ranks.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + 1
+PACKED = 100  # documents that are packed or read at a time
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -71,8 +68,11 @@ class Encoder:
     def learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces.  Most are tokenized as one text and
         told apart by the bytes that their tokens stand for."""
-        joined = [piece for piece in pieces if JOINABLE.fullmatch(piece)]
-        rest = [piece for piece in pieces if not JOINABLE.fullmatch(piece)]
+        joined, rest = [], []
+        for piece in pieces:
+            # Pieces that begin and end with text can stand one after the other,
+            # with spaces between them, and still start new tokens.
+            (joined if piece and piece == piece.strip() else rest).append(piece)
         self.known.update(zip(rest, self.plain([" " + piece for piece in rest])))
         for at in range(0, len(joined), 2000):
             part = joined[at : at + 2000]
@@ -108,28 +108,57 @@ def encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
+def _places(counts: np.ndarray) -> np.ndarray:
+    """Where the length of each rank stands among the lengths of all documents;
+    every document begins a new control byte."""
+    room = counts + -counts % 4
+    return np.arange(counts.sum()) + np.repeat(np.cumsum(room) - room - (np.cumsum(counts) - counts), counts)
+
+
+def pack_all(ranks: np.ndarray, counts: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of several documents, whose ranks, all below 2^32,
+    follow one another; ``counts`` says how many each has."""
+    width = max(1, (int(ranks.max(initial=0)).bit_length() + 7) // 8)
+    codes = np.zeros(len(ranks), np.uint8)
+    for place in range(1, width):
+        codes += ranks >= 1 << 8 * place
+    used = np.arange(width, dtype=np.uint8) <= codes[:, None]
+    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :width][used].tobytes()
+    groups = -(-counts // 4)
+    padded = np.zeros(4 * groups.sum(), np.uint8)
+    padded[_places(counts)] = codes
+    control = (padded[::4] | padded[1::4] << 2 | padded[2::4] << 4 | padded[3::4] << 6).tobytes()
+    ends = np.r_[0, np.cumsum(codes, dtype=np.int64) + np.arange(1, len(codes) + 1)][np.r_[0, np.cumsum(counts)]]
+
+    def cut(whole: bytes, at: list[int]) -> list[bytes]:
+        return [whole[low:high] for low, high in zip(at, at[1:])]
+
+    return cut(control, np.r_[0, np.cumsum(groups)].tolist()), cut(data, ends.tolist())
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of an array of ranks below 2^32."""
-    sizes = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    used = np.arange(4) < sizes[:, None]
-    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[used]
-    codes = np.zeros(-len(ranks) % 4 + len(ranks), np.uint8)
-    codes[: len(ranks)] = sizes - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), data.tobytes()
+    """Control and data bytes of one document."""
+    control, data = pack_all(ranks, np.array([len(ranks)]))
+    return control[0], data[0]
 
 
-def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` ranks of one document."""
-    sizes = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    starts = np.cumsum(sizes) - sizes
-    found = np.frombuffer(data + b"\0\0\0", np.uint8).astype(np.uint32)
-    ranks = found[starts]
+def unpack_all(control: list[bytes], data: list[bytes], counts: np.ndarray) -> np.ndarray:
+    """The ranks of several documents, one after the other."""
+    sizes = LENGTHS[np.frombuffer(b"".join(control), np.uint8)].ravel()[_places(counts)]
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    found = np.frombuffer(b"".join(data), np.uint8)
+    ranks = found[starts].astype(np.uint32)
     for place in range(1, int(sizes.max(initial=1))):
-        ranks |= np.where(sizes > place, found[starts + place], 0).astype(np.uint32) << np.uint32(8 * place)
+        longer = np.flatnonzero(sizes > place)
+        ranks[longer] |= found[starts[longer] + place].astype(np.uint32) << np.uint32(8 * place)
     return ranks
 
 
+def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
+    """The ``n`` ranks of one document."""
+    return unpack_all([control], [data], np.array([n]))
+
+
 def write_tokens(
     docs: DataFrame,
     tokenizer: str,
@@ -188,14 +217,17 @@ def write_tokens(
     def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, start = None, 0
         for batch in batches:
-            made = []
-            for row in batch.itertuples(index=False):
-                if row.part != part:
-                    part, start = row.part, starts[row.part]
-                ids = np.frombuffer(row.ids, kind)
-                made.append((row.doc_id, start, len(ids), *pack(rank_of[ids])))
-                start += len(ids)
-            yield pd.DataFrame(made, columns=["doc_id", "start", "n_tokens", "control", "data"])
+            for at in range(0, len(batch), PACKED):
+                rows = batch.iloc[at : at + PACKED]
+                counts = rows["ids"].str.len().to_numpy(np.int64) // kind.itemsize
+                control, data = pack_all(rank_of[np.frombuffer(b"".join(rows["ids"]), kind)], counts)
+                places = []
+                for of, n in zip(rows["part"], counts.tolist()):
+                    if of != part:
+                        part, start = of, starts[of]
+                    places.append(start)
+                    start += n
+                yield pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "start": places, "n_tokens": counts, "control": control, "data": data})
 
     schema = "doc_id string, start long, n_tokens long, control binary, data binary"
     whole = encoded.repartitionByRange("part").sortWithinPartitions("part", "place")
@@ -216,8 +248,12 @@ def map_documents(spark: SparkSession, folder: str, function, schema: str) -> Da
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            made = [function(tokens[unpack(row.control, row.data, row.n_tokens)]) for row in batch.itertuples(index=False)]
-            yield pd.concat([batch[["doc_id", "start", "n_tokens"]].reset_index(drop=True), pd.DataFrame(made, columns=names)], axis=1)
+            for at in range(0, len(batch), PACKED):
+                rows = batch.iloc[at : at + PACKED]
+                counts = rows["n_tokens"].to_numpy(np.int64)
+                ids, ends = tokens[unpack_all(list(rows["control"]), list(rows["data"]), counts)], np.cumsum(counts)
+                made = [function(ids[low:high]) for low, high in zip((ends - counts).tolist(), ends.tolist())]
+                yield pd.concat([rows[["doc_id", "start", "n_tokens"]].reset_index(drop=True), pd.DataFrame(made, columns=names)], axis=1)
 
     documents = spark.read.parquet(f"{folder}/documents").withColumn("doc_id", F.col("doc_id").cast("string"))
     found = documents.mapInPandas(read, f"doc_id string, start long, n_tokens long, {schema}")

@@ -21,6 +21,15 @@ def test_packed_ranks_come_back(ranks):
     assert token_files.unpack(*token_files.pack(ranks), len(ranks)).tolist() == ranks.tolist()
 
 
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 70000), max_size=9), max_size=6))
+def test_documents_packed_together_are_as_if_packed_alone(docs):
+    counts = np.array([len(doc) for doc in docs], np.int64)
+    ranks = np.array([rank for doc in docs for rank in doc], np.uint32)
+    control, data = token_files.pack_all(ranks, counts)
+    assert list(zip(control, data)) == [token_files.pack(np.array(doc, np.uint32)) for doc in docs]
+    assert token_files.unpack_all(control, data, counts).tolist() == ranks.tolist()
+
+
 @needs_tokenizer
 @settings(max_examples=400, deadline=None)
 @given(st.text(st.sampled_from(list("ab's1.!\n\t  　\x1cé#")), max_size=14))
