@@ -39,6 +39,8 @@ CHUNK_ROWS = 1024  # rows that are dense at a time
 BOUND_ROWS = 4096  # right rows whose bounds are held at a time
 BOUND_COLUMNS = 512  # length of the short vectors that give the bounds
 SCORED_PAIRS = 200_000  # pairs scored exactly at a time
+DENSE_BYTES = 64 << 20  # dense right vectors of a task
+TILE_ROWS, TILE_COLUMNS = 256, 1024  # dense rows scored at a time; their scores fit a core's cache
 
 
 def dense_block_rows(dims: int, budget_bytes: int = 64 << 20, cap: int = 65536) -> int:
@@ -283,6 +285,99 @@ def cross_pairs(left: DataFrame, right: DataFrame, k: int, threshold: float | No
     return both.groupBy("bi", "bj").applyInPandas(_kernel(k, threshold, symmetric=False), OUT_SCHEMA)
 
 
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of a batch that fall into one block, as one row of bytes."""
+    for rows in batches:
+        if rows.empty:
+            continue
+        blocks = rows["block"].to_numpy()
+        order = np.argsort(blocks, kind="stable")
+        ids = rows["id"].to_numpy(np.int64)[order]
+        w = np.stack(rows["w"].tolist()).astype(np.float64)[order]
+        found, starts = np.unique(blocks[order], return_index=True)
+        parts = [slice(low, high) for low, high in zip(starts, [*starts[1:], ids.size])]
+        yield pd.DataFrame({"block": found, "ids": [ids[p].tobytes() for p in parts], "w": [w[p].tobytes() for p in parts]})
+
+
+def _dense_top(left: np.ndarray, right: np.ndarray, right_ids: np.ndarray, k: int):
+    """Left rows, right rows and scores of each left row's best ``k``, some left
+    rows at a time.  Scores in single precision show which pairs can be among
+    them; only those are scored in double precision."""
+    short, dims = right.astype(np.float32), right.shape[1]
+    longest = np.sqrt(np.einsum("ij,ij->i", right, right).max())
+    # More than a score in single precision can be off.
+    slacks = (dims + 8) * 2.0 ** -23 * longest * np.sqrt(np.einsum("ij,ij->i", left, left)) + 1e-9
+    size = max(1, min(TILE_ROWS, (1 << 20) // k))
+    for low in range(0, len(left), size):
+        mat, slack = left[low: low + size], slacks[low: low + size]
+        rough, least = mat.astype(np.float32), np.full(len(mat), -np.inf, dtype=np.float32)
+        r, c, s = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        waiting, n_waiting = [], 0
+        for start in range(0, len(right), TILE_COLUMNS):
+            scores = rough @ short[start: start + TILE_COLUMNS].T
+            if start == 0 and scores.shape[1] > k:
+                least = (np.partition(scores, -k, axis=1)[:, -k] - 2 * slack).astype(np.float32)
+            rows = np.flatnonzero(scores.max(axis=1) >= least)
+            if rows.size:
+                at, column = np.divmod(np.flatnonzero(scores[rows] >= least[rows, None]), scores.shape[1])
+                waiting.append((rows[at], column + start))
+                n_waiting += at.size
+            if n_waiting and (n_waiting > k * len(mat) or start + TILE_COLUMNS >= len(right)):
+                new_r, new_c = (np.concatenate(x) for x in zip(*waiting))
+                waiting, n_waiting = [], 0
+                parts = range(0, new_r.size, SCORED_PAIRS)
+                new_s = np.concatenate([np.einsum("ij,ij->i", mat[new_r[p: p + SCORED_PAIRS]],
+                                                  right[new_c[p: p + SCORED_PAIRS]]) for p in parts])
+                r, c, s = np.r_[r, new_r], np.r_[c, new_c], np.r_[s, new_s]
+                best = _best(r, right_ids[c], s, k)
+                r, c, s = r[best], c[best], s[best]
+                full = np.flatnonzero(np.bincount(r, minlength=len(mat)) == k)
+                last = np.searchsorted(r, full, side="right") - 1
+                least[full] = s[last] - 2 * slack[full]
+        yield r + low, c, s
+
+
+def _dense_kernel(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        sides = []
+        for side in (0, 1):
+            rows = pdf[pdf["side"] == side]
+            ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+            if not ids.size:
+                return
+            sides.append((ids, np.frombuffer(b"".join(rows["w"])).reshape(ids.size, -1)))
+        del pdf, rows
+        (left_ids, left), (right_ids, right) = sides
+        for r, c, s in _dense_top(left, right, right_ids, k):
+            yield pd.DataFrame({"left_id": left_ids[r], "right_id": right_ids[c], "score": s})
+
+    return run
+
+
+def dense_pairs(left: DataFrame, right: DataFrame, k: int, dims: int, n_left: int | None = None,
+                n_right: int | None = None) -> DataFrame:
+    """Each left row's best ``k`` right rows within every block pair, for
+    vectors ``(id, w)`` that are all ``dims`` long.
+
+    Few, large blocks of right rows keep the local results few; the left rows
+    are split further, so that every core gets work."""
+    nl = n_left if n_left is not None else left.count()
+    nr = n_right if n_right is not None else right.count()
+    br = max(1, math.ceil(8 * dims * nr / DENSE_BYTES))
+    bl = max(math.ceil(nl / 65536), math.ceil(4 * _parallelism(left) / br))
+
+    def packed(rows: DataFrame, side: int, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
+        placed = rows.select(F.col("id").cast("long").alias("id"), F.col("w").cast("array<double>").alias("w"),
+                             F.pmod(F.xxhash64("id"), F.lit(own[1])).cast("int").alias("block"))
+        return placed.mapInPandas(_pack, "block int, ids binary, w binary").select(
+            F.lit(side).alias("side"), F.col("block").alias(own[0]), "ids", "w",
+            F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))).alias(other[0]))
+
+    both = packed(left, 0, ("bi", bl), ("bj", br)).unionByName(packed(right, 1, ("bj", br), ("bi", bl)))
+    return both.groupBy("bi", "bj").applyInPandas(_dense_kernel(k), OUT_SCHEMA)
+
+
 def unit_dense(vector_col: str) -> tuple:
     """``idx`` and ``w`` expressions of a dense vector scaled to unit length."""
     v = F.col(vector_col).cast("array<double>")

@@ -49,7 +49,7 @@ def semantic_search(questions: DataFrame, current: DataFrame, k: int = SEARCH_K)
     q = unit_vectors(current, "queries").join(
         questions.select(F.col("request_id").alias("id")).distinct(), "id", "left_semi")
     m = unit_vectors(current, "movies")
-    local = blocked.cross_pairs(q, m, k, block_rows=blocked.dense_block_rows(DIMENSIONS))
+    local = blocked.dense_pairs(q, m, k, DIMENSIONS)
     top = top_per_group(local, ["left_id"], [F.round("score", 10).desc(), F.col("right_id").asc()], k,
                         name="rank")
     return top.select(F.col("left_id").alias("request_id"), F.col("rank").cast("int").alias("rank"),

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import approx, blocked
 
@@ -138,3 +139,23 @@ def test_a_quick_look_changes_no_result(spark, small):
         third[i] = min(score, third.get(i, score))
     assert len(known) > 50 and all(score <= third[i] for i, score in known.items())
     assert _merged(blocked.self_pairs(df.join(reached, "id", "left"), k=3, threshold=0.2, block_rows=40), 3) == exact
+
+
+def test_dense_pairs(spark, monkeypatch):
+    """Also over several tiles and blocks, with equal vectors and long lists."""
+    pick = random.Random(5)
+    rows = [[(i, [0, 1, 2], [pick.choice([-0.5, 0.0, 0.25, 1.0]) for _ in range(3)], None, "x") for i in range(n)] for n in (40, 60)]
+    left, right = (spark.createDataFrame(r, SCHEMA) for r in rows)
+    monkeypatch.setattr(blocked, "TILE_COLUMNS", 7)
+    monkeypatch.setattr(blocked, "TILE_ROWS", 6)
+    monkeypatch.setattr(blocked, "DENSE_BYTES", 8 * 3 * 25)
+    for k in (3, 80):
+        assert _merged(blocked.dense_pairs(left, right, k, 3), k) == _plain(*rows, k, None)
+    assert blocked.dense_pairs(left, right.limit(0), 3, 3).count() == 0
+
+
+def test_few_rows_leave_a_dense_search(spark):
+    """The right rows of a small search are in one block, so no more than the
+    result leaves the tasks, however many cores there are."""
+    right = spark.range(2000).select("id", F.array(F.sin("id"), F.cos("id")).alias("w"))
+    assert blocked.dense_pairs(right.limit(50), right, 10, 2).count() == 500
