@@ -406,7 +406,8 @@ def recall_memories(spark: SparkSession, root: str) -> DataFrame:
 
 def hydrate_matches(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    search = vectors.semantic_search(_questions(t), vectors.current_vectors(t.vectors))
+    # Matches are read for their genres too; the search runs once.
+    search = materialize(vectors.semantic_search(_questions(t), vectors.current_vectors(t.vectors)))
     return vectors.hydrate_matches(search, t.movies, t.movie_genres, t.genres)
 
 
