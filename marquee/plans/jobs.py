@@ -430,7 +430,7 @@ def parse_predictions(spark: SparkSession, root: str) -> DataFrame:
 def ground_selections(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     q = _questions(t)
-    search = vectors.semantic_search(q, vectors.current_vectors(t.vectors))
+    search = materialize(vectors.semantic_search(q, vectors.current_vectors(t.vectors)))
     matches = vectors.hydrate_matches(search, t.movies, t.movie_genres, t.genres)
     answers = q.join(search.select("request_id").distinct(), "request_id", "left_semi").select(
         "request_id", "model_output")
