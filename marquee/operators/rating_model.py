@@ -15,7 +15,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.ordering import global_rank, top_per_group
+from marquee.functions.ordering import global_rank
 from marquee.operators import blocked
 from marquee.operators.catalog import distinct_movies
 from marquee.session import materialize, shared_dir
@@ -25,6 +25,7 @@ DAMPING = 5.0  # ratings of average score that every movie and user starts with
 PARTS = ["movie_part", "user_part", "taste_part"]
 PICKS = 10
 FIRST_DEPTH = 64
+SENT_PLACES = 1_000_000  # places on lists that every task may hold
 
 
 @dataclass
@@ -130,35 +131,45 @@ def pick_movies(found: Fit, weights: list[float], seen: DataFrame, movies: DataF
     """The ``k`` unseen movies of highest predicted score for every user.
 
     All users read the best few movies; those who have seen too many of them
-    read more, until they have enough or the catalog ends."""
+    read more, until they have enough or the catalog ends.  Users of equal
+    taste read the same list, which is made once."""
     movie_weight, user_weight, taste_weight = weights
-    at = F.sequence(F.lit(0), F.lit(RANK))
     zeros = F.array_repeat(F.lit(0.0), RANK)
 
     def vector(factors: str, last: Column) -> Column:
         known = F.when(F.size(factors) == RANK, F.col(factors).cast("array<double>"))
         return F.concat(F.coalesce(known, zeros), F.array(last))
 
-    taste = F.transform(vector("taste", F.lit(1.0)), lambda x, i: F.when(i < RANK, x * F.lit(taste_weight)).otherwise(x))
-    left = materialize(found.users.select(F.col("user_id").alias("id"), at.alias("idx"), taste.alias("w"), "user_part"))
+    # Adding 0.0 turns negative zeros into plain ones.
+    taste = F.transform(vector("taste", F.lit(1.0)), lambda x, i: F.when(i < RANK, x * F.lit(taste_weight) + F.lit(0.0)).otherwise(x))
+    left = materialize(found.users.select(F.col("user_id").alias("left_id"), taste.alias("w"), "user_part"))
+    tastes = materialize(left.groupBy("w").agg(F.min("left_id").alias("id")))
     catalog = distinct_movies(movies).select("movie_id").join(found.movies, "movie_id", "left")
-    right = materialize(catalog.select(F.col("movie_id").alias("id"), at.alias("idx"), vector(
+    right = materialize(catalog.select(F.col("movie_id").alias("id"), vector(
         "traits", F.coalesce("movie_part", F.lit(0.0)) * F.lit(movie_weight)).alias("w")))
-    n, depth, picks, open_users = right.count(), FIRST_DEPTH, None, left
-    seen = materialize(seen.select(F.col("user_id").alias("left_id"), F.col("movie_id").alias("right_id")))
-    order = [F.round("score", 10).desc(), F.col("right_id")]
+    known = seen.groupBy(F.col("user_id").alias("left_id")).agg(F.collect_set("movie_id").alias("seen"))
+    open_users = materialize(left.select("left_id", "w").join(tastes, "w").drop("w").join(known, "left_id", "left"))
+    n, n_tastes, depth, picks = right.count(), tastes.count(), FIRST_DEPTH, None
     while True:
-        local = blocked.cross_pairs(open_users.select("id", "idx", "w"), right, depth, n_right=n)
-        best = top_per_group(local, ["left_id"], order, depth, name="place")
-        read = materialize(top_per_group(best.join(seen, ["left_id", "right_id"], "left_anti"), ["left_id"], order, k))
-        enough = read.groupBy("left_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= (k if depth < n else 0))
-        got = read.join(enough.select("left_id"), "left_id", "left_semi")
+        wanted = tastes if picks is None else tastes.join(open_users.select("id").distinct(), "id", "left_semi")
+        local = blocked.dense_pairs(wanted, right, depth, RANK + 1, n_right=n)
+        place = F.struct((-F.round("score", 10)).alias("place"), "right_id", "score")
+        lists = local.groupBy(F.col("left_id").alias("id")).agg(F.slice(F.array_sort(F.collect_list(place)), 1, depth).alias("best"))
+        if n_tastes * min(depth, n) <= SENT_PLACES:
+            lists = F.broadcast(lists)  # the many users of one taste need not meet in one task
+        ids = F.transform("best", lambda x: x["right_id"])
+        unseen = F.slice(F.array_except(ids, F.coalesce("seen", F.array().cast("array<bigint>"))), 1, k)
+        read = open_users.join(lists, "id").withColumn("unseen", unseen)
+        read = materialize(read.withColumn("picks", F.filter("best", lambda x: F.array_contains("unseen", x["right_id"]))).drop("best", "unseen"))
+        enough = F.size("picks") >= (k if depth < n else 0)
+        got = read.filter(enough).select("left_id", F.posexplode("picks").alias("pos", "pick")).select(
+            "left_id", (F.col("pos") + 1).alias("rank"), "pick.right_id", "pick.score")
         picks = got if picks is None else picks.unionByName(got)
-        open_users = materialize(open_users.join(enough.select(F.col("left_id").alias("id")), "id", "left_anti"))
+        open_users = read.filter(~enough).drop("picks")
         if depth >= n or open_users.isEmpty():
             break
         depth *= 8
-    user = left.select(F.col("id").alias("left_id"), (F.col("user_part") * F.lit(user_weight) + F.lit(found.mean)).alias("base"))
+    user = left.select("left_id", (F.col("user_part") * F.lit(user_weight) + F.lit(found.mean)).alias("base"))
     return picks.join(user, "left_id").select(
         F.col("left_id").alias("user_id"), F.col("rank").cast("int").alias("rank"), F.col("right_id").alias("movie_id"),
         F.greatest(F.lit(1.0), F.least(F.lit(10.0), F.col("base") + F.col("score"))).alias("predicted"))
