@@ -37,3 +37,11 @@ def test_top_k_is_limited_before_the_shuffle(spark, name):
     df.collect()
     plan = _plan(df)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["preference_match_score", "search_titles"])
+def test_many_rows_of_a_result_arise_last(spark, name):
+    """Pairs of users or searches with movies are never shuffled or joined."""
+    plan = _plan(getattr(jobs, name)(spark, support.data_dir("sf0.001")))
+    last = plan.index("Generate explode")
+    assert "Exchange" not in plan[:last] and "Join" not in plan[:last]
