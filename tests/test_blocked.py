@@ -99,6 +99,20 @@ def test_most_pairs_of_a_top_k_are_ruled_out_by_their_bound(monkeypatch):
     assert sum(scored) < 600 * 300 / 4
 
 
+@pytest.mark.parametrize("columns", [2, 8, 30])
+def test_coarse_bounds_spare_finer_ones_and_lose_no_pair(monkeypatch, columns):
+    monkeypatch.setattr(blocked, "COARSE_COLUMNS", columns)
+    monkeypatch.setattr(blocked, "BOUND_COLUMNS", 36)
+    monkeypatch.setattr(blocked, "BOUND_ROWS", 20)
+    rows = _group(300)
+    vectors = np.zeros((300, 40))
+    for i, (idx, w) in enumerate(zip(rows["idx"], rows["w"])):
+        vectors[i, idx] = w
+    got = pd.concat(blocked._kernel(2, 0.1, True)(iter([rows])))
+    best = {i: sorted((j for j in range(1 - i % 2, 300, 2)), key=lambda j: -(vectors[i] @ vectors[j]))[:2] for i in range(300)}
+    assert sorted(zip(got["left_id"], got["right_id"])) == sorted((i, j) for i, js in best.items() for j in js)
+
+
 def test_pairs_above_a_threshold_leave_a_task_in_parts(monkeypatch):
     monkeypatch.setattr(blocked, "CHUNK_ROWS", 10)
     parts = list(blocked._kernel(None, 0.0, True)(iter([_group(60)])))
