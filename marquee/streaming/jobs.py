@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.session import run_folder
+from marquee.session import materialize, run_folder
 from marquee.sources.tables import Tables
 from marquee.streaming import streams
 from marquee.streaming.sinks import read_stream
@@ -55,8 +55,9 @@ def stream_movie_chat_state(spark: SparkSession, root: str) -> DataFrame:
     from marquee.operators import catalog, profiles
 
     t = Tables(spark, root)
-    taste = profiles.taste_profile(t.users, t.user_preferences, t.genres, t.watch_history, t.movies,
-                                   t.movie_genres, t.ratings)
+    # A chat's context has the number of watched movies, not the movies.  All
+    # batches read the same profiles.
+    taste = materialize(profiles.taste_summary(t.users, t.user_preferences, t.genres, t.watch_history, t.movies, t.ratings))
     facts = catalog.movie_facts(t.movies, t.movie_genres, t.genres, t.franchises)
     requests = read_stream(spark, root, "api_requests").unionByName(read_stream(spark, root, "movie_chat_requests"))
     return streams.stream_movie_chat_state(requests, taste, facts,

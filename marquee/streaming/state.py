@@ -58,22 +58,24 @@ def movie_chat_handler():
             context, ids, times, messages, replies, cleared_at, cleared_by = state.get
             turns = {(pd.Timestamp(t), int(i)): (m, r) for i, t, m, r in zip(ids, times, messages, replies)}
             cleared = (pd.Timestamp(cleared_at), int(cleared_by)) if cleared_by is not None else None
-        contexts = {}
-        new = pd.concat(list(batches), ignore_index=True)
-        for event in new.itertuples(index=False):
-            at = (pd.Timestamp(event.received_at), int(event.request_id))
-            if event.kind == "clear":
-                cleared = max(cleared or at, at)
-                continue
-            if at not in turns:
-                turns[at], contexts[at] = (event.message, event.reply), event.context
+        contexts, arrival = {}, 0
+        for new in batches:
+            # Most conversations are short, so plain columns are quicker than rows of pandas.
+            columns = (new[c].tolist() for c in ("received_at", "request_id", "kind", "message", "reply", "context"))
+            for received_at, request_id, kind, message, reply, told in zip(*columns):
+                at = (received_at, int(request_id))
+                if kind == "clear":
+                    cleared = max(cleared or at, at)
+                elif at not in turns:
+                    turns[at], contexts[at] = (message, reply), told
+            arrival = max(arrival, int(new["arrival_ms"].max()))
         turns = {at: turns[at] for at in sorted(turns) if cleared is None or at > cleared}
         context = contexts.get(min(turns), context) if turns else None
         at, by = cleared or (None, None)
         state.update((context, [i for _, i in turns], [t.to_pydatetime() for t, _ in turns],
                       [m for m, _ in turns.values()], [r for _, r in turns.values()],
                       at and at.to_pydatetime(), by))
-        state.setTimeoutTimestamp(int(new["arrival_ms"].max()))
+        state.setTimeoutTimestamp(arrival)
         yield pd.DataFrame({
             "user_id": [key[0]], "movie_id": [key[1]],
             "cleared": [cleared and {"received_at": at, "request_id": by}], "context": [context],

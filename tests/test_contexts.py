@@ -12,7 +12,7 @@ import support
 from marquee.operators import context, profiles
 from marquee.operators.catalog import movie_facts
 from marquee.operators.constraints import validate_constraints
-from marquee.sources.tables import SCHEMAS, read_together, write_together
+from marquee.sources.tables import SCHEMAS, Tables, read_together, write_together
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -23,6 +23,15 @@ def _table(spark, name, *rows):
     return spark.createDataFrame([tuple(row.get(c) for c in empty.columns) for row in rows], empty.schema)
 
 
+def test_a_taste_summary_counts_the_history_of_the_profile(spark):
+    root = support.data_dir("sf0.001")
+    t = Tables(spark, root)
+    columns = ["user_id", "username", "preferences", "history_count"]
+    whole = profiles.taste_profile(t.users, t.user_preferences, t.genres, t.watch_history, t.movies, t.movie_genres, t.ratings)
+    short = profiles.taste_summary(t.users, t.user_preferences, t.genres, t.watch_history, t.movies, t.ratings)
+    assert short.columns == columns and sorted(map(str, short.collect())) == sorted(map(str, whole.select(columns).collect()))
+
+
 def test_contexts_hold_all_facts_or_an_error(spark):
     movies = _table(spark, "movies", {"movie_id": 1, "title": "One", "original_title": "Un", "country": "France",
                                       "language": "French", "runtime": 90, "audience_reception": "mixed"})
