@@ -21,6 +21,7 @@ NEIGHBOURS = 20
 MIN_SHARED = 5
 TRENDING = 10
 TRENDING_DAYS = 7
+TASK_DAYS = 1_000_000  # (user, movie, day) rows that a task brings together
 TASK_PAIRS = 400_000  # (user, movie) pairs that are worth a task of their own
 # Bounds of what a task works on at a time: list entries, and counters.
 CHUNK_PAIRS = 8_000_000
@@ -104,8 +105,9 @@ def also_watched(watch_history: DataFrame, movies: DataFrame, k: int = NEIGHBOUR
 
 
 def viewer_days(watch_history: DataFrame) -> DataFrame:
-    """``(user_id, movie_id, day)``: who viewed what on which day, once."""
-    return watch_history.select("user_id", "movie_id", F.to_date("watched_date").alias("day")).distinct()
+    """``(user_id, movie_id, day)``: who viewed what on which day.  Rows may
+    repeat, so that no task has to bring them together."""
+    return watch_history.select("user_id", "movie_id", F.to_date("watched_date").alias("day"))
 
 
 def trending_movies(days: DataFrame, movies: DataFrame, k: int = TRENDING, span: int = TRENDING_DAYS) -> DataFrame:
@@ -116,14 +118,18 @@ def trending_movies(days: DataFrame, movies: DataFrame, k: int = TRENDING, span:
     viewing of the movie covers already.  So a user adds to a movie's count on
     one day and leaves it on another, and only these changes are summed up."""
     known = distinct_movies(movies).select("movie_id")
-    seen = materialize(days.select("user_id", "movie_id", "day").distinct().join(known, "movie_id", "left_semi"))
+    days = days.select("user_id", "movie_id", "day")
+    # More rows make more tasks, not larger ones.
+    tasks = max(math.ceil(days.count() / TASK_DAYS), days.sparkSession.sparkContext.defaultParallelism)
+    seen = materialize(days.repartition(tasks, "user_id", "movie_id").distinct().join(known, "movie_id", "left_semi"))
     last = seen.agg(F.max("day")).first()[0]
     before = F.lag("day").over(Window.partitionBy("user_id", "movie_id").orderBy("day"))
-    covered = seen.withColumn("from", F.greatest(F.col("day"), F.date_add(before, span)))
+    covered = seen.repartition(tasks, "user_id", "movie_id").withColumn("from", F.greatest(F.col("day"), F.date_add(before, span)))
     steps = covered.select("movie_id", F.explode(F.array(
         F.struct(F.col("from").alias("day"), F.lit(1).alias("step")),
         F.struct(F.date_add("day", span).alias("day"), F.lit(-1).alias("step")))).alias("s"))
-    changes = steps.groupBy("movie_id", "s.day").agg(F.sum("s.step").alias("step"))
+    changes = steps.select("movie_id", "s.*").repartition(tasks, "movie_id", "day").groupBy("movie_id", "day").agg(
+        F.sum("step").alias("step")).repartition(tasks, "movie_id")
     by_day = Window.partitionBy("movie_id").orderBy("day")
     levels = changes.select(
         "movie_id", F.col("day").alias("since"), F.sum("step").over(by_day).alias("viewers"),

@@ -88,6 +88,16 @@ def test_counting_shared_viewers_equals_brute_force():
         assert got == want
 
 
+def test_more_viewings_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(audience, "TASK_DAYS", 10)
+    kept, plain = [], audience.materialize
+    monkeypatch.setattr(audience, "materialize", lambda df: kept.append(df._jdf.queryExecution().optimizedPlan().toString()) or plain(df))
+    days = spark.range(400).selectExpr("id user_id", "5L movie_id", "date'2024-01-01' day")
+    found = audience.trending_movies(days, _movies(spark, [5]))
+    assert [tuple(r)[1:] for r in found.collect()] == [(1, 5, 400)]
+    assert "RepartitionByExpression" in kept[0] and "], 40" in kept[0]
+
+
 def test_trending_lists_cover_seven_days(spark):
     rows = [(1, 1, 5, START), (2, 1, 5, START + 3 * DAY), (3, 2, 6, START + 20 * DAY), (4, 3, 99, START + 40 * DAY)]
     days = audience.viewer_days(_table(spark, "watch_history", rows))
